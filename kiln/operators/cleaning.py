@@ -13,6 +13,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kiln.functions.parsing import try_cast
+
 
 def build_catalog(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Distinct rows of ``cols`` that have no NULL."""
@@ -61,7 +63,7 @@ def impute_quantity(df: DataFrame, price: str = "price_per_unit", quantity: str
                     total: str = "total_spent") -> DataFrame:
     """A NULL quantity = round(total / price) as an integer, when price is not 0."""
     estimate = F.round(F.try_divide(F.col(total), F.col(price)), 0)
-    estimate = F.when(F.col(price) != 0, F.try_cast(estimate, "int"))
+    estimate = F.when(F.col(price) != 0, try_cast(estimate, "int"))
     return df.withColumn(quantity, F.coalesce(F.col(quantity), estimate))
 
 

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kiln.functions.parsing import MINUS_SIGN, reads_as_integer
+from kiln.functions.parsing import MINUS_SIGN, reads_as_integer, try_cast
 
 
 def null_profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
@@ -53,7 +53,7 @@ def cast_failures(df: DataFrame, col: str, data_type: str = "int") -> DataFrame:
     if data_type in ("int", "integer", "bigint", "long", "smallint", "tinyint"):
         bad = ~reads_as_integer(col)
     else:
-        bad = F.try_cast(F.col(col), data_type).isNull()
+        bad = try_cast(F.col(col), data_type).isNull()
     return df.filter(F.col(col).isNull() | bad)
 
 

@@ -8,6 +8,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kiln.functions.parsing import try_cast
+
 
 def project(df: DataFrame, cols: Sequence[str | Column] | None = None,
             add: Mapping[str, Column] | None = None, drop: Sequence[str] = ()) -> DataFrame:
@@ -42,7 +44,7 @@ def normalize_column_names(df: DataFrame, mode: str = "simple") -> DataFrame:
 
 def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Cast columns by a name-to-type map; text that does not cast is NULL."""
-    return df.withColumns({name: F.try_cast(F.col(name), t) for name, t in types.items()})
+    return df.withColumns({name: try_cast(F.col(name), t) for name, t in types.items()})
 
 
 def filter_above(df: DataFrame, thresholds: Mapping[str, float],
