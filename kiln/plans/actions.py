@@ -44,8 +44,6 @@ SELECT CAST(timezone('UTC', event_time) AS DATE) AS event_date, event_type,
 FROM user_actions GROUP BY 1, 2
 """
 
-ACTION_ROLLUP_MAINTAIN_SQL = DAILY_ACTION_ROLLUP_SQL
-
 ACTION_ROLLUP_MERGE_SQL = """
 SELECT event_type, COUNT(DISTINCT user_id)::BIGINT AS unique_users,
        SUM(points_spent)::BIGINT AS points_total, COUNT(*)::BIGINT AS actions

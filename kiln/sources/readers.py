@@ -44,7 +44,9 @@ def read_csv(spark: SparkSession, paths: str | Sequence[str],
     order mark is not part of the first column name.
     """
     reader = (spark.read.option("header", True).option("escape", '"')
-              .option("encoding", "UTF-8").option("mode", "PERMISSIVE"))
+              .option("encoding", "UTF-8").option("mode", "PERMISSIVE")
+              .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.csv(paths if isinstance(paths, str) else list(paths))

@@ -24,10 +24,20 @@ def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     return path
 
 
+# Timestamps in CSV keep microseconds and the UTC offset.
+CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
+def _csv_writer(df: DataFrame, mode: str):
+    return (df.write.mode(mode).option("header", True).option("escape", '"')
+            .option("encoding", "UTF-8").option("timestampFormat", CSV_TIMESTAMP_FORMAT)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
-    """Headed UTF-8 CSV without a byte order mark; quotes are doubled."""
-    (df.write.mode(mode).option("header", True).option("escape", '"')
-     .option("encoding", "UTF-8").csv(path))
+    """Headed UTF-8 CSV without a byte order mark; quotes are doubled and
+    spaces around values are kept."""
+    _csv_writer(df, mode).csv(path)
     return path
 
 
@@ -38,8 +48,7 @@ def write_csv_by(df: DataFrame, path: str, by: Sequence[str],
     Spark creates no file for a value that has no rows, so empty input writes
     nothing but the commit marker.
     """
-    (df.repartition(*by).write.mode(mode).partitionBy(*by).option("header", True)
-     .option("escape", '"').option("encoding", "UTF-8").csv(path))
+    _csv_writer(df.repartition(*by), mode).partitionBy(*by).csv(path)
     return path
 
 
