@@ -25,16 +25,20 @@ def count_by(df: DataFrame, keys: Sequence[str | Column], where: Column | None =
 
 
 def summary_stats(df: DataFrame, col: str, scale: int = 2, half_even: bool = True,
-                  prefix: str = "") -> DataFrame:
-    """Count, mean (rounded to ``scale``), min, max and population stdev, NULLs ignored."""
+                  count_alias: str = "count") -> DataFrame:
+    """Count, mean (rounded to ``scale``), min, max and population stdev, NULLs ignored.
+
+    Columns are ``count_alias`` and ``avg_<col>``, ``min_<col>``, ``max_<col>``,
+    ``stddev_<col>``.
+    """
     rnd = F.bround if half_even else F.round
     c = F.col(col)
     return df.agg(
-        F.count(c).alias(f"readings"),
-        rnd(F.avg(c), scale).alias(f"avg_{prefix}"),
-        F.min(c).alias(f"min_{prefix}"),
-        F.max(c).alias(f"max_{prefix}"),
-        F.stddev_pop(c).alias(f"stddev_{prefix}"),
+        F.count(c).alias(count_alias),
+        rnd(F.avg(c), scale).alias(f"avg_{col}"),
+        F.min(c).alias(f"min_{col}"),
+        F.max(c).alias(f"max_{col}"),
+        F.stddev_pop(c).alias(f"stddev_{col}"),
     )
 
 
@@ -135,7 +139,8 @@ def explode_tags(df: DataFrame, text: str, sep: str = " ", alias: str = "tag") -
     """One row per tag of a separated text; empty pieces are dropped, a NULL text
     gives one NULL tag, and a repeated tag gives a row per occurrence."""
     tags = F.filter(split_list(text, sep), lambda t: t != "")
-    return df.withColumn(alias, F.explode_outer(tags))
+    tags = F.when(F.col(text).isNull(), F.array(F.lit(None).cast("string"))).otherwise(tags)
+    return df.withColumn(alias, F.explode(tags))
 
 
 def tag_pivot(df: DataFrame, tag: str, pivot: str, values: Sequence[str], k: int) -> DataFrame:
@@ -163,7 +168,7 @@ def period_change(df: DataFrame, order: str, value: str, ranges: int | None = No
     Runs over the whole table in parallel ranges (see
     :func:`kiln.operators.ordering.ordered_lag`).
     """
-    out = ordered_lag(df, order, value, "prev_value", ranges)
+    out = ordered_lag(df, order, value, "prev_value", ranges=ranges)
     return out.withColumn("change", F.col(value) - F.col("prev_value"))
 
 
