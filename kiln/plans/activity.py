@@ -46,10 +46,11 @@ def archive_run(docs: DataFrame, archive_root: str, live_path: str, as_of: date
     """
     users = ev.inactive_users(docs, as_of)
     archived, live = archive_inactive(docs, users, ["user_id"])
-    (archived.withColumn("archived_on", F.lit(as_of)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("archived_on").parquet(archive_root))
+    tagged = archived.withColumn("archived_on", F.lit(as_of))
+    (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("archived_on").parquet(archive_root))
     write_snapshot(live, live_path)
-    stored = (docs.sparkSession.read.parquet(archive_root)
+    stored = (docs.sparkSession.read.schema(tagged.schema).parquet(archive_root)
               .filter(F.col("archived_on") == F.lit(as_of)).select(*DOC_COLUMNS))
     return stored, docs.sparkSession.read.parquet(live_path), report_of(users, as_of)
 

@@ -56,9 +56,6 @@ def event_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     query = ingest.ingest_event_stream(stream, f"{out}/events", f"{out}/quarantine",
                                        f"{out}/checkpoint")
     query.awaitTermination()
-    if not ingest.path_exists(spark, f"{out}/events"):
-        return spark.createDataFrame([], "id BIGINT, username STRING, event_type STRING, "
-                                         "event_time TIMESTAMP")
     return ingest.read_events(spark, f"{out}/events")
 
 

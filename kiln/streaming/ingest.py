@@ -19,6 +19,9 @@ from kiln.functions.messages import decode_events
 
 TOPIC_SCHEMA = "msg_offset BIGINT, msg_partition INT, published_at TIMESTAMP, msg_value STRING"
 EVENT_COLUMNS = ["id", "username", "event_type", "event_time"]
+# Stored events: the message fields, the offset they came from and the batch.
+STORED_SCHEMA = ("id BIGINT, username STRING, event_type STRING, event_time TIMESTAMP, "
+                 "msg_offset BIGINT, batch_id INT")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -43,7 +46,8 @@ def ingest_batch(batch: DataFrame, batch_id: int, table: str, quarantine: str) -
     bad = decoded.filter(~F.col("valid")).select("msg_offset", "msg_partition", "msg_value")
     fresh = first_per_id(decoded.filter("valid"))
     if path_exists(spark, table):
-        seen = spark.read.parquet(table).filter(F.col("batch_id") < batch_id).select("id")
+        seen = (spark.read.schema(STORED_SCHEMA).parquet(table)
+                .filter(F.col("batch_id") < batch_id).select("id"))
         fresh = fresh.join(seen, "id", "left_anti")
     for rows, path in ((fresh, table), (bad, quarantine)):
         (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
@@ -62,7 +66,7 @@ def ingest_event_stream(stream: DataFrame, table: str, quarantine: str, checkpoi
 
 def read_events(spark: SparkSession, table: str) -> DataFrame:
     """The events table: one row per id (smallest offset wins across batches too)."""
-    stored = spark.read.parquet(table)
+    stored = spark.read.schema(STORED_SCHEMA).parquet(table)
     return first_per_id(stored).select(*EVENT_COLUMNS)
 
 

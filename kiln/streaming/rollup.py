@@ -17,6 +17,9 @@ from pyspark.sql.streaming import StreamingQuery
 from kiln.operators.events import merge_rollup, rollup_states
 
 ACTION_SCHEMA = "user_id BIGINT, event_type STRING, points_spent BIGINT, event_time TIMESTAMP"
+# Stored partial states, one partition per micro-batch.
+STATE_SCHEMA = ("event_date DATE, event_type STRING, bucket BIGINT, users BINARY, "
+                "points_sum BIGINT, actions BIGINT, batch_id INT")
 
 
 def add_states(batch: DataFrame, batch_id: int, states: str) -> None:
@@ -38,12 +41,12 @@ def maintain_rollup(stream: DataFrame, states: str, checkpoint: str,
 def read_rollup(spark: SparkSession, states: str, keys: tuple[str, ...] = ("event_date", "event_type")
                 ) -> DataFrame:
     """Merged states: one row per key with exact distinct users and sums."""
-    return merge_rollup(spark.read.parquet(states), list(keys))
+    return merge_rollup(spark.read.schema(STATE_SCHEMA).parquet(states), list(keys))
 
 
 def compact_states(spark: SparkSession, states: str, target: str) -> str:
     """Merge all batch partitions into one state row per (date, type, bucket) at ``target``."""
-    merged = (spark.read.parquet(states)
+    merged = (spark.read.schema(STATE_SCHEMA).parquet(states)
               .groupBy("event_date", "event_type", "bucket")
               .agg(F.bitmap_or_agg("users").alias("users"), F.sum("points_sum").alias("points_sum"),
                    F.sum("actions").alias("actions")))
