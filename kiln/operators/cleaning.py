@@ -29,10 +29,14 @@ def catalog_conflicts(catalog: DataFrame, keys: Sequence[str], value: str,
 
 
 def unambiguous(catalog: DataFrame, keys: Sequence[str], value: str, alias: str) -> DataFrame:
-    """One row per key that maps to exactly one value, holding that value."""
-    return (catalog.groupBy(*keys)
-            .agg(F.count_distinct(value).alias("_n"), F.min(value).alias(alias))
-            .filter("_n = 1").drop("_n"))
+    """One row per key that maps to exactly one non-NULL value, holding that value.
+
+    One value means the smallest equals the largest, which needs no
+    distinct-count aggregate.
+    """
+    return (catalog.filter(F.col(value).isNotNull()).groupBy(*keys)
+            .agg(F.min(value).alias(alias), F.max(value).alias("_max"))
+            .filter(F.col(alias) == F.col("_max")).drop("_max"))
 
 
 def _fill_from(df: DataFrame, lookup: DataFrame, keys: Sequence[str], target: str,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kiln.operators import logs as lg
 from kiln.session import run_dir
-from kiln.sources import read_table, write_snapshot
+from kiln.sources import read_table, spread, write_snapshot
 
 WEB, SENSOR = "web", "sensor"
 
@@ -98,7 +98,8 @@ SELECT * FROM ({SENSOR_LOG_PARSE_SQL}) WHERE temperature > 26 AND pressure > 10
 
 
 def _lines(spark: SparkSession, base_dir: str, kind: str) -> DataFrame:
-    return read_table(spark, base_dir, "log_lines").filter(F.col("log_name") == kind)
+    lines = read_table(spark, base_dir, "log_lines").filter(F.col("log_name") == kind)
+    return spread(lines.select("ingested_at", "line"), "ingested_at", "line")
 
 
 def access_log_parse(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kiln.operators import words as wd
-from kiln.sources import read_table
+from kiln.sources import read_table, spread
 
 # Unicode white space as a character class for DuckDB (its \s is ASCII only).
 _WS = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
@@ -59,14 +59,19 @@ SELECT COUNT(*) FILTER (WHERE contains(word, 'ё'))::BIGINT AS entries FROM ({_D
 """
 
 
+def _texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    return spread(docs, "doc_id").select("text")
+
+
 def word_entries(spark: SparkSession, base_dir: str) -> DataFrame:
     """The word list: tokens of all documents, case kept."""
-    return wd.word_list(read_table(spark, base_dir, "documents").select("text"), "text")
+    return wd.word_list(_texts(spark, base_dir), "text")
 
 
 def dictionary_entries(spark: SparkSession, base_dir: str) -> DataFrame:
     """The dictionary list: tokens of all documents, lower-cased."""
-    return wd.word_list(read_table(spark, base_dir, "documents").select("text"), "text", lower=True)
+    return wd.word_list(_texts(spark, base_dir), "text", lower=True)
 
 
 def word_length_stats(spark: SparkSession, base_dir: str) -> DataFrame:

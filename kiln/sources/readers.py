@@ -29,6 +29,22 @@ def read_table(spark: SparkSession, base_dir: str, name: str,
     return df
 
 
+def spread(df: DataFrame, *cols: str, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least the session's cores when the scan has fewer splits.
+
+    A small input stored as one file and row group is read by one task, so
+    CPU-heavy row work (tokenising, regex parsing, HTML) would run on one
+    core. Such an input is hash-partitioned on ``cols`` (choose columns that
+    do not concentrate a hot key, e.g. a key together with a timestamp).
+    A large input already has more splits than cores and passes through
+    with no shuffle.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want, *cols) if cols else df.repartition(want)
+
+
 def read_parquet(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     """Parquet scan; filters and projections are pushed into it by Catalyst."""
     paths = [path] if isinstance(path, str) else list(path)
