@@ -21,7 +21,7 @@ from kiln.operators.cleaning import recode_by_keyword
 from kiln.operators.events import utc_instant
 from kiln.operators.tables import insert_if_absent, upsert
 from kiln.session import run_dir
-from kiln.sources import read_table, write_csv_by, write_snapshot
+from kiln.sources import read_table, spread, write_csv_by, write_snapshot
 
 RAW_COLUMNS = ["sku", "category", "subcategory", "name", "price", "old_price", "discount",
                "rating", "reviews", "product_url", "parsed_date"]
@@ -179,7 +179,8 @@ def catalog_negative_prices(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _responses(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "crawl_store", storage_order=True)
+    stored = read_table(spark, base_dir, "crawl_store", storage_order=True)
+    return spread(stored, "url", "fetched_at")
 
 
 def product_page_extract(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -189,7 +190,8 @@ def product_page_extract(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def product_links_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     """Product links on stored category pages."""
-    return ex.extract_product_links(read_table(spark, base_dir, "crawl_store"))
+    return ex.extract_product_links(spread(read_table(spark, base_dir, "crawl_store"),
+                                           "url", "fetched_at"))
 
 
 def listing_articles_extract(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -16,10 +16,14 @@ from pyspark.sql import functions as F
 
 def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                    mode: str = "errorifexists") -> str:
-    """Write ``df`` as a Parquet snapshot at a new path and return the path."""
+    """Write ``df`` as a Parquet snapshot at a new path and return the path.
+
+    With ``partition_by`` rows are first clustered by the partition values, so
+    each value is written by few tasks instead of one small file per task.
+    """
     writer = df.write.mode(mode)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = df.repartition(*partition_by).write.mode(mode).partitionBy(*partition_by)
     writer.parquet(path)
     return path
 

@@ -46,8 +46,11 @@ def ingest_batch(batch: DataFrame, batch_id: int, table: str, quarantine: str) -
     bad = decoded.filter(~F.col("valid")).select("msg_offset", "msg_partition", "msg_value")
     fresh = first_per_id(decoded.filter("valid"))
     if path_exists(spark, table):
-        seen = (spark.read.schema(STORED_SCHEMA).parquet(table)
-                .filter(F.col("batch_id") < batch_id).select("id"))
+        # Probe the stored ids with this batch's ids (the small side, broadcast
+        # when its measured size allows), then drop the ones already stored.
+        stored = (spark.read.schema(STORED_SCHEMA).parquet(table)
+                  .filter(F.col("batch_id") < batch_id).select("id"))
+        seen = stored.join(fresh.select("id"), "id", "left_semi").distinct()
         fresh = fresh.join(seen, "id", "left_anti")
     for rows, path in ((fresh, table), (bad, quarantine)):
         (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
