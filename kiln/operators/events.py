@@ -115,12 +115,20 @@ def retention_from_sets(cohorts: DataFrame, days: DataFrame, lo: int = 1, hi: in
 
 
 def rollup_states(events: DataFrame, user: str = "user_id", ts: str = "event_time",
-                  event_type: str = "event_type", points: str = "points_spent") -> DataFrame:
+                  event_type: str = "event_type", points: str = "points_spent",
+                  sets: str = "bitmap") -> DataFrame:
     """Partial states per UTC date, event type and bitmap bucket.
 
     ``users`` is the bucket's bitmap of distinct users, ``points_sum`` and
-    ``actions`` are plain sums; all three merge by OR and addition.
+    ``actions`` are plain sums; all three merge by OR and addition. Bitmaps
+    suit dense integer ids; with ``sets="rows"`` the state keeps one row per
+    (date, type, user) instead, which suits sparse or text ids.
     """
+    if sets == "rows":
+        return (events.groupBy(F.to_date(ts).alias("event_date"),
+                               F.col(event_type).alias("event_type"), F.col(user).alias("user"))
+                .agg(F.sum(F.col(points).cast("bigint")).alias("points_sum"),
+                     F.count(F.lit(1)).alias("actions")))
     bucket, bit = user_bits(user)
     return (events.groupBy(F.to_date(ts).alias("event_date"), F.col(event_type).alias("event_type"),
                            bucket.alias("bucket"))
@@ -133,8 +141,14 @@ def merge_rollup(states: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge partial states to one row per ``keys``: exact distinct users, sums.
 
     Bitmaps of the same bucket are OR-ed (a user seen on several days or in
-    several batches counts once); bucket counts are then added.
+    several batches counts once); bucket counts are then added. Row states
+    (one row per user) are counted distinct instead.
     """
+    if "user" in states.columns:
+        return states.groupBy(*keys).agg(
+            F.count_distinct("user").alias("unique_users"),
+            F.sum("points_sum").cast("bigint").alias("points_total"),
+            F.sum("actions").cast("bigint").alias("actions"))
     per_bucket = states.groupBy(*keys, "bucket").agg(
         F.bitmap_count(F.bitmap_or_agg("users")).alias("_u"),
         F.sum("points_sum").alias("_p"), F.sum("actions").alias("_a"))

@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kiln.functions.parsing import MINUS_SIGN, reads_as_integer, try_cast
 
@@ -105,3 +106,44 @@ def price_quality_report(df: DataFrame, price: str = "price") -> DataFrame:
     bad = df.filter(F.col(price).isNull() | (F.col(price) <= 0))
     total = bad.agg(F.count(F.lit(1)))
     return bad.withColumn("problem_count", total.scalar())
+
+
+def enforce_schema(df: DataFrame, schema: StructType) -> DataFrame:
+    """Select the schema's columns with its types; a NULL in a non-nullable
+    column stops the job with an error naming the column."""
+    cols = []
+    for f in schema.fields:
+        c = F.col(f.name).cast(f.dataType)
+        if not f.nullable:
+            c = F.when(c.isNull(), F.raise_error(F.lit(f"NULL in required column {f.name}"))
+                       .cast(f.dataType)).otherwise(c)
+        cols.append(c.alias(f.name))
+    return df.select(*cols)
+
+
+def clean_required(df: DataFrame, types: Mapping[str, str], required: Sequence[str],
+                   strip: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Strip, blank to NULL, cast; rows missing a required value or holding a
+    value that does not cast are rejected with a ``reject_reason``.
+
+    Integral types are checked by shape, so ``'7'`` and ``' 7 '`` read as 7
+    and ``'7.5'`` or ``'seven'`` is a rejection, never an error.
+    """
+    from kiln.functions.parsing import nullify_blank
+    text = df.withColumns({c: nullify_blank(c, strip=strip) for c in types})
+    reason = None
+    for c in required:
+        cond = F.col(c).isNull()
+        reason = F.when(cond, F.lit(f"{c}_null")) if reason is None else reason.when(cond, f"{c}_null")
+    for c, t in types.items():
+        if t == "string":
+            continue
+        ok = reads_as_integer(c) if t in ("int", "integer", "bigint", "long") else F.lit(True)
+        bad = F.col(c).isNotNull() & (~ok | try_cast(c, t).isNull())
+        reason = F.when(bad, F.lit(f"{c}_not_{t}")) if reason is None else reason.when(bad, f"{c}_not_{t}")
+    flagged = text.withColumn("reject_reason",
+                              reason if reason is not None else F.lit(None).cast("string"))
+    valid = (flagged.filter(F.col("reject_reason").isNull()).drop("reject_reason")
+             .withColumns({c: try_cast(c, t) for c, t in types.items() if t != "string"}))
+    rejected = flagged.filter(F.col("reject_reason").isNotNull())
+    return valid, rejected

@@ -142,3 +142,14 @@ def count_by_dimension(dim: DataFrame, fact: DataFrame, on: Sequence[tuple[str,
     return (joined.groupBy(*group)
             .agg(F.sum(F.coalesce(F.col("_facts"), F.lit(1))).cast("bigint").alias("joined_rows"),
                  F.sum(F.coalesce(F.col("_facts"), F.lit(0))).cast("bigint").alias("matched_rows")))
+
+
+def calendar_features(df: DataFrame, date_col: str) -> DataFrame:
+    """Add ``day_of_week`` (Sunday 1 to Saturday 7) and ``month`` of a date column."""
+    return df.withColumns({"day_of_week": F.dayofweek(date_col), "month": F.month(date_col)})
+
+
+def stamp_load_time(df: DataFrame, load_time: Column, fmt: str = "yyyy-MM-dd HH:mm:ss",
+                    alias: str = "upload_at") -> DataFrame:
+    """Add the load time as a formatted string column."""
+    return df.withColumn(alias, F.date_format(load_time, fmt))

@@ -76,12 +76,22 @@ def insert_if_absent(table: DataFrame | None, rows: DataFrame, key: Sequence[str
 
 
 def update_where(table: DataFrame, predicate: Column, values: Mapping[str, Column],
-                 flag: str | None = None) -> DataFrame:
+                 flag: str | None = None, first_by: Sequence[str] | None = None) -> DataFrame:
     """Set fields on every row matching ``predicate`` (NULL never matches).
 
-    With ``flag`` a boolean column is added: TRUE on updated rows, NULL elsewhere.
+    With ``flag`` a boolean column is added: TRUE on updated rows, NULL
+    elsewhere. With ``first_by`` (columns that identify a row, compared in
+    order) only the first matching row is updated: its key is found by a
+    ``min`` aggregate and the update is a join on it.
     """
     hit = F.coalesce(predicate, F.lit(False))
+    if first_by:
+        first = table.filter(hit).agg(F.min(F.struct(*first_by)).alias("_k")).select(
+            *[F.col("_k")[c].alias(c) for c in first_by]).withColumn("_first", F.lit(True))
+        table = table.join(F.broadcast(first), list(first_by), "left")
+        hit = F.coalesce(F.col("_first"), F.lit(False))
+        table = table.withColumn("_first", hit)
+        hit = F.col("_first")
     out = table
     if flag:
         out = out.withColumn("_hit", hit)
@@ -90,7 +100,7 @@ def update_where(table: DataFrame, predicate: Column, values: Mapping[str, Colum
                            for c, v in values.items()})
     if flag:
         out = out.withColumn(flag, F.when(hit, F.lit(True))).drop("_hit")
-    return out
+    return out.drop("_first") if first_by else out
 
 
 def delete_where(table: DataFrame, predicate: Column) -> tuple[DataFrame, DataFrame]:
@@ -156,6 +166,14 @@ def audit_day(audit: DataFrame, day: date, ts: str = "changed_at") -> DataFrame:
     return audit.filter((F.col(ts) >= start) & (F.col(ts) < end))
 
 
+def export_audit_day(audit: DataFrame, day: date, path: str,
+                     columns: Sequence[str] = ("user_id", "changed_at", "changed_by",
+                                               "field_changed", "old_value", "new_value")) -> str:
+    """Write one UTC day of audit rows as headed CSV at ``path`` (a folder of parts)."""
+    from kiln.sources.writers import write_csv
+    return write_csv(audit_day(audit, day).select(*columns), path)
+
+
 def archive_inactive(events: DataFrame, inactive: DataFrame,
                      key: Sequence[str] = ("user_id",)) -> tuple[DataFrame, DataFrame]:
     """All events of the inactive users (to archive) and every other event (live)."""

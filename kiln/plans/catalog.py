@@ -94,14 +94,20 @@ def clean_catalog(raw: DataFrame, stored: DataFrame | None, order: list[str | Co
     return table, rejected
 
 
+def catalog_pipeline(raw: DataFrame, out_dir: str, as_of: datetime | None = None,
+                     stored: DataFrame | None = None) -> DataFrame:
+    """Raw rows to the clean table: recode, clean URL, parse, check, upsert by
+    sku into ``stored``; writes the rejects and the next clean table and
+    returns it as written."""
+    order = ["parsed_date", *[c for c in STORED if c in raw.columns]]
+    table, rejected = clean_catalog(raw, stored, order, as_of)
+    write_snapshot(rejected.drop(*[c for c in STORED if c in rejected.columns]), f"{out_dir}/rejected")
+    return raw.sparkSession.read.parquet(write_snapshot(table, f"{out_dir}/products"))
+
+
 def catalog_clean_load(spark: SparkSession, base_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Raw scraped rows to the clean catalogue: writes rejects and the upserted table."""
-    table, rejected = clean_catalog(_raw(spark, base_dir), None,
-                                    ["parsed_date", *STORED], as_of)
-    out = run_dir(spark, "catalog_clean_load")
-    write_snapshot(rejected.drop(*STORED), f"{out}/rejected")
-    path = write_snapshot(table, f"{out}/products")
-    return spark.read.parquet(path)
+    return catalog_pipeline(_raw(spark, base_dir), run_dir(spark, "catalog_clean_load"), as_of)
 
 
 def catalog_constraint_check(spark: SparkSession, base_dir: str) -> DataFrame:

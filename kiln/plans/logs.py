@@ -71,6 +71,12 @@ SELECT ts, f[2] AS sensor_id,
 FROM q WHERE ts IS NOT NULL
 """
 
+SENSOR_LOG_REJECTS_SQL = """
+SELECT line FROM log_lines
+WHERE log_name = 'sensor' AND (len(string_split(line, '|')) <> 6
+      OR try_strptime(string_split(line, '|')[1], '%Y-%m-%d %H:%M:%S') IS NULL)
+"""
+
 SENSOR_STATUS_COUNTS_SQL = f"""
 SELECT status, COUNT(*)::BIGINT AS readings FROM ({SENSOR_LOG_PARSE_SQL}) GROUP BY status
 """
@@ -144,6 +150,11 @@ def sensor_log_parse(spark: SparkSession, base_dir: str) -> DataFrame:
     return parsed
 
 
+def sensor_log_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sensor lines set aside by the parser (wrong field count or time), with their text."""
+    return sensor_readings(spark, base_dir)[1]
+
+
 def sensor_status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Readings per status."""
     return lg.status_readings(sensor_readings(spark, base_dir)[0])

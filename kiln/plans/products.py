@@ -79,6 +79,23 @@ def transform_products(products: DataFrame) -> DataFrame:
         price_tier("price").alias("price_category"), "created_at")
 
 
+def product_pipeline(drops: DataFrame, out_dir: str, as_of: datetime,
+                     stored_products: DataFrame | None = None) -> DataFrame:
+    """Load, then transform, in that order.
+
+    Upserts the products table from the drops (``created_at`` survives from
+    ``stored_products``), writes it and the rejects, then derives the
+    transformed table from the written products table, so it always holds
+    every product. Returns the transformed table as written.
+    """
+    spark = drops.sparkSession
+    products, rejected = load_products(drops, stored_products, utc_instant(as_of))
+    write_snapshot(rejected, f"{out_dir}/rejected")
+    stored = spark.read.parquet(write_snapshot(products, f"{out_dir}/products"))
+    path = write_snapshot(transform_products(stored), f"{out_dir}/products_transformed")
+    return spark.read.parquet(path)
+
+
 def _drops(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "product_csv", storage_order=True)
 
@@ -91,12 +108,7 @@ def loaded_products(spark: SparkSession, base_dir: str) -> DataFrame:
 def product_feed_load(spark: SparkSession, base_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Load all drops, then transform; writes rejects and both tables, returns the transformed one."""
     as_of = as_of or datetime.now(timezone.utc)
-    products, rejected = load_products(_drops(spark, base_dir), None, utc_instant(as_of))
-    out = run_dir(spark, "product_feed_load")
-    write_snapshot(rejected, f"{out}/rejected")
-    stored = spark.read.parquet(write_snapshot(products, f"{out}/products"))
-    path = write_snapshot(transform_products(stored), f"{out}/products_transformed")
-    return spark.read.parquet(path)
+    return product_pipeline(_drops(spark, base_dir), run_dir(spark, "product_feed_load"), as_of)
 
 
 def product_category_report(spark: SparkSession, base_dir: str, as_of: datetime | None = None

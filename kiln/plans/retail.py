@@ -17,7 +17,8 @@ from pyspark.sql.types import (BooleanType, DateType, DoubleType, IntegerType, S
 from kiln.functions.parsing import parse_boolean, parse_date, safe_cast
 from kiln.operators import analytics as an
 from kiln.operators import cleaning as cl
-from kiln.operators.relational import drop_nulls, normalize_column_names
+from kiln.operators.quality import enforce_schema
+from kiln.operators.relational import calendar_features, drop_nulls, normalize_column_names
 from kiln.session import run_dir
 from kiln.sources import read_table, write_snapshot
 
@@ -41,19 +42,6 @@ REQUIRED = ["category", "item", "price_per_unit", "quantity", "total_spent"]
 CATALOG_COLUMNS = ["category", "item", "price_per_unit"]
 
 
-def enforce_schema(df: DataFrame, schema: StructType) -> DataFrame:
-    """Select the schema's columns with its types; a NULL in a non-nullable
-    column stops the job with an error naming the column."""
-    cols = []
-    for f in schema.fields:
-        c = F.col(f.name).cast(f.dataType)
-        if not f.nullable:
-            c = F.when(c.isNull(), F.raise_error(F.lit(f"NULL in required column {f.name}"))
-                       .cast(f.dataType)).otherwise(c)
-        cols.append(c.alias(f.name))
-    return df.select(*cols)
-
-
 def parse_sales(raw: DataFrame) -> DataFrame:
     """Step 1: snake-case names, missing tokens to NULL, typed values; strings untrimmed."""
     df = normalize_column_names(raw, "strict")
@@ -71,17 +59,28 @@ def parse_sales(raw: DataFrame) -> DataFrame:
     return enforce_schema(typed, RETAIL_SCHEMA)
 
 
-def clean_sales(typed: DataFrame) -> DataFrame:
+def clean_sales(typed: DataFrame, second_pass: bool = False) -> DataFrame:
     """Steps 2-7: catalogue, impute item, total, quantity, price; drop incomplete rows;
-    add weekday (Sunday 1) and month."""
+    add weekday (Sunday 1) and month.
+
+    The item is imputed before the price, so a row missing both loses its
+    item even though its price is recovered later; ``second_pass`` imputes
+    the item once more after the price, keeping those rows.
+    """
     catalog = cl.build_catalog(typed, CATALOG_COLUMNS)
     out = cl.impute_item(typed, catalog)
     out = cl.impute_total(out, catalog)
     out = cl.impute_quantity(out)
     out = cl.impute_unit_price(out)
+    if second_pass:
+        out = cl.impute_item(out, catalog)
     out = drop_nulls(out, REQUIRED)
-    return out.withColumns({"day_of_week": F.dayofweek("transaction_date"),
-                            "month": F.month("transaction_date")})
+    return calendar_features(out, "transaction_date")
+
+
+def retail_pipeline(raw: DataFrame, second_pass: bool = False) -> DataFrame:
+    """Raw sales text to the cleaned sales table, in one plan."""
+    return clean_sales(parse_sales(raw), second_pass)
 
 
 def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -100,6 +99,13 @@ def retail_clean_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def retail_clean_load_second_pass(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The cleaned sales table with the item imputed again after the price."""
+    path = write_snapshot(retail_pipeline(_raw(spark, base_dir), second_pass=True),
+                          f"{run_dir(spark, 'retail_clean_load_second_pass')}/sales")
+    return spark.read.parquet(path)
+
+
 def retail_catalog_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Catalogue items seen with more than one unit price."""
     catalog = cl.build_catalog(parse_sales(_raw(spark, base_dir)), CATALOG_COLUMNS)

@@ -30,6 +30,19 @@ SELECT id, username, event_type, to_timestamp(floor(ts)) AS event_time FROM ok
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY msg_offset) = 1
 """
 
+EVENT_STREAM_QUARANTINE_SQL = """
+WITH ok AS (
+  SELECT msg_offset FROM topic_messages
+  WHERE json_valid(msg_value) AND json_type(msg_value) = 'OBJECT'
+    AND json_type(msg_value, '$.id') IN ('BIGINT', 'UBIGINT')
+    AND json_type(msg_value, '$.event') = 'VARCHAR'
+    AND json_type(msg_value, '$.timestamp') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+    AND (json_type(msg_value, '$.user') IS NULL OR json_type(msg_value, '$.user') IN ('VARCHAR', 'NULL'))
+)
+SELECT msg_offset, msg_partition, msg_value FROM topic_messages
+WHERE msg_offset NOT IN (SELECT msg_offset FROM ok)
+"""
+
 ACTION_ROLLUP_MAINTAIN_SQL = """
 SELECT CAST(timezone('UTC', event_time) AS DATE) AS event_date, event_type,
        COUNT(DISTINCT user_id)::BIGINT AS unique_users,
@@ -59,6 +72,15 @@ def event_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.read_events(spark, f"{out}/events")
 
 
+def event_stream_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the topic ingestion and return the messages it set aside as invalid."""
+    out = run_dir(spark, "event_stream_quarantine")
+    stream = ingest.topic_stream(spark, base_dir, "topic_messages.parquet")
+    ingest.ingest_event_stream(stream, f"{out}/events", f"{out}/quarantine",
+                               f"{out}/checkpoint").awaitTermination()
+    return ingest.read_quarantine(spark, f"{out}/quarantine")
+
+
 def action_rollup_maintain(spark: SparkSession, base_dir: str) -> DataFrame:
     """Maintain per-day partial states from the action stream; return the merged rollup."""
     out = run_dir(spark, "action_rollup_maintain")

@@ -73,6 +73,15 @@ def read_events(spark: SparkSession, table: str) -> DataFrame:
     return first_per_id(stored).select(*EVENT_COLUMNS)
 
 
+QUARANTINE_SCHEMA = "msg_offset BIGINT, msg_partition INT, msg_value STRING, batch_id INT"
+
+
+def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
+    """The quarantined messages: offset, partition and raw value."""
+    return (spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine)
+            .select("msg_offset", "msg_partition", "msg_value"))
+
+
 def topic_stream(spark: SparkSession, path: str, file_glob: str | None = None,
                  max_files_per_trigger: int | None = None, fmt: str = "parquet",
                  options: dict[str, str] | None = None) -> DataFrame:

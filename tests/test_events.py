@@ -85,6 +85,13 @@ def test_merged_states_equal_direct_aggregation_for_any_split(spark, batch_of):
     direct = sorted(tuple(r) for r in ev.daily_rollup(actions(spark, rows)).select(
         "event_date", "event_type", "unique_users", "points_total", "actions").collect())
     assert merged == direct
+    rows_states = None
+    for b in sorted(set(batch_of)):
+        part = [r for r, k in zip(rows, batch_of) if k == b]
+        s = ev.rollup_states(actions(spark, part), sets="rows")
+        rows_states = s if rows_states is None else rows_states.unionByName(s)
+    assert sorted(tuple(r) for r in ev.merge_rollup(rows_states, ["event_date", "event_type"]).select(
+        "event_date", "event_type", "unique_users", "points_total", "actions").collect()) == direct
     by_type = sorted(tuple(r) for r in ev.merge_rollup(states, ["event_type"]).collect())
     want = actions(spark, rows).groupBy("event_type").agg(
         F.count_distinct("user_id"), F.sum("points_spent"), F.count(F.lit(1))).collect()

@@ -85,3 +85,7 @@ def test_retail_cleaning_order_and_ambiguity(spark):
     assert "T8" not in cleaned
     assert cleaned["T1"].day_of_week == 1 and cleaned["T1"].month == 1
     assert typed.count() == len(rows)
+    # a second item pass after the price pass recovers T5: price 10 / 2 = 5.0 -> Item_3
+    second = {r.transaction_id: r for r in clean_sales(typed, second_pass=True).collect()}
+    assert second["T5"].item == "Item_3" and second["T5"].price_per_unit == 5.0
+    assert set(cleaned) <= set(second)

@@ -26,6 +26,7 @@ CASES = {
     "sensor_error_code_counts": (logs.sensor_error_code_counts, logs.SENSOR_ERROR_CODE_COUNTS_SQL),
     "sensor_temperature_stats": (logs.sensor_temperature_stats, logs.SENSOR_TEMPERATURE_STATS_SQL),
     "sensor_hot_readings": (logs.sensor_hot_readings, logs.SENSOR_HOT_READINGS_SQL),
+    "sensor_log_rejects": (logs.sensor_log_rejects, logs.SENSOR_LOG_REJECTS_SQL),
     "word_length_stats": (words.word_length_stats, words.WORD_LENGTH_STATS_SQL),
     "word_charset_counts": (words.word_charset_counts, words.WORD_CHARSET_COUNTS_SQL),
     "word_length_histogram": (words.word_length_histogram, words.WORD_LENGTH_HISTOGRAM_SQL),
@@ -75,6 +76,7 @@ CASES = {
     "archive_report": (activity.archive_report, activity.ARCHIVE_REPORT_SQL),
     "outbox_publish": (streams.outbox_publish, streams.OUTBOX_PUBLISH_SQL),
     "event_stream_ingest": (streams.event_stream_ingest, streams.EVENT_STREAM_INGEST_SQL),
+    "event_stream_quarantine": (streams.event_stream_quarantine, streams.EVENT_STREAM_QUARANTINE_SQL),
     "action_rollup_maintain": (streams.action_rollup_maintain, streams.ACTION_ROLLUP_MAINTAIN_SQL),
     "dimension_match_counts": (analytics.dimension_match_counts, analytics.DIMENSION_MATCH_COUNTS_SQL),
     "extreme_rows": (analytics.extreme_rows, analytics.EXTREME_ROWS_SQL),

@@ -112,3 +112,40 @@ def test_archive_is_idempotent_and_lossless(spark, tmp_path):
     _, live3, report3 = archive_run(live, root + "_b", str(tmp_path / "live3"), date(2024, 2, 5))
     assert live3.count() == 1 and report3.first().archived_users_count == 0
     assert report3.first().archived_user_ids == []
+
+
+def test_update_first_only(spark):
+    docs = spark.createDataFrame([(3, "a"), (1, "a"), (2, "b")], "doc_id int, tag string")
+    out = update_where(docs, F.col("tag") == "a", {"tag": F.lit("z")}, first_by=["doc_id"])
+    assert sorted(map(tuple, out.collect())) == [(1, "z"), (2, "b"), (3, "a")]
+
+
+def test_clean_required_routes_bad_numbers(spark):
+    from kiln.operators.quality import clean_required
+    # made-up drop rows for the test
+    df = spark.createDataFrame([(" 1 ", "Ann", "30"), ("0", " ", "x"), ("2", "Bo", "7.5"), ("", "C", "1")],
+                               "id string, name string, age string")
+    valid, rejected = clean_required(df, {"id": "int", "name": "string", "age": "int"}, ["id", "name"])
+    assert [tuple(r) for r in valid.collect()] == [(1, "Ann", 30)]
+    assert sorted(r.reject_reason for r in rejected.collect()) == ["age_not_int", "id_null", "name_null"]
+
+
+def test_calendar_and_stamp(spark):
+    from kiln.operators.relational import calendar_features, stamp_load_time
+    df = spark.createDataFrame([(date(2024, 1, 7),)], "d date")
+    r = stamp_load_time(calendar_features(df, "d"), utc_instant(datetime(2024, 1, 8, 9, 5))).first()
+    assert (r.day_of_week, r.month, r.upload_at) == (1, 1, "2024-01-08 09:05:00")
+
+
+def test_export_audit_day(spark, tmp_path):
+    from kiln.operators.tables import export_audit_day
+    audit = spark.createDataFrame(
+        [(1, datetime(2024, 3, 31, 0, 0), "a", "name", "x ", "y"),
+         (1, datetime(2024, 3, 31, 23, 59, 59, 999999), None, "role", None, "r"),
+         (2, datetime(2024, 4, 1, 0, 0), "b", "email", "e", "f")],
+        "user_id bigint, changed_at timestamp, changed_by string, field_changed string, "
+        "old_value string, new_value string")
+    path = export_audit_day(audit, date(2024, 3, 31), str(tmp_path / "users_audit_2024-03-31.csv"))
+    from kiln.sources import read_csv
+    back = read_csv(spark, path, audit.schema)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(list(map(tuple, audit.collect()))[:2], key=str)
