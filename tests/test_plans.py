@@ -28,9 +28,9 @@ def test_html_extraction_is_the_python_stage(spark, sf0001):
 def test_filters_and_columns_reach_the_scan(spark, sf0001):
     plan = plan_of(logs.access_log_parse(spark, sf0001))
     assert "EqualTo(log_name,web)]" in plan and "PushedFilters" in plan
-    assert "ReadSchema: struct<log_name:string,line:string>" in plan
+    assert "ReadSchema: struct<log_name:string,ingested_at:timestamp,line:string>" in plan
     plan = plan_of(words.word_length_stats(spark, sf0001))
-    assert "ReadSchema: struct<text:string>" in plan
+    assert "ReadSchema: struct<doc_id:bigint,text:string>" in plan
 
 
 def test_catalogue_join_is_planned_by_size(spark, sf0001):
