@@ -21,6 +21,16 @@ def _range_count(df: DataFrame, ranges: int | None) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
+def _search(k: Column, bounds: list[float], lo: int, hi: int) -> Column:
+    """Number of ``bounds`` below ``k``, as a balanced tree of comparisons, so a
+    row costs about log2(len(bounds)) comparisons, not one per bound."""
+    if lo >= hi:
+        return F.lit(lo)
+    mid = (lo + hi) // 2
+    return F.when(k > F.lit(bounds[mid]), _search(k, bounds, mid + 1, hi)).otherwise(
+        _search(k, bounds, lo, mid))
+
+
 def range_bucket(df: DataFrame, key: str, ranges: int | None = None,
                  descending: bool = False) -> Column:
     """Bucket number of ``key`` so that buckets follow the key order.
@@ -33,10 +43,7 @@ def range_bucket(df: DataFrame, key: str, ranges: int | None = None,
     probs = [i / n for i in range(1, n)]
     numeric = df.select(F.col(key).cast("double").alias("_k")).filter("_k IS NOT NULL")
     bounds = sorted(set(numeric.approxQuantile("_k", probs, 0.001))) if probs else []
-    k = F.col(key).cast("double")
-    bucket = F.lit(0)
-    for b in bounds:
-        bucket = bucket + F.when(k > F.lit(b), 1).otherwise(0)
+    bucket = _search(F.col(key).cast("double"), bounds, 0, len(bounds))
     if descending:
         bucket = F.lit(len(bounds)) - bucket
     return F.when(F.col(key).isNull(), F.lit(len(bounds) + 1)).otherwise(bucket)

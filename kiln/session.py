@@ -41,9 +41,10 @@ def build_session(app_name: str = "kiln", master: str | None = None,
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    It is the folder the cluster names in ``spark.checkpoint.dir``. Only when
-    that is unset (a local session) a private folder is created and
-    registered as the checkpoint folder.
+    It is the folder the cluster names in ``spark.checkpoint.dir``. Only a
+    local session without one gets a private temporary folder; on a cluster
+    an unset folder is an error, since a folder on one machine is not shared
+    with the executors.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -51,6 +52,8 @@ def work_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         configured = tempfile.mkdtemp(prefix="kiln-work-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
