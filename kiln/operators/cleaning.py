@@ -31,12 +31,14 @@ def catalog_conflicts(catalog: DataFrame, keys: Sequence[str], value: str,
 def unambiguous(catalog: DataFrame, keys: Sequence[str], value: str, alias: str) -> DataFrame:
     """One row per key that maps to exactly one non-NULL value, holding that value.
 
-    One value means the smallest equals the largest, which needs no
-    distinct-count aggregate.
+    Every step is a hash aggregate or join on the reduced catalogue: the
+    distinct (key, value) pairs, the keys with a single pair, and a semi-join
+    back to those pairs. (A ``min``/``max`` of a text value would instead sort
+    the raw rows.)
     """
-    return (catalog.filter(F.col(value).isNotNull()).groupBy(*keys)
-            .agg(F.min(value).alias(alias), F.max(value).alias("_max"))
-            .filter(F.col(alias) == F.col("_max")).drop("_max"))
+    pairs = catalog.select(*keys, value).filter(F.col(value).isNotNull()).distinct()
+    single = pairs.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter("_n = 1").drop("_n")
+    return pairs.join(single, list(keys), "left_semi").withColumnRenamed(value, alias)
 
 
 def _fill_from(df: DataFrame, lookup: DataFrame, keys: Sequence[str], target: str,

@@ -65,7 +65,9 @@ def clean_sales(typed: DataFrame, second_pass: bool = False) -> DataFrame:
 
     The item is imputed before the price, so a row missing both loses its
     item even though its price is recovered later; ``second_pass`` imputes
-    the item once more after the price, keeping those rows.
+    the item once more after the price, keeping those rows. Each lookup
+    reads only the three catalogue columns of the input and reduces them
+    with hash aggregates before its (size-checked) join.
     """
     catalog = cl.build_catalog(typed, CATALOG_COLUMNS)
     out = cl.impute_item(typed, catalog)

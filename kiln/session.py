@@ -62,3 +62,4 @@ def work_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared work folder."""
     return f"{work_dir(spark)}/{job}/{uuid.uuid4().hex}"
+
