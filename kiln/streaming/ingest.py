@@ -42,7 +42,8 @@ def first_per_id(valid: DataFrame) -> DataFrame:
 def ingest_batch(batch: DataFrame, batch_id: int, table: str, quarantine: str) -> None:
     """Decode one micro-batch and write its events and quarantined messages."""
     spark = batch.sparkSession
-    decoded = decode_events(batch, "msg_value")
+    # decoded once and written to two tables: kept for the length of the batch
+    decoded = decode_events(batch, "msg_value").persist()
     bad = decoded.filter(~F.col("valid")).select("msg_offset", "msg_partition", "msg_value")
     fresh = first_per_id(decoded.filter("valid"))
     if path_exists(spark, table):
@@ -52,9 +53,12 @@ def ingest_batch(batch: DataFrame, batch_id: int, table: str, quarantine: str) -
                   .filter(F.col("batch_id") < batch_id).select("id"))
         seen = stored.join(fresh.select("id"), "id", "left_semi").distinct()
         fresh = fresh.join(seen, "id", "left_anti")
-    for rows, path in ((fresh, table), (bad, quarantine)):
-        (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+    try:
+        for rows, path in ((fresh, table), (bad, quarantine)):
+            (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+    finally:
+        decoded.unpersist()
 
 
 def ingest_event_stream(stream: DataFrame, table: str, quarantine: str, checkpoint: str,
