@@ -117,3 +117,15 @@ def test_partitioned_lag_equals_window(spark, rows, ranges):
     want = df.withColumn("prev_role", F.lag("role").over(Window.partitionBy("user_id").orderBy("change_id")))
     assert sorted(map(tuple, got.select("user_id", "change_id", "role", "prev_role").collect()), key=str) == \
         sorted(map(tuple, want.collect()), key=str)
+
+
+def test_hot_key_is_split_over_ranges(spark):
+    # one user holds most of the changes; its rows fall into many ranges (tasks)
+    rows = [(1, i, "a" if i % 3 else "b") for i in range(1000)] + [(2, 1000 + i, "a") for i in range(50)]
+    df = spark.createDataFrame(rows, "user_id int, change_id int, role string")
+    from kiln.operators.ordering import range_bucket
+    buckets = df.filter("user_id = 1").select(range_bucket(df, "change_id", 8).alias("b")).distinct()
+    assert buckets.count() >= 6
+    got = ordered_lag(df, "change_id", ["role"], partition=["user_id"], ranges=8)
+    want = df.withColumn("prev_role", F.lag("role").over(Window.partitionBy("user_id").orderBy("change_id")))
+    assert got.select("user_id", "change_id", "role", "prev_role").exceptAll(want).count() == 0
