@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.operators import logs as lg
+from kiln.operators.relational import filter_above
 from kiln.session import run_dir
 from kiln.sources import read_table, spread, write_snapshot
 
@@ -179,4 +180,4 @@ def sensor_hot_readings(spark: SparkSession, base_dir: str, temperature: float =
                         pressure: float = 10) -> DataFrame:
     """Readings strictly above both thresholds."""
     readings = sensor_readings(spark, base_dir)[0]
-    return readings.filter((F.col("temperature") > temperature) & (F.col("pressure") > pressure))
+    return filter_above(readings, {"temperature": temperature, "pressure": pressure})

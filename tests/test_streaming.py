@@ -96,3 +96,24 @@ def test_outbox_rerun_publishes_nothing(spark, sf001, tmp_path):
     assert again.count() == 0
     decoded = outbox.read_messages(spark, str(tmp_path / "m1"))
     assert decoded.count() == unsent
+
+
+def test_deduplicate_stream_exact_and_within_watermark(spark, tmp_path):
+    src = tmp_path / "in"
+    src.mkdir()
+    from datetime import datetime
+    import pyarrow as pa
+    t = datetime(2024, 1, 1)
+    for i, ids in enumerate([[1, 2, 2], [2, 3], [1, 4]]):
+        pq.write_table(pa.table({"id": ids, "ts": [t] * len(ids)}), src / f"part-{i}.parquet")
+    stream = spark.readStream.schema("id BIGINT, ts TIMESTAMP").option("maxFilesPerTrigger", 1).parquet(
+        str(src))
+    q = (ingest.deduplicate_stream(stream, "id").writeStream.format("memory").queryName("dedup_exact")
+         .option("checkpointLocation", str(tmp_path / "c1")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert sorted(r.id for r in spark.sql("SELECT id FROM dedup_exact").collect()) == [1, 2, 3, 4]
+    q = (ingest.deduplicate_stream(stream, "id", "ts", "1 hour").writeStream.format("memory")
+         .queryName("dedup_wm").option("checkpointLocation", str(tmp_path / "c2"))
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert sorted(r.id for r in spark.sql("SELECT id FROM dedup_wm").collect()) == [1, 2, 3, 4]
