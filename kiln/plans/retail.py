@@ -20,7 +20,7 @@ from kiln.operators import cleaning as cl
 from kiln.operators.quality import enforce_schema
 from kiln.operators.relational import calendar_features, drop_nulls, normalize_column_names
 from kiln.session import run_dir
-from kiln.sources import read_table, write_snapshot
+from kiln.sources import read_table, spread, write_snapshot
 
 # The typed schema of a sales row; the first three columns must be present.
 RETAIL_SCHEMA = StructType([
@@ -86,7 +86,8 @@ def retail_pipeline(raw: DataFrame, second_pass: bool = False) -> DataFrame:
 
 
 def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "retail_txns")
+    # text parsing of eleven columns is the heavy part: spread a single-split scan
+    return spread(read_table(spark, base_dir, "retail_txns"), "transaction_id")
 
 
 def cleaned_sales(spark: SparkSession, base_dir: str) -> DataFrame:
