@@ -46,14 +46,20 @@ def length_histogram(words: DataFrame, word: str = "word") -> DataFrame:
 
 
 def top_affixes(words: DataFrame, n: int = 3, k: int = 5, word: str = "word") -> DataFrame:
-    """The ``k`` most common ``n``-character prefixes and suffixes; shorter words count whole."""
-    def side(name: str, affix) -> DataFrame:
-        return (words.groupBy(affix.alias("affix")).agg(F.count(F.lit(1)).alias("entries"))
-                .orderBy(F.col("entries").desc(), F.col("affix").asc()).limit(k)
-                .select(F.lit(name).alias("side"), "affix", "entries"))
+    """The ``k`` most common ``n``-character prefixes and suffixes; shorter words count whole.
+
+    One pass over the words emits a (side, affix) pair for each side; the top
+    ``k`` per side are ranked over the aggregated counts (one row per affix).
+    """
     prefix = F.substring(word, 1, n)
     suffix = F.when(F.length(word) <= n, F.col(word)).otherwise(F.substring(word, -n, n))
-    return side("prefix", prefix).unionByName(side("suffix", suffix))
+    pairs = words.select(F.explode(F.array(
+        F.struct(F.lit("prefix").alias("side"), prefix.alias("affix")),
+        F.struct(F.lit("suffix").alias("side"), suffix.alias("affix")))).alias("_a")).select("_a.*")
+    counts = pairs.groupBy("side", "affix").agg(F.count(F.lit(1)).alias("entries"))
+    w = Window.partitionBy("side").orderBy(F.col("entries").desc(), F.col("affix").asc())
+    return (counts.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k)
+            .select("side", "affix", "entries"))
 
 
 def extreme_words(words: DataFrame, k: int = 5, word: str = "word") -> DataFrame:
