@@ -67,8 +67,8 @@ def read_csv(spark: SparkSession, paths: str | Sequence[str],
         reader = reader.schema(schema)
     df = reader.csv(paths if isinstance(paths, str) else list(paths))
     first = df.columns[0] if df.columns else None
-    if first and first.startswith("﻿"):
-        df = df.withColumnRenamed(first, first.lstrip("﻿"))
+    if first and first.startswith("\ufeff"):
+        df = df.withColumnRenamed(first, first.lstrip("\ufeff"))
     return df
 
 

@@ -21,7 +21,7 @@ def test_csv_round_trip_keeps_quotes_spaces_and_cyrillic(spark, tmp_path):
 
 def test_csv_with_byte_order_mark(spark, tmp_path):
     path = tmp_path / "bom.csv"
-    path.write_text("﻿id,name\n1,Ann\n", encoding="utf-8")
+    path.write_text("\ufeffid,name\n1,Ann\n", encoding="utf-8")
     df = read_csv(spark, str(path))
     assert df.columns == ["id", "name"] and df.first().name == "Ann"
 
