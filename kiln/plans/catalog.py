@@ -295,3 +295,44 @@ SELECT sku, name, parsed_date, failed_rules FROM (
   FROM ({_PARSED}))
 WHERE len(failed_rules) > 0
 """
+
+
+# Reference SQL for the loads whose winner depends on storage order. They read
+# ``raw_products_stored``: the raw table with each row's position in its file
+# as ``_row`` (one file). Load-time columns are left out.
+_PARSED_STORED = """
+SELECT TRY_CAST(sku AS BIGINT) AS sku,
+  CASE WHEN contains(lower(name), 'кольцо') OR contains(lower(name), 'печатка') THEN 'Кольца'
+       ELSE category END AS category,
+  subcategory, name,
+  TRY_CAST(NULLIF(regexp_replace(price, '[^0-9]', '', 'g'), '') AS INTEGER) AS price,
+  TRY_CAST(NULLIF(regexp_replace(old_price, '[^0-9]', '', 'g'), '') AS INTEGER) AS old_price,
+  abs(TRY_CAST(replace(replace(discount, '−', '-'), '%', '') AS INTEGER)) AS discount,
+  TRY_CAST(rating AS INTEGER) AS rating,
+  TRY_CAST(replace(reviews, 'Без', '0') AS INTEGER) AS reviews,
+  parsed_date, regexp_replace(product_url, '%7C$', '') AS product_url, _row
+FROM raw_products_stored
+"""
+
+_ACCEPTED_STORED = f"""
+SELECT * FROM ({_PARSED_STORED})
+WHERE sku IS NOT NULL AND name IS NOT NULL AND reviews IS NOT NULL AND product_url IS NOT NULL
+  AND parsed_date IS NOT NULL AND NOT COALESCE(price < 0, FALSE) AND NOT COALESCE(old_price < 0, FALSE)
+  AND NOT COALESCE(discount < 0 OR discount > 100, FALSE) AND NOT COALESCE(rating < 0 OR rating > 5, FALSE)
+"""
+
+_CLEAN = ", ".join(CLEAN_COLUMNS)
+
+CATALOG_CLEAN_LOAD_STORED_SQL = f"""
+SELECT {_CLEAN} FROM ({_ACCEPTED_STORED})
+QUALIFY row_number() OVER (PARTITION BY sku ORDER BY parsed_date DESC, _row DESC) = 1
+"""
+
+CATALOG_INSERT_IF_ABSENT_STORED_SQL = f"""
+SELECT {_CLEAN} FROM ({_ACCEPTED_STORED})
+QUALIFY row_number() OVER (PARTITION BY sku ORDER BY parsed_date ASC, _row ASC) = 1
+"""
+
+CATALOG_CATEGORY_COUNTS_STORED_SQL = f"""
+SELECT category, COUNT(*)::BIGINT AS products FROM ({CATALOG_CLEAN_LOAD_STORED_SQL}) GROUP BY category
+"""

@@ -140,3 +140,45 @@ def product_price_quality_report(spark: SparkSession, base_dir: str,
                  "Price quality report", as_of, order_by=["id"],
                  empty_message="No price problems found.")
     return bad
+
+
+# Reference SQL over ``product_csv_stored``: the drops with each row's position
+# in its file as ``_row`` (one file). Load-time columns are left out.
+_LOADED_STORED = """
+WITH b AS (
+  SELECT NULLIF(id, '') AS id, NULLIF(name, '') AS name, NULLIF(price, '') AS price,
+         NULLIF(category, '') AS category, load_date, _row FROM product_csv_stored
+), ok AS (
+  SELECT TRY_CAST(trim(id) AS INTEGER) AS id, name, TRY_CAST(trim(price) AS DECIMAL(10, 2)) AS price,
+         category, load_date, _row
+  FROM b
+  WHERE id IS NOT NULL AND regexp_full_match(id, '\\s*[+-]?[0-9]+\\s*')
+    AND TRY_CAST(trim(id) AS INTEGER) IS NOT NULL AND name IS NOT NULL
+    AND (price IS NULL OR TRY_CAST(price AS DOUBLE) IS NOT NULL)
+)
+SELECT id, name, price, category FROM ok
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY load_date DESC, _row DESC) = 1
+"""
+
+PRODUCT_FEED_LOAD_STORED_SQL = f"""
+SELECT id, name, price, COALESCE(category, 'Unknown') AS category,
+       CASE WHEN price < 1000 THEN 'Budget' WHEN price BETWEEN 1000 AND 5000 THEN 'Medium'
+            ELSE 'Premium' END AS price_category
+FROM ({_LOADED_STORED})
+"""
+
+PRODUCT_CATEGORY_REPORT_STORED_SQL = f"""
+WITH p AS ({_LOADED_STORED}),
+c AS (SELECT category, COUNT(*) AS products, AVG(price::DOUBLE) AS a FROM p GROUP BY category)
+SELECT category, products::BIGINT AS products, ROUND(a::DECIMAL(38, 10), 2)::DECIMAL(14, 2) AS avg_price,
+       (SELECT SUM(products) FROM c)::BIGINT AS total_products,
+       ROUND(((SELECT SUM(products * a) FROM c) / (SELECT SUM(products) FROM c))::DECIMAL(38, 10), 2)
+         ::DECIMAL(14, 2) AS weighted_avg_price,
+       ROUND((SELECT AVG(price::DOUBLE) FROM p)::DECIMAL(38, 10), 2)::DECIMAL(14, 2) AS plain_avg_price
+FROM c
+"""
+
+PRODUCT_PRICE_QUALITY_REPORT_STORED_SQL = f"""
+WITH p AS ({_LOADED_STORED}), bad AS (SELECT * FROM p WHERE price IS NULL OR price <= 0)
+SELECT id, name, price, category, (SELECT COUNT(*) FROM bad)::BIGINT AS problem_count FROM bad
+"""

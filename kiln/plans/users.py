@@ -7,7 +7,7 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.functions.parsing import nullify_blank, reads_as_integer, try_cast
+from kiln.functions.parsing import UNICODE_WHITESPACE, nullify_blank, reads_as_integer, try_cast
 from kiln.operators.events import utc_instant
 from kiln.operators.tables import apply_audited_updates, audit_changes, audit_day, snapshot_at, upsert
 from kiln.plans.common import latest_date
@@ -149,3 +149,23 @@ d AS (SELECT MAX(CAST(timezone('UTC', changed_at) AS DATE)) AS day FROM user_cha
 SELECT user_id, changed_at, changed_by, field_changed, old_value, new_value FROM a, d
 WHERE CAST(timezone('UTC', changed_at) AS DATE) = d.day
 """
+
+
+# Reference SQL over ``user_csv_stored``: the drops with each row's position in
+# its file as ``_row`` (one file). The load-time column is left out.
+_WS = UNICODE_WHITESPACE
+
+USER_CSV_LOAD_STORED_SQL = f"""
+WITH b AS (
+  SELECT NULLIF(trim(id, '{_WS}'), '') AS id, NULLIF(trim(name, '{_WS}'), '') AS name,
+         NULLIF(trim(age, '{_WS}'), '') AS age, NULLIF(trim(city, '{_WS}'), '') AS city, load_date, _row
+  FROM user_csv_stored
+), ok AS (
+  SELECT TRY_CAST(id AS INTEGER) AS id, name, TRY_CAST(age AS INTEGER) AS age, city, load_date, _row FROM b
+  WHERE id IS NOT NULL AND regexp_full_match(id, '\\s*[+-]?[0-9]+\\s*') AND TRY_CAST(id AS INTEGER) IS NOT NULL
+    AND name IS NOT NULL
+    AND (age IS NULL OR (regexp_full_match(age, '\\s*[+-]?[0-9]+\\s*') AND TRY_CAST(age AS INTEGER) IS NOT NULL))
+)
+SELECT id, name, age, city FROM ok
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY load_date DESC, _row DESC) = 1
+"""
