@@ -47,15 +47,14 @@ def decode_events(df: DataFrame, value: str = "value") -> DataFrame:
 
     A message is valid when it is a JSON object with an integer ``id``, a
     string ``event`` and a numeric (not quoted) ``timestamp`` within the
-    TIMESTAMP range; ``user`` may be a string, null or missing. The time is
-    truncated to whole seconds.
+    TIMESTAMP range; ``user`` is taken as sent (null or missing is NULL). The
+    time is truncated to whole seconds.
     """
     v = F.try_parse_json(F.col(value))
     doc_type = F.schema_of_variant(v)
     id_type = F.schema_of_variant(F.try_variant_get(v, "$.id", "variant"))
     event_type = F.schema_of_variant(F.try_variant_get(v, "$.event", "variant"))
     ts_type = F.schema_of_variant(F.try_variant_get(v, "$.timestamp", "variant"))
-    user_type = F.schema_of_variant(F.try_variant_get(v, "$.user", "variant"))
     seconds = F.try_variant_get(v, "$.timestamp", "double")
     numeric_ts = (ts_type.isin(*_INTEGER_TYPES, "DOUBLE", "FLOAT")
                   | ts_type.startswith("DECIMAL"))
@@ -66,7 +65,6 @@ def decode_events(df: DataFrame, value: str = "value") -> DataFrame:
         & (event_type == "STRING")
         & numeric_ts
         & (F.abs(seconds) <= _MAX_EPOCH_SECONDS)
-        & (user_type.isNull() | user_type.isin("STRING", "VOID"))
     )
     valid = F.coalesce(valid, F.lit(False))
     return df.withColumns({

@@ -24,7 +24,6 @@ WITH m AS (
   WHERE json_type(v, '$.id') IN ('BIGINT', 'UBIGINT')
     AND json_type(v, '$.event') = 'VARCHAR'
     AND json_type(v, '$.timestamp') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
-    AND (json_type(v, '$.user') IS NULL OR json_type(v, '$.user') IN ('VARCHAR', 'NULL'))
 )
 SELECT id, username, event_type, to_timestamp(floor(ts)) AS event_time FROM ok
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY msg_offset) = 1
@@ -37,7 +36,6 @@ WITH ok AS (
     AND json_type(msg_value, '$.id') IN ('BIGINT', 'UBIGINT')
     AND json_type(msg_value, '$.event') = 'VARCHAR'
     AND json_type(msg_value, '$.timestamp') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
-    AND (json_type(msg_value, '$.user') IS NULL OR json_type(msg_value, '$.user') IN ('VARCHAR', 'NULL'))
 )
 SELECT msg_offset, msg_partition, msg_value FROM topic_messages
 WHERE msg_offset NOT IN (SELECT msg_offset FROM ok)
