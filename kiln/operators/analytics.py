@@ -100,23 +100,27 @@ def category_report(df: DataFrame, category: str = "category", price: str = "pri
 
     ``weighted_avg_price`` weights each category mean by the category's row
     count, NULL prices included (so they pull it down);
-    ``plain_avg_price`` is the mean of all non-NULL prices.
+    ``plain_avg_price`` is the mean of all non-NULL prices. The table is
+    aggregated once per category; the overall figures come from those rows
+    (one per category) in a single scalar subquery.
     """
     per = df.groupBy(category).agg(
-        F.count(F.lit(1)).alias("products"), F.avg(price).alias("_avg"))
-    overall = per.agg(
-        F.sum("products").alias("total_products"),
-        F.try_divide(F.sum(F.col("products") * F.col("_avg")), F.sum("products"))
-        .alias("weighted"))
-    plain = df.agg(F.avg(price).alias("plain"))
+        F.count(F.lit(1)).alias("products"), F.avg(price).alias("_avg"),
+        F.sum(price).alias("_sum"), F.count(price).alias("_priced"))
     dec = "decimal(14,2)"
+    overall = per.agg(F.struct(
+        F.sum("products").cast("bigint").alias("total"),
+        F.round(F.try_divide(F.sum(F.col("products") * F.col("_avg")), F.sum("products")), 2)
+        .cast(dec).alias("weighted"),
+        F.round(F.try_divide(F.sum("_sum"), F.sum("_priced")), 2).cast(dec).alias("plain"),
+    ).alias("o")).scalar()
     return per.select(
         category,
         F.col("products").cast("bigint").alias("products"),
         F.round(F.col("_avg"), 2).cast(dec).alias("avg_price"),
-        overall.select(F.col("total_products").cast("bigint")).scalar().alias("total_products"),
-        overall.select(F.round("weighted", 2).cast(dec)).scalar().alias("weighted_avg_price"),
-        plain.select(F.round("plain", 2).cast(dec)).scalar().alias("plain_avg_price"),
+        overall["total"].alias("total_products"),
+        overall["weighted"].alias("weighted_avg_price"),
+        overall["plain"].alias("plain_avg_price"),
     )
 
 
