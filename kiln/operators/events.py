@@ -64,10 +64,11 @@ def user_bits(user: Column | str) -> tuple[Column, Column]:
 
 def day_sets(events: DataFrame, user: str = "user_id", ts: str = "event_time") -> DataFrame:
     """Per UTC date and bitmap bucket, the set of active users."""
-    bucket, bit = user_bits(user)
-    return (events.filter(F.col(user).isNotNull() & F.col(ts).isNotNull())
-            .groupBy(F.to_date(ts).alias("event_date"), bucket.alias("bucket"))
-            .agg(F.bitmap_construct_agg(bit).alias("users")))
+    active = (events.filter(F.col(user).isNotNull() & F.col(ts).isNotNull())
+              .select(F.to_date(ts).alias("event_date"), F.col(user).alias("_u")).distinct())
+    bucket, bit = user_bits("_u")
+    return active.groupBy("event_date", bucket.alias("bucket")).agg(
+        F.bitmap_construct_agg(bit).alias("users"))
 
 
 def first_activity(events: DataFrame, user: str = "user_id", ts: str = "event_time") -> DataFrame:
@@ -129,12 +130,16 @@ def rollup_states(events: DataFrame, user: str = "user_id", ts: str = "event_tim
                                F.col(event_type).alias("event_type"), F.col(user).alias("user"))
                 .agg(F.sum(F.col(points).cast("bigint")).alias("points_sum"),
                      F.count(F.lit(1)).alias("actions")))
-    bucket, bit = user_bits(user)
-    return (events.groupBy(F.to_date(ts).alias("event_date"), F.col(event_type).alias("event_type"),
-                           bucket.alias("bucket"))
+    # A hash aggregate first reduces the raw rows to one row per user, day and
+    # type (a hot user collapses map-side); only those rows are folded into
+    # bitmaps, an aggregate Spark runs by sorting.
+    per_user = events.groupBy(F.to_date(ts).alias("event_date"), F.col(event_type).alias("event_type"),
+                              F.col(user).alias("_u")).agg(
+        F.sum(F.col(points).cast("bigint")).alias("_p"), F.count(F.lit(1)).alias("_a"))
+    bucket, bit = user_bits("_u")
+    return (per_user.groupBy("event_date", "event_type", bucket.alias("bucket"))
             .agg(F.bitmap_construct_agg(bit).alias("users"),
-                 F.sum(F.col(points).cast("bigint")).alias("points_sum"),
-                 F.count(F.lit(1)).alias("actions")))
+                 F.sum("_p").alias("points_sum"), F.sum("_a").alias("actions")))
 
 
 def merge_rollup(states: DataFrame, keys: Sequence[str]) -> DataFrame:
