@@ -14,16 +14,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def clustered(df: DataFrame, by: Sequence[str], files_per_value: int = 8) -> DataFrame:
+    """Rows clustered by the values of ``by`` for a partitioned write.
+
+    Each value goes to at most ``files_per_value`` tasks, chosen by a hash of
+    the whole row (deterministic, so a retried task writes the same rows): a
+    value holding a large share of the rows is still written in parallel,
+    and a small value does not become one small file per task.
+    """
+    salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(files_per_value))
+    return df.repartition(*[F.col(c) for c in by], salt)
+
+
 def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                    mode: str = "errorifexists") -> str:
     """Write ``df`` as a Parquet snapshot at a new path and return the path.
 
-    With ``partition_by`` rows are first clustered by the partition values, so
-    each value is written by few tasks instead of one small file per task.
+    With ``partition_by`` rows are first clustered by the partition values
+    (see :func:`clustered`).
     """
     writer = df.write.mode(mode)
     if partition_by:
-        writer = df.repartition(*partition_by).write.mode(mode).partitionBy(*partition_by)
+        writer = clustered(df, partition_by).write.mode(mode).partitionBy(*partition_by)
     writer.parquet(path)
     return path
 
@@ -52,7 +64,7 @@ def write_csv_by(df: DataFrame, path: str, by: Sequence[str],
     Spark creates no file for a value that has no rows, so empty input writes
     nothing but the commit marker.
     """
-    _csv_writer(df.repartition(*by), mode).partitionBy(*by).csv(path)
+    _csv_writer(clustered(df, by), mode).partitionBy(*by).csv(path)
     return path
 
 
