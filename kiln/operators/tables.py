@@ -38,29 +38,38 @@ def upsert(table: DataFrame | None, rows: DataFrame, key: Sequence[str],
 
     ``preserve`` maps columns kept from the stored row when it exists (for
     example ``created_at``) to their value for new keys. The winning rows
-    come from an aggregate (no per-key sort), and meet the stored table in
-    one full outer join on the key, using presence flags rather than NULL
-    tests so that a NULL value still overwrites.
+    come from an aggregate (no per-key sort). The stored table is split by the
+    incoming keys: rows whose key is not loaded pass through an anti-join
+    (which streams the stored table without a shuffle when the keys are
+    small enough to broadcast), and only the stored rows of loaded keys meet
+    the new rows.
     """
     preserve = dict(preserve or {})
+    key = list(key)
     latest = pick_per_key(rows, key, order, last=True)
     data_cols = [c for c in latest.columns if c not in key]
     if table is None:
         return latest.withColumns(preserve) if preserve else latest
-    t = table.withColumn("_in_t", F.lit(True))
-    n = latest.withColumn("_in_n", F.lit(True))
-    joined = t.alias("t").join(n.alias("n"), list(key), "full")
-    in_n = F.coalesce(F.col("_in_n"), F.lit(False))
-    in_t = F.coalesce(F.col("_in_t"), F.lit(False))
-    cols = [F.col(k) for k in key]
-    for c in data_cols:
-        stored = F.col(f"t.`{c}`") if c in table.columns else F.lit(None)
-        cols.append(F.when(in_n, F.col(f"n.`{c}`")).otherwise(stored).alias(c))
+    out_cols = key + data_cols + list(preserve) + [
+        c for c in table.columns if c not in key and c not in data_cols and c not in preserve]
+    keys = latest.select(*key)
+    kept = table.join(keys, key, "left_anti")
+    for c in out_cols:
+        if c not in kept.columns:
+            source = latest.select(F.col(f"`{c}`") if c in latest.columns else preserve[c])
+            kept = kept.withColumn(c, F.lit(None).cast(source.schema[0].dataType))
+    carried = [c for c in table.columns if c not in key and c not in data_cols]
+    stored = table.join(keys, key, "left_semi").select(
+        *key, *[F.col(f"`{c}`").alias(f"_t_{c}") for c in carried], F.lit(True).alias("_in_t"))
+    merged = latest.join(stored, key, "left")
+    cols = [F.col(f"`{c}`") for c in key + data_cols]
     for c, value in preserve.items():
-        cols.append(F.when(in_t, F.col(f"t.`{c}`")).otherwise(value).alias(c))
-    extra = [c for c in table.columns if c not in key and c not in data_cols and c not in preserve]
-    cols.extend(F.col(f"t.`{c}`").alias(c) for c in extra)
-    return joined.select(*cols)
+        stored_value = F.col(f"`_t_{c}`") if c in carried else F.lit(None)
+        cols.append(F.when(F.coalesce(F.col("_in_t"), F.lit(False)), stored_value)
+                    .otherwise(value).alias(c))
+    cols.extend(F.col(f"`_t_{c}`").alias(c) for c in out_cols
+                if c not in key and c not in data_cols and c not in preserve)
+    return kept.select(*out_cols).unionByName(merged.select(*cols).select(*out_cols))
 
 
 def insert_if_absent(table: DataFrame | None, rows: DataFrame, key: Sequence[str],
