@@ -81,7 +81,10 @@ def insert_if_absent(table: DataFrame | None, rows: DataFrame, key: Sequence[str
     first = pick_per_key(rows, key, order, last=False)
     if table is None:
         return first
-    return first.join(table.select(*key).distinct(), list(key), "left_anti")
+    # Stored keys that are loaded again, found by probing the stored keys with
+    # the (usually small) loaded keys; then the loaded rows without them.
+    seen = table.select(*key).join(first.select(*key), list(key), "left_semi").distinct()
+    return first.join(seen, list(key), "left_anti")
 
 
 def update_where(table: DataFrame, predicate: Column, values: Mapping[str, Column],
