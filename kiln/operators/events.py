@@ -9,15 +9,15 @@ unlike a sketch.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 import calendar
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def c_of(c: Column | str) -> Column:
+def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -58,7 +58,7 @@ def cohort_retention(events: DataFrame, user: str = "user_id", ts: str = "event_
 
 def user_bits(user: Column | str) -> tuple[Column, Column]:
     """(bucket, bit position) of a user id for the bitmap states."""
-    u = c_of(user)
+    u = _col(user)
     return F.bitmap_bucket_number(u), F.bitmap_bit_position(u)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kiln.functions.parsing import MINUS_SIGN, reads_as_integer, try_cast
+from kiln.functions.parsing import MINUS_SIGN, nullify_blank, reads_as_integer, try_cast
 
 
 def null_profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
@@ -129,7 +129,6 @@ def clean_required(df: DataFrame, types: Mapping[str, str], required: Sequence[s
     Integral types are checked by shape, so ``'7'`` and ``' 7 '`` read as 7
     and ``'7.5'`` or ``'seven'`` is a rejection, never an error.
     """
-    from kiln.functions.parsing import nullify_blank
     text = df.withColumns({c: nullify_blank(c, strip=strip) for c in types})
     reason = None
     for c in required:
