@@ -1,6 +1,7 @@
 """Column expressions. Each takes and returns a :class:`pyspark.sql.Column`."""
 
 from kiln.functions.collections import map_get, map_total, split_list
+from kiln.functions.dates import utc_date
 from kiln.functions.labels import price_tier, profit_band
 from kiln.functions.messages import decode_events, encode_events, event_message
 from kiln.functions.parsing import (
@@ -25,5 +26,5 @@ __all__ = [
     "is_null_token", "map_get", "map_total", "nullify_blank", "parse_boolean",
     "parse_date", "parse_discount", "parse_price", "parse_review_count",
     "parse_timestamp", "price_tier", "profit_band", "reads_as_integer",
-    "safe_cast", "split_list", "unicode_strip", "url_parts",
+    "safe_cast", "split_list", "unicode_strip", "url_parts", "utc_date",
 ]

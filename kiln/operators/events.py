@@ -16,6 +16,8 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kiln.functions.dates import utc_date
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -23,7 +25,7 @@ def _col(c: Column | str) -> Column:
 
 def user_days(events: DataFrame, user: str, ts: str) -> DataFrame:
     """Distinct (user, UTC date) pairs; a partial aggregate absorbs hot users."""
-    return (events.select(F.col(user).alias("_u"), F.to_date(F.col(ts)).alias("_d"))
+    return (events.select(F.col(user).alias("_u"), utc_date(ts).alias("_d"))
             .filter(F.col("_u").isNotNull() & F.col("_d").isNotNull()).distinct())
 
 
@@ -65,7 +67,7 @@ def user_bits(user: Column | str) -> tuple[Column, Column]:
 def day_sets(events: DataFrame, user: str = "user_id", ts: str = "event_time") -> DataFrame:
     """Per UTC date and bitmap bucket, the set of active users."""
     active = (events.filter(F.col(user).isNotNull() & F.col(ts).isNotNull())
-              .select(F.to_date(ts).alias("event_date"), F.col(user).alias("_u")).distinct())
+              .select(utc_date(ts).alias("event_date"), F.col(user).alias("_u")).distinct())
     bucket, bit = user_bits("_u")
     return active.groupBy("event_date", bucket.alias("bucket")).agg(
         F.bitmap_construct_agg(bit).alias("users"))
@@ -74,7 +76,7 @@ def day_sets(events: DataFrame, user: str = "user_id", ts: str = "event_time") -
 def first_activity(events: DataFrame, user: str = "user_id", ts: str = "event_time") -> DataFrame:
     """Per user the UTC date of the first event."""
     return (events.filter(F.col(user).isNotNull() & F.col(ts).isNotNull())
-            .groupBy(user).agg(F.to_date(F.min(ts)).alias("cohort_date")))
+            .groupBy(user).agg(utc_date(F.min(ts)).alias("cohort_date")))
 
 
 def cohort_sets(first: DataFrame, user: str = "user_id") -> DataFrame:
@@ -126,14 +128,14 @@ def rollup_states(events: DataFrame, user: str = "user_id", ts: str = "event_tim
     (date, type, user) instead, which suits sparse or text ids.
     """
     if sets == "rows":
-        return (events.groupBy(F.to_date(ts).alias("event_date"),
+        return (events.groupBy(utc_date(ts).alias("event_date"),
                                F.col(event_type).alias("event_type"), F.col(user).alias("user"))
                 .agg(F.sum(F.col(points).cast("bigint")).alias("points_sum"),
                      F.count(F.lit(1)).alias("actions")))
     # A hash aggregate first reduces the raw rows to one row per user, day and
     # type (a hot user collapses map-side); only those rows are folded into
     # bitmaps, an aggregate Spark runs by sorting.
-    per_user = events.groupBy(F.to_date(ts).alias("event_date"), F.col(event_type).alias("event_type"),
+    per_user = events.groupBy(utc_date(ts).alias("event_date"), F.col(event_type).alias("event_type"),
                               F.col(user).alias("_u")).agg(
         F.sum(F.col(points).cast("bigint")).alias("_p"), F.count(F.lit(1)).alias("_a"))
     bucket, bit = user_bits("_u")
@@ -166,7 +168,7 @@ def merge_rollup(states: DataFrame, keys: Sequence[str]) -> DataFrame:
 def daily_rollup(events: DataFrame, user: str = "user_id", ts: str = "event_time",
                  event_type: str = "event_type", points: str = "points_spent") -> DataFrame:
     """Per UTC date and type: distinct users, exact points total and row count."""
-    return events.groupBy(F.to_date(ts).alias("event_date"), F.col(event_type).alias("event_type")).agg(
+    return events.groupBy(utc_date(ts).alias("event_date"), F.col(event_type).alias("event_type")).agg(
         F.count_distinct(user).alias("unique_users"),
         F.sum(F.col(points).cast("bigint")).alias("points_total"),
         F.count(F.lit(1)).alias("actions"))

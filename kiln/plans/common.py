@@ -7,6 +7,8 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kiln.functions.dates import utc_date
+
 _EPOCH = datetime(1970, 1, 1)
 
 
@@ -18,7 +20,7 @@ def latest_instant(df: DataFrame, col: str) -> datetime:
 
 def latest_date(df: DataFrame, col: str) -> date:
     """The UTC date of the latest timestamp in ``col`` (one scalar)."""
-    return df.agg(F.max(F.to_date(col))).first()[0]
+    return df.agg(utc_date(F.max(col))).first()[0]
 
 
 def day_after_latest(df: DataFrame, col: str) -> date:

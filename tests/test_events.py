@@ -119,3 +119,15 @@ def test_inactive_users_cutoffs(spark):
     got = {r.user_id: r.registration_date for r in out}
     assert set(got) == {123, 125, 128}
     assert got[128] == datetime(2023, 1, 1)
+
+
+def test_utc_dates_do_not_follow_the_session_zone(spark, sf001):
+    from kiln.plans.actions import COHORT_RETENTION_SQL, DAILY_ACTION_ROLLUP_SQL, cohort_retention, daily_action_rollup
+    from oracle import assert_matches
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert_matches(cohort_retention(spark, sf001), sf001, COHORT_RETENTION_SQL)
+        assert_matches(daily_action_rollup(spark, sf001), sf001, DAILY_ACTION_ROLLUP_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
