@@ -176,7 +176,7 @@ def daily_rollup(events: DataFrame, user: str = "user_id", ts: str = "event_time
 
 def daily_event_counts(events: DataFrame, ts: Column, event_id: str = "event_id") -> DataFrame:
     """Non-NULL event ids per date (one NULL-date row for unparsed times)."""
-    return events.groupBy(F.to_date(ts).alias("event_date")).agg(
+    return events.groupBy(utc_date(ts).alias("event_date")).agg(
         F.count(event_id).alias("events"))
 
 

@@ -75,3 +75,27 @@ def test_sensor_log_shapes(spark):
     assert [tuple(r) for r in lg.sensor_error_counts(parsed).collect()] == [("S103", 1)]
     stats = lg.temperature_stats(parsed).first()
     assert (stats.readings, stats.avg_temperature, stats.stddev_temperature) == (1, 27.2, 0.0)
+
+
+def test_text_times_read_as_utc_in_any_session_zone(spark, sf001):
+    from kiln.plans import logs, sessions
+    from oracle import assert_matches
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        assert_matches(sessions.session_durations(spark, sf001), sf001, sessions.SESSION_DURATIONS_SQL)
+        assert_matches(logs.sensor_hot_readings(spark, sf001), sf001, logs.SENSOR_HOT_READINGS_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_session_days_are_utc_days_in_any_session_zone(spark, sf001):
+    from kiln.plans import sessions
+    from oracle import assert_matches
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        assert_matches(sessions.session_daily_event_counts(spark, sf001), sf001,
+                       sessions.SESSION_DAILY_EVENT_COUNTS_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
