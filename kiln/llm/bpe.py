@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 from kiln.llm.words import SPACE, Known, slices, split_words
 
 # Words that a worker keeps encoded; beyond them it starts afresh, with the same results.
-KEPT_WORDS = 2_000_000
+KEPT_WORDS = 1_000_000
 
 
 class Encoder:
@@ -39,8 +39,8 @@ class Encoder:
         self.tokens = {i: t.encode() for t, i in [*vocab.items(), *self.special.items()]}
         # The library writes each byte of a word as one letter; ids of a byte within a word, and at its end.
         self.bytes = {ord(c): b for b, c in _byte_letters().items()}
-        self.inner = np.array([vocab[_byte_letters()[b]] for b in range(256)])
-        self.last = np.array([vocab[_byte_letters()[b] + self.end] for b in range(256)])
+        self.inner = np.array([vocab[_byte_letters()[b]] for b in range(256)], np.int32)
+        self.last = np.array([vocab[_byte_letters()[b] + self.end] for b in range(256)], np.int32)
         pairs = [m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]]
         self.left = np.array([vocab[a] for a, _ in pairs])
         self.right = np.array([vocab[b] for _, b in pairs])
@@ -104,7 +104,7 @@ class Encoder:
         token = self.inner[raw]
         token[first[1:] - 1] = self.last[raw[first[1:] - 1]]
         n = len(token)
-        before, after = np.arange(-1, n - 1), np.arange(1, n + 1)
+        before, after = np.arange(-1, n - 1, dtype=np.int32), np.arange(1, n + 1, dtype=np.int32)
         before[first[:-1]], after[first[1:] - 1] = -1, -1
         index: dict[int, list[np.ndarray]] = {}
         active: list[int] = []
@@ -127,7 +127,7 @@ class Encoder:
                     heapq.heappush(active, r)
                 index[r].append(places[a:b])
 
-        enter(np.arange(n))
+        enter(np.arange(n, dtype=np.int32))
         while active:
             rank = heapq.heappop(active)
             lists = index.pop(rank)

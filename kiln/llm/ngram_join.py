@@ -30,7 +30,9 @@ SKETCH_BLOCK = 1 << 16
 # Rows of one n-gram that one task links; a more frequent n-gram is dealt to several.
 GROUP_ROWS = 50_000
 # Distances to the earlier sets of a group that a set is compared with, besides the group's first.
-STEPS = (1, 2, 5, 11)
+# Groups of up to SMALL sets are so compared completely.
+STEPS = (1, 2, 3, 4, 8, 16, 32, 64)
+SMALL = 5
 # Ranges of n-gram codes whose counts bound the overlap of two sets.
 RANGES = 64
 
@@ -110,55 +112,75 @@ def signatures(documents: DataFrame, n: int, percent: int, sketch: np.ndarray) -
         sign, "doc_id long, n_shingles long, set_id long, prefix array<long>, spread array<int>")
 
 
-def _stars(rows: DataFrame) -> DataFrame:
-    """Within each ``(gram, part)``, the few sets that every set is to be compared with.
+def _stars(rows: DataFrame, percent: int) -> DataFrame:
+    """Within each ``(gram, part)``, the few sets (``near``) that every set is to be compared with.
 
-    They are the group's first set (``pivot``) and those ``STEPS`` before it in
-    order, so a group of alike sets hangs together after a number of
-    comparisons in proportion to its size. Groups of one set are left out
-    unless their n-gram is dealt to several groups. Rows stream through, so a
-    group need not fit in memory.
+    They are the group's first set and those ``STEPS`` before it in order, if
+    length and position let the two be alike. A group of alike sets so hangs
+    together after a number of comparisons in proportion to its size. Sets
+    that can be like no other of their group are left out. ``first`` marks a
+    group's first set. Rows stream through, so a group need not fit in memory.
     """
     fields = ["gram", "part", "spread", "size", "place", "set_id"]
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
+        held, broken = None, None
         for batch in batches:
             got = [batch.column(f).to_numpy() for f in fields]
             if held is not None:
                 got = [np.concatenate(pair) for pair in zip(held, got)]
-            cut = np.flatnonzero((got[0] != got[0][-1]) | (got[1] != got[1][-1]))
+            last = got[0][-1], got[1][-1]
+            cut = np.flatnonzero((got[0] != last[0]) | (got[1] != last[1]))
             cut = cut[-1] + 1 if len(cut) else 0
             if not cut and len(got[0]) > GROUP_ROWS:
-                cut = len(got[0])
+                yield from compare(got, last)
+                held, broken = None, last
+                continue
             held = [g[cut:] for g in got]
-            yield from pivots([g[:cut] for g in got])
+            if cut:
+                yield from compare([g[:cut] for g in got], broken)
         if held is not None:
-            yield from pivots(held)
+            yield from compare(held, broken)
 
-    def pivots(got: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        gram, part, spread, _, _, set_id = got
-        if not len(gram):
-            return
+    def compare(got: list[np.ndarray], broken: tuple | None) -> Iterator[pa.RecordBatch]:
+        """``broken`` names a group of which these rows are not all."""
+        fresh = np.ones(len(got[0]), bool)
+        fresh[1:] = np.any([got[k][1:] != got[k][:-1] for k in (0, 1, 5)], axis=0)
+        gram, part, spread, size, place, set_id = got = [g[fresh] for g in got]
         start = np.ones(len(gram), bool)
         start[1:] = (gram[1:] != gram[:-1]) | (part[1:] != part[:-1])
-        group = np.cumsum(start) - 1
         begins = np.flatnonzero(start)
-        ends = np.append(begins[1:], len(gram))
-        several = (set_id[ends - 1] != set_id[begins]) | (spread[begins] > 1)
-        several |= np.bincount(group[1:], set_id[1:] != set_id[begins[group[1:]]], minlength=len(begins)) > 0
-        kept = several[group]
+        count = np.diff(np.append(begins, len(gram)))
+        large = (count > SMALL) | (spread[begins] > 1)
+        if broken is not None:
+            large |= (gram[begins] == broken[0]) & (part[begins] == broken[1])
+        kept = np.repeat(large | (count > 1), count)
+        begin, large = np.repeat(begins, count), np.repeat(large, count)
+        at = np.arange(len(gram))
+        others = np.stack([np.maximum(at - step, begin) for step in STEPS] + [begin], 1)
+        alike = _may_be_alike(size[:, None], place[:, None], size[others], place[others], percent) & (others != at[:, None])
+        partner = np.zeros(len(gram), bool)
+        partner[others[alike]] = True
+        kept &= large | partner | alike.any(1)
         if kept.any():
-            columns = {f: g[kept] for f, g in zip(fields, got)}
-            columns["pivot"] = set_id[begins[group]][kept]
-            near = np.maximum(np.arange(len(gram)) - np.array(STEPS)[:, None], begins[group])
-            columns["near"] = pa.FixedSizeListArray.from_arrays(
-                pa.array(set_id[near[:, kept]].T.ravel()), len(STEPS)).cast(pa.list_(pa.int64()))
+            columns = {f: g[kept] for f, g in zip(fields, got)} | {"first": start[kept]}
+            columns["near"] = pa.ListArray.from_arrays(np.cumsum(np.append(0, alike[kept].sum(1))).astype(np.int32),
+                                                       set_id[others[kept][alike[kept]]])
             yield pa.RecordBatch.from_pydict(columns)
 
     return (rows.repartition("gram", "part").sortWithinPartitions("gram", "part", "set_id")
-            .mapInArrow(link, "gram long, part int, spread int, size long, place int, set_id long, "
-                              "pivot long, near array<long>"))
+            .mapInArrow(link, "gram long, part int, spread int, size long, place int, set_id long, first boolean, near array<long>"))
+
+
+def _may_be_alike(size, place, other_size, other_place, percent: int):
+    """Length and positional filter for two sets that share an n-gram at these places.
+
+    At the first n-gram that two sets share in rare-first order, what follows
+    bounds their overlap. Two alike sets therefore pass at one n-gram at least.
+    """
+    shared = np.minimum(size - place, other_size - other_place)
+    return ((100 * np.minimum(size, other_size) >= percent * np.maximum(size, other_size))
+            & ((100 + percent) * shared >= percent * (size + other_size)))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -222,12 +244,11 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> Da
                           F.posexplode(F.arrays_zip("prefix", "spread")).alias("place", "gram"))
             .select(F.col("gram.prefix").alias("gram"), F.pmod("set_id", "gram.spread").cast("int").alias("part"),
                     "gram.spread", "size", "place", "set_id"))
-    members = stored(_stars(rows), "shared")
-    # One more star joins the pivots of an n-gram that was dealt to several groups.
-    spread = members.filter("spread > 1 and set_id = pivot").withColumn("part", F.lit(0))
-    pairs = members.union(_stars(spread.drop("pivot", "near"))).select(
-        "set_id", F.explode(F.array_distinct(F.concat("near", F.array("pivot")))).alias("other")).filter(
-        "set_id <> other").select(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")).distinct()
+    members = stored(_stars(rows, percent), "shared")
+    # One more star joins the first sets of an n-gram that was dealt to several groups.
+    firsts = members.filter("spread > 1 and first").withColumn("part", F.lit(0)).drop("first", "near")
+    pairs = members.union(_stars(firsts, percent)).select("set_id", F.explode("near").alias("other")).select(
+        F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")).distinct()
     whole = stored(_whole_sets(documents, members.select("set_id").distinct().join(sets, "set_id"), n), "sets")
     compared = stored(pairs, "pairs")
     links = stored(_verified(compared, whole, percent), "alike")
@@ -250,7 +271,7 @@ def _open_pairs(members: DataFrame, joined: DataFrame, compared: DataFrame, perc
         "low < high").select("gram")
     known = known.join(mixed, "gram")
     x, y = known.alias("x"), known.alias("y")
-    # At the first n-gram that two sets share in rare-first order, what follows bounds their overlap.
+    # The filters of _may_be_alike, as columns.
     shared = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))
     found = x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.set_id") < F.col("y.set_id"))
                    & (F.col("x.component") != F.col("y.component"))
