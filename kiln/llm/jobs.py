@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm import bpe, chat, line_spread, metadata_shards, ngram_join, phrase_index, repeats, toxicity
+from kiln.llm import (bpe, chat, hnsw, line_spread, metadata_shards, ngram_join, personal_data, phrase_index, repeats,
+                      toxicity)
 from kiln.sources import read_table
 
 
@@ -71,3 +72,24 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of each document without runs of 35 words that occur more than once."""
     left = repeats.remove_repeats(read_table(spark, base_dir, "documents"), length=35)
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    embeddings = read_table(spark, base_dir, "embeddings")
+    return hnsw.nearest(embeddings, embeddings.filter("vec_id % 50 = 0"), k=5)
+
+
+def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts of personal data in each document, and where it stands."""
+    documents = read_table(spark, base_dir, "documents")
+    found = personal_data.find_personal_data(documents, personal_data.train(documents))
+    kinds = F.array(*map(F.lit, personal_data.KINDS))
+
+    def written(spans: str | Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s.kind), s.start, s.end)), ",")
+
+    counts = [F.size(F.filter("regular", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{name}")
+              for k, name in enumerate(personal_data.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(written("regular"), 256).alias("base_sha256"),
+                        written(F.array_sort(F.concat("regular", "added"))).alias("spans"))
