@@ -134,8 +134,9 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
             if open_span and not first and open_span[0] == i and open_span[2] == kind and open_span[3] == place:
                 open_span[3], open_span[4] = place + 1, min(open_span[4], sure[k, at])
             else:
+                # What doesn't begin with a first character is a piece of a span, not one.
                 _close(open_span, found)
-                open_span = [i, place, kind, place + 1, sure[k, at]]
+                open_span = [i, place, kind, place + 1, sure[k, at]] if first else None
     _close(open_span, found)
     return [[(a, kind, min(b, len(text))) for a, kind, b in spans if a < len(text)] for text, spans in zip(texts, found)]
 
