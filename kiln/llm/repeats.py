@@ -21,7 +21,8 @@ from kiln.llm.bpe import spans
 from kiln.llm.tables import stored
 from kiln.llm.words import SPACE, Words, run_codes, slices, split_words, windows
 
-SEED_WORDS = 10
+# A seed's share of the words of a run. Longer seeds occur more rarely outside repeated passages.
+SEED_SHARE = 0.6
 # Bits of the filter that repeated seeds pass. Others may pass too, which costs rows but changes nothing.
 FILTER_BITS = 1 << 26
 FILTER_BLOCKS = 16
@@ -32,11 +33,12 @@ def _stretches(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.nd
 
     A stretch's runs begin at ``begin``, ``begin + 1`` and so on.
     """
+    seed_words = int(SEED_SHARE * length)
     start, code = windows(words, length)
     seeds = np.full(len(words.code), np.iinfo(np.uint64).max, np.uint64)
-    at, seed = windows(words, SEED_WORDS)
+    at, seed = windows(words, seed_words)
     seeds[at] = seed
-    choices = length - SEED_WORDS + 1
+    choices = length - seed_words + 1
     if not len(start):
         return np.zeros(0, np.uint64), start, start, code
     anchor = start + np.lib.stride_tricks.sliding_window_view(seeds, choices)[start].argmin(1)
@@ -114,10 +116,10 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
     judged on the given texts. Returns ``doc_id``, ``text`` (the words left,
     joined by single spaces; a null text becomes empty), ``n_words`` and
     ``n_removed``. A row given more than once is a repeat of itself. ``length``
-    is 11 to 72.
+    is 5 to 150.
     """
-    if not SEED_WORDS < length <= SEED_WORDS + 62:
-        raise ValueError(f"length must be {SEED_WORDS + 1} to {SEED_WORDS + 62}")
+    if not 5 <= length <= 150:
+        raise ValueError("length must be 5 to 150")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -126,7 +128,7 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
             for row, stretches in enumerate(part.column("stretches")):
                 if stretches.is_valid:
                     begin, mask = (stretches.values.field(f).to_numpy() for f in ("begin", "mask"))
-                    at, i = np.nonzero(mask[:, None] >> np.arange(length - SEED_WORDS + 1) & 1)
+                    at, i = np.nonzero(mask[:, None] >> np.arange(length - int(SEED_SHARE * length) + 1) & 1)
                     starts = np.unique(words.first[row] + begin[at] + i)
                     change[starts] += 1
                     change[starts + length] -= 1
