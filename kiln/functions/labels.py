@@ -33,10 +33,8 @@ def profit_band(c: Column | str, labels: tuple[str, ...] = PROFIT_BANDS,
     """Band of a profit figure; 0 and NULL land in the last (zero) band."""
     profit = F.col(c) if isinstance(c, str) else c
     high, medium, low, loss, zero = labels
-    expr = (F.when(profit > 5000, high)
-            .when((profit > 1000) & (profit <= 5000), medium)
-            .when((profit > 0) & (profit <= 1000), low)
-            .when(profit < 0, loss))
-    if null_label is not None:
-        expr = expr.when(profit.isNull(), null_label)
-    return expr.otherwise(zero)
+    # Each band by the figure it lies above, best first.
+    band = F.when(profit.isNull(), null_label or zero)
+    for above, label in ((5000, high), (1000, medium), (0, low)):
+        band = band.when(profit > above, label)
+    return band.when(profit == 0, zero).otherwise(loss)

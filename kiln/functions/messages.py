@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 # JSON value types (as Spark's variant reports them) accepted for each field.
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
-# Latest instant a TIMESTAMP can hold, in epoch seconds (9999-12-31 23:59:59).
-_MAX_EPOCH_SECONDS = 253402300799
+# Furthest instant a TIMESTAMP can hold, in epoch seconds: it counts microseconds in 64 bits.
+_MAX_EPOCH_SECONDS = 9_223_372_036_854
 
 
 def event_message(id_col: Column | str, user: Column | str, event: Column | str,
@@ -48,7 +48,7 @@ def decode_events(df: DataFrame, value: str = "value") -> DataFrame:
     A message is valid when it is a JSON object with an integer ``id``, a
     string ``event`` and a numeric (not quoted) ``timestamp`` within the
     TIMESTAMP range; ``user`` is taken as sent (null or missing is NULL). The
-    time is truncated to whole seconds.
+    time is truncated to whole seconds, towards 1970.
     """
     v = F.try_parse_json(F.col(value))
     doc_type = F.schema_of_variant(v)
@@ -72,5 +72,5 @@ def decode_events(df: DataFrame, value: str = "value") -> DataFrame:
         "id": F.when(valid, F.try_variant_get(v, "$.id", "bigint")),
         "username": F.when(valid, F.try_variant_get(v, "$.user", "string")),
         "event_type": F.when(valid, F.try_variant_get(v, "$.event", "string")),
-        "event_time": F.when(valid, F.timestamp_seconds(F.floor(seconds))),
+        "event_time": F.when(valid, F.timestamp_seconds(seconds.cast("bigint"))),
     })

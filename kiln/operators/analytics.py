@@ -105,7 +105,7 @@ def category_report(df: DataFrame, category: str = "category", price: str = "pri
     (one per category) in a single scalar subquery.
     """
     per = df.groupBy(category).agg(
-        F.count(F.lit(1)).alias("products"), F.avg(price).alias("_avg"),
+        F.count(F.lit(1)).alias("products"), F.try_divide(F.sum(price), F.count(price)).alias("_avg"),
         F.sum(price).alias("_sum"), F.count(price).alias("_priced"))
     dec = "decimal(14,2)"
     overall = per.agg(F.struct(

@@ -252,4 +252,5 @@ def inactive_users(events: DataFrame, as_of: date, user: str = "user_id", ts: st
 
 def expire_rows(table: DataFrame, ts: Column, days: int, as_of: datetime) -> DataFrame:
     """Keep rows with ``ts + days > as_of``; the rest have expired."""
-    return table.filter(ts + F.make_interval(days=F.lit(days)) > utc_instant(as_of))
+    age = F.unix_micros(utc_instant(as_of)) - F.unix_micros(ts)
+    return table.filter(age < F.lit(days * 86_400_000_000))

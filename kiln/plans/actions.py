@@ -93,7 +93,7 @@ def expire_actions(actions: DataFrame, states: DataFrame, as_of: datetime,
     are expired independently: dropping raw rows never touches the states.
     """
     raw = ev.expire_rows(actions, F.col("event_time"), raw_days, as_of)
-    kept = ev.expire_rows(states, F.col("event_date").cast("timestamp"), rollup_days, as_of)
+    kept = ev.expire_rows(states, F.timestamp_seconds(F.unix_date("event_date").cast("bigint") * 86_400), rollup_days, as_of)
     return raw, kept
 
 

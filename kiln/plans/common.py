@@ -13,14 +13,14 @@ _EPOCH = datetime(1970, 1, 1)
 
 
 def latest_instant(df: DataFrame, col: str) -> datetime:
-    """The latest timestamp in ``col`` as a naive UTC datetime (one scalar)."""
+    """The latest timestamp in ``col`` as a naive UTC datetime; 1970 for an empty table."""
     micros = df.agg(F.unix_micros(F.max(col))).first()[0]
-    return _EPOCH + timedelta(microseconds=micros)
+    return _EPOCH + timedelta(microseconds=micros or 0)
 
 
 def latest_date(df: DataFrame, col: str) -> date:
-    """The UTC date of the latest timestamp in ``col`` (one scalar)."""
-    return df.agg(utc_date(F.max(col))).first()[0]
+    """The UTC date of the latest timestamp in ``col``; 1970-01-01 for an empty table."""
+    return df.agg(utc_date(F.max(col))).first()[0] or _EPOCH.date()
 
 
 def day_after_latest(df: DataFrame, col: str) -> date:

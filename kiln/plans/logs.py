@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from kiln.operators import logs as lg
 from kiln.operators.relational import filter_above
 from kiln.session import run_dir
-from kiln.sources import read_table, spread, write_snapshot
+from kiln.sources import read_table, write_snapshot
 
 WEB, SENSOR = "web", "sensor"
 
-_ACCESS = f"'{lg.ACCESS_LOG_PATTERN}'"
+# The reference SQL's engine has no lookahead, so here the quoted request ends at any quote.
+_ACCESS = r"""'^([^ ]+) - - \[([^"]*)\] "([^"]*)" ([0-9]{3}) ([0-9]+)'"""
 
 ACCESS_LOG_PARSE_SQL = f"""
 SELECT regexp_extract(line, {_ACCESS}, 1) AS ip,
@@ -106,7 +107,7 @@ SELECT * FROM ({SENSOR_LOG_PARSE_SQL}) WHERE temperature > 26 AND pressure > 10
 
 def _lines(spark: SparkSession, base_dir: str, kind: str) -> DataFrame:
     lines = read_table(spark, base_dir, "log_lines").filter(F.col("log_name") == kind)
-    return spread(lines.select("ingested_at", "line"), "ingested_at", "line")
+    return lines.select("ingested_at", "line")
 
 
 def access_log_parse(spark: SparkSession, base_dir: str) -> DataFrame:

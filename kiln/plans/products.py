@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.functions.labels import price_tier
-from kiln.functions.parsing import nullify_blank, reads_as_integer, try_cast
+from kiln.functions.parsing import nullify_blank, read_number, reads_as_integer, try_cast
 from kiln.operators.analytics import category_report
 from kiln.operators.events import utc_instant
 from kiln.operators.quality import price_quality_report
@@ -38,14 +38,14 @@ def parse_drops(drops: DataFrame) -> DataFrame:
     blank = {c: nullify_blank(c) for c in PRODUCT_COLUMNS}
     df = drops.withColumns(blank)
     id_ok = reads_as_integer("id") & try_cast(F.trim("id"), "int").isNotNull()
-    price_ok = F.col("price").isNull() | try_cast(F.col("price"), "double").isNotNull()
+    price_ok = F.col("price").isNull() | read_number(F.trim("price"), "decimal(10,2)").isNotNull()
     reason = (F.when(F.col("id").isNull(), "id_null")
               .when(~id_ok, "id_not_integer")
               .when(F.col("name").isNull(), "name_null")
               .when(~price_ok, "price_not_number"))
     return df.select(
         try_cast(F.trim("id"), "int").alias("id"), "name",
-        try_cast(F.trim("price"), "decimal(10,2)").alias("price"), "category", "load_date",
+        read_number(F.trim("price"), "decimal(10,2)").alias("price"), "category", "load_date",
         *[c for c in STORED if c in df.columns],
         reason.alias("reject_reason"),
         F.col("id").alias("raw_id"), F.col("price").alias("raw_price"))

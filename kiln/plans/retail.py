@@ -20,13 +20,13 @@ from kiln.operators import cleaning as cl
 from kiln.operators.quality import enforce_schema
 from kiln.operators.relational import calendar_features, drop_nulls, normalize_column_names
 from kiln.session import run_dir
-from kiln.sources import read_table, spread, write_snapshot
+from kiln.sources import read_table, write_snapshot
 
-# The typed schema of a sales row; the first three columns must be present.
+# The typed schema of a sales row; only its id must be present. Incomplete rows are dropped later.
 RETAIL_SCHEMA = StructType([
     StructField("transaction_id", StringType(), False),
-    StructField("customer_id", StringType(), False),
-    StructField("category", StringType(), False),
+    StructField("customer_id", StringType(), True),
+    StructField("category", StringType(), True),
     StructField("item", StringType(), True),
     StructField("price_per_unit", DoubleType(), True),
     StructField("quantity", IntegerType(), True),
@@ -86,8 +86,7 @@ def retail_pipeline(raw: DataFrame, second_pass: bool = False) -> DataFrame:
 
 
 def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
-    # text parsing of eleven columns is the heavy part: spread a single-split scan
-    return spread(read_table(spark, base_dir, "retail_txns"), "transaction_id")
+    return read_table(spark, base_dir, "retail_txns")
 
 
 def cleaned_sales(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kiln.session import run_dir
-from kiln.sources import read_table
+from kiln.sources import read_table, table_files
 from kiln.streaming import ingest, outbox, rollup
 
 OUTBOX_PUBLISH_SQL = """
@@ -25,7 +25,7 @@ WITH m AS (
     AND json_type(v, '$.event') = 'VARCHAR'
     AND json_type(v, '$.timestamp') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
 )
-SELECT id, username, event_type, to_timestamp(floor(ts)) AS event_time FROM ok
+SELECT id, username, event_type, to_timestamp(trunc(ts)) AS event_time FROM ok
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY msg_offset) = 1
 """
 
@@ -63,7 +63,7 @@ def outbox_publish(spark: SparkSession, base_dir: str) -> DataFrame:
 def event_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the topic from its start into the events table and return the table."""
     out = run_dir(spark, "event_stream_ingest")
-    stream = ingest.topic_stream(spark, base_dir, "topic_messages.parquet")
+    stream = ingest.topic_stream(spark, *table_files(spark, base_dir, "topic_messages"))
     query = ingest.ingest_event_stream(stream, f"{out}/events", f"{out}/quarantine",
                                        f"{out}/checkpoint")
     query.awaitTermination()
@@ -73,7 +73,7 @@ def event_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 def event_stream_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the topic ingestion and return the messages it set aside as invalid."""
     out = run_dir(spark, "event_stream_quarantine")
-    stream = ingest.topic_stream(spark, base_dir, "topic_messages.parquet")
+    stream = ingest.topic_stream(spark, *table_files(spark, base_dir, "topic_messages"))
     ingest.ingest_event_stream(stream, f"{out}/events", f"{out}/quarantine",
                                f"{out}/checkpoint").awaitTermination()
     return ingest.read_quarantine(spark, f"{out}/quarantine")
@@ -82,7 +82,7 @@ def event_stream_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 def action_rollup_maintain(spark: SparkSession, base_dir: str) -> DataFrame:
     """Maintain per-day partial states from the action stream; return the merged rollup."""
     out = run_dir(spark, "action_rollup_maintain")
-    stream = rollup.action_stream(spark, base_dir, "user_actions.parquet")
+    stream = rollup.action_stream(spark, *table_files(spark, base_dir, "user_actions"))
     query = rollup.maintain_rollup(stream, f"{out}/states", f"{out}/checkpoint")
     query.awaitTermination()
     return rollup.read_rollup(spark, f"{out}/states").select(

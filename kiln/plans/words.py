@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kiln.operators import words as wd
-from kiln.sources import read_table, spread
+from kiln.sources import read_table
 
 # Unicode white space as a character class for DuckDB (its \s is ASCII only).
 _WS = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
@@ -65,7 +65,7 @@ SELECT word, COUNT(*)::BIGINT AS occurrences FROM ({_DICT}) WHERE word = reverse
 
 def _texts(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
-    return spread(docs, "doc_id").select("text")
+    return docs.select("text")
 
 
 def word_entries(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from kiln.sources.readers import (
     read_lines,
     read_parquet,
     read_table,
-    spread,
+    table_files,
 )
 from kiln.sources.writers import (
     write_csv,
@@ -22,6 +22,6 @@ from kiln.sources.writers import (
 
 __all__ = [
     "from_rows", "read_avro", "read_csv", "read_documents", "read_jdbc",
-    "read_lines", "read_parquet", "read_table", "spread", "write_csv", "write_csv_by",
+    "read_lines", "read_parquet", "read_table", "table_files", "write_csv", "write_csv_by",
     "write_jdbc", "write_json", "write_report", "write_snapshot",
 ]

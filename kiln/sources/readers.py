@@ -29,20 +29,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str,
     return df
 
 
-def spread(df: DataFrame, *cols: str, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows over at least the session's cores when the scan has fewer splits.
-
-    A small input stored as one file and row group is read by one task, so
-    CPU-heavy row work (tokenising, regex parsing, HTML) would run on one
-    core. Such an input is hash-partitioned on ``cols`` (choose columns that
-    do not concentrate a hot key, e.g. a key together with a timestamp).
-    A large input already has more splits than cores and passes through
-    with no shuffle.
+def table_files(spark: SparkSession, base_dir: str, name: str) -> tuple[str, str | None]:
+    """Folder and file-name filter under which a stream finds ``<base_dir>/<name>.parquet``.
+
+    A stream reads folders. A table stored as a folder of part files is read
+    whole; one stored as a single file is picked out of its folder by name.
     """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    return df.repartition(want, *cols) if cols else df.repartition(want)
+    base = base_dir.rstrip("/")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{base}/{name}.parquet")
+    status = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path)
+    return (f"{base}/{name}.parquet", None) if status.isDirectory() else (base, f"{name}.parquet")
 
 
 def read_parquet(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:

@@ -14,16 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def clustered(df: DataFrame, by: Sequence[str], files_per_value: int = 8) -> DataFrame:
+def clustered(df: DataFrame, by: Sequence[str]) -> DataFrame:
     """Rows clustered by the values of ``by`` for a partitioned write.
 
-    Each value goes to at most ``files_per_value`` tasks, chosen by a hash of
-    the whole row (deterministic, so a retried task writes the same rows): a
-    value holding a large share of the rows is still written in parallel,
-    and a small value does not become one small file per task.
+    Runtime re-planning then splits a value of many rows over as many tasks as
+    its size needs, and gives small values a task together.
     """
-    salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(files_per_value))
-    return df.repartition(*[F.col(c) for c in by], salt)
+    return df.hint("rebalance", *by)
 
 
 def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = (),

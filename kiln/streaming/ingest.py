@@ -48,10 +48,11 @@ def ingest_batch(batch: DataFrame, batch_id: int, table: str, quarantine: str) -
     fresh = first_per_id(decoded.filter("valid"))
     if path_exists(spark, table):
         # Probe the stored ids with this batch's ids (the small side, broadcast
-        # when its measured size allows), then drop the ones already stored.
+        # when its measured size allows), then drop the ones stored with a smaller offset.
         stored = (spark.read.schema(STORED_SCHEMA).parquet(table)
-                  .filter(F.col("batch_id") < batch_id).select("id"))
-        seen = stored.join(fresh.select("id"), "id", "left_semi").distinct()
+                  .filter(F.col("batch_id") < batch_id).select("id", "msg_offset"))
+        new = fresh.select("id", F.col("msg_offset").alias("_offset"))
+        seen = stored.join(new, "id").filter("msg_offset <= _offset").select("id").distinct()
         fresh = fresh.join(seen, "id", "left_anti")
     try:
         for rows, path in ((fresh, table), (bad, quarantine)):
