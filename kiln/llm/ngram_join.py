@@ -35,6 +35,8 @@ STEPS = (1, 2, 3, 4, 8, 16, 32, 64)
 SMALL = 5
 # Ranges of n-gram codes whose counts bound the overlap of two sets.
 RANGES = 64
+# Columns of a set's parity bits, 64 in each.
+PARITY = [f"parity_{k}" for k in range(8)]
 
 
 def shingles(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -80,7 +82,11 @@ def signatures(documents: DataFrame, n: int, percent: int, sketch: np.ndarray) -
     """Per document: set size, an identity of the set, and its prefix in rare-first order.
 
     ``spread`` holds, for each n-gram of the prefix, the number of groups its rows are dealt to.
+    Each n-gram of the set flips one of the parity bits, so two sets differ in at least
+    as many n-grams as bits.
     """
+    bits = 64 * len(PARITY)
+
     held = documents.sparkSession.sparkContext.broadcast(sketch)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,7 +102,10 @@ def signatures(documents: DataFrame, n: int, percent: int, sketch: np.ndarray) -
             row, code, often = row[fresh], code[fresh], often[fresh]
             size = np.bincount(row, minlength=len(part))
             first = np.concatenate([[0], np.cumsum(size)])
-            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(code))])
+            mixed = mix(code)
+            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed)])
+            flips = np.bincount(row * bits + (mixed % bits).astype(np.int64), minlength=len(part) * bits)
+            parity = np.packbits((flips & 1).astype(np.uint8)).view(np.int64).reshape(len(part), -1)
             identity = mix(sums[first[1:]] - sums[first[:-1]] + size.astype(np.uint64))
             kept = size - (percent * size + 99) // 100 + (size > 0)
             inside = np.arange(len(row)) - first[row] < kept[row]
@@ -106,10 +115,12 @@ def signatures(documents: DataFrame, n: int, percent: int, sketch: np.ndarray) -
                 "doc_id": part.column("doc_id"), "n_shingles": size.astype(np.int64),
                 "set_id": identity.view(np.int64),
                 "prefix": pa.ListArray.from_arrays(ends, code[inside].view(np.int64)),
-                "spread": pa.ListArray.from_arrays(ends, spread.astype(np.int32))})
+                "spread": pa.ListArray.from_arrays(ends, spread.astype(np.int32))}
+                | {name: np.ascontiguousarray(parity[:, k]) for k, name in enumerate(PARITY)})
 
     return documents.select("doc_id", "text").mapInArrow(
-        sign, "doc_id long, n_shingles long, set_id long, prefix array<long>, spread array<int>")
+        sign, "doc_id long, n_shingles long, set_id long, prefix array<long>, spread array<int>, "
+        + ", ".join(f"{name} long" for name in PARITY))
 
 
 def _stars(rows: DataFrame, percent: int) -> DataFrame:
@@ -239,7 +250,9 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> Da
     """
     sketch = frequency_sketch(documents, n)
     signed = stored(signatures(documents, n, percent, sketch), "signatures")
-    sets = signed.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    # Equal sets have equal parity bits.
+    sets = signed.filter("n_shingles > 0").groupBy("set_id").agg(
+        F.min("doc_id").alias("doc_id"), *[F.min(name).alias(name) for name in PARITY])
     rows = (signed.select("set_id", F.col("n_shingles").alias("size"),
                           F.posexplode(F.arrays_zip("prefix", "spread")).alias("place", "gram"))
             .select(F.col("gram.prefix").alias("gram"), F.pmod("set_id", "gram.spread").cast("int").alias("part"),
@@ -249,12 +262,12 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> Da
     firsts = members.filter("spread > 1 and first").withColumn("part", F.lit(0)).drop("first", "near")
     pairs = members.union(_stars(firsts, percent)).select("set_id", F.explode("near").alias("other")).select(
         F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")).distinct()
-    whole = stored(_whole_sets(documents, members.select("set_id").distinct().join(sets, "set_id"), n), "sets")
+    whole = stored(_whole_sets(documents, members.select("set_id").distinct().join(sets.select("set_id", "doc_id"), "set_id"), n), "sets")
     compared = stored(pairs, "pairs")
     links = stored(_verified(compared, whole, percent), "alike")
     joined = stored(components(links), "components")
 
-    open_pairs = stored(_open_pairs(members, joined, compared, percent), "pairs")
+    open_pairs = stored(_open_pairs(members, joined, compared, sets, percent), "pairs")
     more = stored(_verified(open_pairs, whole, percent), "alike")
     named = _smallest_documents(sets, stored(components(links.union(more)), "components"))
     return (signed.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_id")).alias("set_id"))
@@ -262,21 +275,27 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> Da
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
-def _open_pairs(members: DataFrame, joined: DataFrame, compared: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a prefix n-gram, may be alike, and are not yet connected or compared."""
+def _open_pairs(members: DataFrame, joined: DataFrame, compared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs that share a prefix n-gram, may be alike, and are not yet connected or compared.
+
+    The parity bits rule pairs out inside the join, so sets that only share a
+    frequent passage are not paired with one another.
+    """
     known = members.select("gram", "size", "place", "set_id").join(
         joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))
     mixed = known.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter(
         "low < high").select("gram")
-    known = known.join(mixed, "gram")
+    known = known.join(mixed, "gram").join(sets.select("set_id", *PARITY), "set_id")
     x, y = known.alias("x"), known.alias("y")
     # The filters of _may_be_alike, as columns.
     shared = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))
+    differing = sum((F.bit_count(F.col(f"x.{name}").bitwiseXOR(F.col(f"y.{name}"))) for name in PARITY), F.lit(0))
     found = x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.set_id") < F.col("y.set_id"))
                    & (F.col("x.component") != F.col("y.component"))
                    & (100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size"))
-                   & ((100 + percent) * shared >= percent * (F.col("x.size") + F.col("y.size"))))
+                   & ((100 + percent) * shared >= percent * (F.col("x.size") + F.col("y.size")))
+                   & ((100 + percent) * differing <= (100 - percent) * (F.col("x.size") + F.col("y.size"))))
     return found.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct().join(
         compared, ["a", "b"], "left_anti")
 
