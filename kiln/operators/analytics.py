@@ -84,11 +84,16 @@ def distinct_elements_by(df: DataFrame, key: str, array_col: str,
 
 
 def band_summary(df: DataFrame, value: str, period: str, band: str = "band",
-                 labels: tuple[str, ...] = PROFIT_BANDS) -> DataFrame:
-    """Per profit band: periods, mean value (2 places, half up), first and last period."""
+                 labels: tuple[str, ...] = PROFIT_BANDS, sales: Sequence[str] = ()) -> DataFrame:
+    """Per profit band: periods, mean value (2 places, half up), first and last period.
+
+    With ``sales`` also the mean of these columns' sum, over rows where none is NULL.
+    """
     banded = df.withColumn(band, profit_band(value, labels))
+    total = [F.round(F.avg(sum((F.col(c) for c in sales[1:]), F.col(sales[0]))), 2).alias("avg_total_sales")] if sales else []
     return banded.groupBy(band).agg(
         F.count(F.lit(1)).alias("periods"),
+        *total,
         F.round(F.avg(value), 2).alias("avg_profit"),
         F.min(period).alias("first_period"),
         F.max(period).alias("last_period"),

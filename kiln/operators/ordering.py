@@ -81,6 +81,24 @@ def ordered_lag(df: DataFrame, order: str, value: str | Sequence[str], alias: st
     return out.drop("_b", "_v", "_pv", "_rn", "_carry", "_prev")
 
 
+def ordered_number(df: DataFrame, order: str, alias: str = "number", partition: Sequence[str] = (),
+                   ranges: int | None = None) -> DataFrame:
+    """Number the rows of each ``partition`` from 1 in ``order`` order.
+
+    Like :func:`ordered_lag` it splits a hot partition key into ranges of
+    ``order``; a range's numbers follow the row counts of the ranges before it.
+    ``order`` must not repeat within a partition, and partition keys not be NULL.
+    """
+    part = list(partition)
+    bucketed = df.withColumn("_b", range_bucket(df, order, ranges))
+    local = bucketed.withColumn("_r", F.row_number().over(Window.partitionBy(*part, "_b").orderBy(order)))
+    earlier = Window.partitionBy(*part).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (bucketed.groupBy(*part, "_b").agg(F.count(F.lit(1)).alias("_n"))
+               .select(*part, "_b", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off")))
+    return (local.join(offsets, [*part, "_b"])
+            .withColumn(alias, (F.col("_r") + F.col("_off")).cast("bigint")).drop("_b", "_r", "_off"))
+
+
 def ordered_rank(df: DataFrame, key: str, alias: str = "rank", descending: bool = True,
                  ranges: int | None = None) -> DataFrame:
     """SQL ``rank()`` over the whole table by ``key`` (NULLs last, sharing a rank).

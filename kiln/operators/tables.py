@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kiln.operators.events import utc_instant
-from kiln.operators.ordering import ordered_lag
+from kiln.operators.ordering import ordered_lag, ordered_number
 from kiln.operators.relational import pick_per_key, split_by_keys
 from kiln.sources.writers import write_csv
 
@@ -151,6 +151,26 @@ def snapshot_at(changes: DataFrame, key: Sequence[str], seq: str, ts: str, at: C
     return pick_per_key(changes.filter(F.col(ts) <= at), key, [seq], last=True)
 
 
+def current_state(changes: DataFrame, key: str, seq: str, fields: Sequence[str],
+                  ts: str = "changed_at") -> DataFrame:
+    """The table after a change stream: each key's row of largest ``seq``, its time as ``updated_at``."""
+    latest = pick_per_key(changes.select(key, *fields, ts, seq), [key], [seq], last=True)
+    return latest.withColumnRenamed(ts, "updated_at").drop(seq)
+
+
+def version_starts(changes: DataFrame, key: str, seq: str, fields: Sequence[str]) -> DataFrame:
+    """The changes that start a new version of their key, numbered from 1 as ``version``.
+
+    A version is a run of consecutive changes with equal ``fields`` (NULL equals NULL).
+    """
+    known = ordered_lag(changes, seq, [seq, *fields], partition=[key])
+    same = F.col(f"prev_{seq}").isNotNull()
+    for f in fields:
+        same &= F.col(f).eqNullSafe(F.col(f"prev_{f}"))
+    starts = known.filter(~same).select(*changes.columns)
+    return ordered_number(starts, seq, "version", partition=[key])
+
+
 def apply_audited_updates(changes: DataFrame, key: str, seq: str, fields: Sequence[str],
                           op: str = "op", update_op: str = "update",
                           actor: str = "changed_by", ts: str = "changed_at"
@@ -168,9 +188,7 @@ def apply_audited_updates(changes: DataFrame, key: str, seq: str, fields: Sequen
     diffs = _field_changes([F.col(f"prev_{f}") for f in fields], [F.col(f) for f in fields], fields)
     audit = updates.select(seq, key, F.explode(diffs).alias("_d"), actor, ts).select(
         seq, key, "_d.field_changed", "_d.old_value", "_d.new_value", actor, ts)
-    current = pick_per_key(changes.select(key, *fields, ts, seq), [key], [seq], last=True)
-    current = current.withColumnRenamed(ts, "updated_at").drop(seq)
-    return current, audit
+    return current_state(changes, key, seq, fields, ts), audit
 
 
 def audit_day(audit: DataFrame, day: date, ts: str = "changed_at") -> DataFrame:

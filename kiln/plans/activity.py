@@ -4,8 +4,9 @@
 registration_date})`` is a document collection. Archival moves every
 document of an inactive user to the archive and leaves the rest live,
 writing the archive before the live snapshot so that a failed run never
-loses documents, and keying the archive by run date so a rerun replaces
-rather than repeats its own output.
+loses documents. The archive is keyed by run date and by the live snapshot that
+a run read: repeating a run replaces its own output, and a second run on the same
+date over a later snapshot adds to what the first one archived.
 """
 
 from __future__ import annotations
@@ -36,33 +37,45 @@ def inactive_users(spark: SparkSession, base_dir: str, as_of: date | None = None
     return ev.inactive_users(docs, as_of)
 
 
-def archive_run(docs: DataFrame, archive_root: str, live_path: str, as_of: date
+def archive_run(docs: DataFrame, archive_root: str, live_path: str, as_of: date, snapshot: str
                 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Archive the documents of users inactive at ``as_of``.
 
-    Writes ``archive_root/archived_on=<as_of>`` (replacing that run's
-    partition if it exists), then the live snapshot, then returns the
-    archived rows, the live rows and the one-row report.
+    ``snapshot`` names the state of the live collection that ``docs`` holds; give
+    it a new name whenever documents were added or removed. Writes
+    ``archive_root/archived_on=<as_of>/snapshot=<snapshot>`` (replacing what an
+    earlier attempt over the same snapshot left there, and nothing else), then the
+    live snapshot, then returns the rows archived by this run, the live rows and
+    the one-row report.
     """
     users = ev.inactive_users(docs, as_of)
     archived, live = archive_inactive(docs, users, ["user_id"])
-    tagged = archived.withColumn("archived_on", F.lit(as_of))
+    tagged = archived.withColumns({"archived_on": F.lit(as_of), "snapshot": F.lit(snapshot)})
     (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("archived_on").parquet(archive_root))
+     .partitionBy("archived_on", "snapshot").parquet(archive_root))
     write_snapshot(live, live_path)
     stored = (docs.sparkSession.read.schema(tagged.schema).parquet(archive_root)
-              .filter(F.col("archived_on") == F.lit(as_of)).select(*DOC_COLUMNS))
+              .filter((F.col("archived_on") == F.lit(as_of)) & (F.col("snapshot") == snapshot)).select(*DOC_COLUMNS))
     return stored, docs.sparkSession.read.parquet(live_path), report_of(users, as_of)
 
 
-def inactive_user_archive(spark: SparkSession, base_dir: str, as_of: date | None = None) -> DataFrame:
-    """Move all documents of inactive users to the archive; returns the archived rows."""
+def _archived_and_live(spark: SparkSession, base_dir: str, as_of: date | None) -> tuple[DataFrame, DataFrame]:
     docs = _docs(spark, base_dir)
     as_of = as_of or day_after_latest(docs, "event_time")
     out = run_dir(spark, "inactive_user_archive")
-    archived, _, report = archive_run(docs, f"{out}/archive", f"{out}/live", as_of)
+    archived, live, report = archive_run(docs, f"{out}/archive", f"{out}/live", as_of, "activity_docs")
     write_json(report, f"{out}/report")
-    return archived
+    return archived, live
+
+
+def inactive_user_archive(spark: SparkSession, base_dir: str, as_of: date | None = None) -> DataFrame:
+    """Move all documents of inactive users to the archive; returns the archived rows."""
+    return _archived_and_live(spark, base_dir, as_of)[0]
+
+
+def archive_live_snapshot(spark: SparkSession, base_dir: str, as_of: date | None = None) -> DataFrame:
+    """Move all documents of inactive users to the archive; returns the rows that stay live."""
+    return _archived_and_live(spark, base_dir, as_of)[1]
 
 
 def archive_report(spark: SparkSession, base_dir: str, as_of: date | None = None) -> DataFrame:
@@ -94,6 +107,11 @@ SELECT user_id, event_type, event_time, user_info FROM activity_docs
 WHERE user_id IN (SELECT user_id FROM ({INACTIVE_USERS_SQL}))
 """
 
+ARCHIVE_LIVE_SNAPSHOT_SQL = f"""
+SELECT user_id, event_type, event_time, user_info FROM activity_docs d
+WHERE NOT EXISTS (SELECT 1 FROM ({INACTIVE_USERS_SQL}) i WHERE i.user_id = d.user_id)
+"""
+
 ARCHIVE_REPORT_SQL = f"""
 SELECT (SELECT as_of FROM ({_AS_OF})) AS report_date, COUNT(*)::BIGINT AS archived_users_count,
        COALESCE(list_sort(list(user_id)), []::BIGINT[]) AS archived_user_ids

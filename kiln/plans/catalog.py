@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kiln.functions.parsing import (clean_url, parse_discount, parse_price, parse_review_count,
@@ -19,6 +19,7 @@ from kiln.operators import extract as ex
 from kiln.operators import quality as qa
 from kiln.operators.cleaning import recode_by_keyword
 from kiln.operators.events import utc_instant
+from kiln.operators.relational import pick_per_key
 from kiln.operators.tables import insert_if_absent, upsert
 from kiln.session import run_dir
 from kiln.sources import read_table, write_csv_by, write_snapshot
@@ -147,6 +148,29 @@ def catalog_category_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return table.groupBy("category").agg(F.count(F.lit(1)).alias("products"))
 
 
+def price_changes(raw: DataFrame) -> DataFrame:
+    """Every change of a product's price from one scrape date to the next in the data.
+
+    Rows that break a constraint or have no price are left out; of several rows
+    of a product and date the one stored last counts, so a product has at most
+    one row a day when its dates are put in order.
+    """
+    priced = checked(raw)[0].filter("price IS NOT NULL").select("sku", "parsed_date", "price", *STORED)
+    daily = pick_per_key(priced, ["sku", "parsed_date"], STORED, last=True)
+    dates = Window.partitionBy("sku").orderBy("parsed_date")
+    change = F.col("price") - F.col("previous_price")
+    return (daily.select("sku", "parsed_date", "price", F.lag("parsed_date").over(dates).alias("previous_date"),
+                         F.lag("price").over(dates).alias("previous_price"))
+            .filter("price <> previous_price")
+            .withColumns({"price_change": change,
+                          "change_pct": F.try_divide(F.lit(100.0) * change, F.col("previous_price"))}))
+
+
+def catalog_price_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Price changes of all scraped products."""
+    return price_changes(_raw(spark, base_dir))
+
+
 def catalog_null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """NULLs in every column of the raw rows."""
     return qa.null_profile(_raw_rows(spark, base_dir))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from kiln.functions.messages import decode_events
 from kiln.session import run_dir
 from kiln.sources import read_table, table_files
 from kiln.streaming import ingest, outbox, rollup
@@ -41,6 +43,37 @@ SELECT msg_offset, msg_partition, msg_value FROM topic_messages
 WHERE msg_offset NOT IN (SELECT msg_offset FROM ok)
 """
 
+EVENT_DELIVERY_AUDIT_SQL = """
+WITH ok AS (
+  SELECT json_extract(msg_value, '$.id')::BIGINT AS id, json_extract_string(msg_value, '$.user') AS username,
+         json_extract_string(msg_value, '$.event') AS event_type,
+         trunc(json_extract(msg_value, '$.timestamp')::DOUBLE) AS seconds
+  FROM topic_messages
+  WHERE json_valid(msg_value) AND json_type(msg_value) = 'OBJECT'
+    AND json_type(msg_value, '$.id') IN ('BIGINT', 'UBIGINT')
+    AND json_type(msg_value, '$.event') = 'VARCHAR'
+    AND json_type(msg_value, '$.timestamp') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+), j AS (
+  SELECT COALESCE(m.id, o.id) AS id, m.id AS sent, o.id AS known, o.sent_to_kafka AS flag,
+         m.username IS DISTINCT FROM o.username OR m.event_type IS DISTINCT FROM o.event_type
+           OR m.seconds IS DISTINCT FROM trunc(epoch_us(o.event_time) / 1000000.0) AS differs
+  FROM ok m FULL JOIN outbox o ON m.id = o.id
+), p AS (
+  SELECT id, COUNT(sent)::BIGINT AS messages, COUNT(known) > 0 AS known, COALESCE(bool_or(flag), FALSE) AS marked,
+         bool_or(differs) AS differs
+  FROM j GROUP BY id
+), i AS (
+  SELECT id, messages, list_filter([
+    CASE WHEN known AND messages > 0 AND differs THEN 'altered' END,
+    CASE WHEN marked AND messages = 0 THEN 'missing' END,
+    CASE WHEN messages > 1 THEN 'repeated' END,
+    CASE WHEN NOT known THEN 'unknown' END,
+    CASE WHEN known AND messages > 0 AND NOT marked THEN 'unmarked' END], lambda x: x IS NOT NULL) AS issues
+  FROM p
+)
+SELECT id, messages, issues FROM i WHERE len(issues) > 0
+"""
+
 ACTION_ROLLUP_MAINTAIN_SQL = """
 SELECT CAST(timezone('UTC', event_time) AS DATE) AS event_date, event_type,
        COUNT(DISTINCT user_id)::BIGINT AS unique_users,
@@ -79,6 +112,31 @@ def event_stream_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.read_quarantine(spark, f"{out}/quarantine")
 
 
+def event_delivery_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events whose delivery went wrong: missing, repeated, altered, unmarked or unknown to the outbox.
+
+    Equal messages are counted before they meet the outbox, so an event that
+    was sent very often costs one row.
+    """
+    content = ["username", "event_type", "event_time"]
+    messages = (decode_events(read_table(spark, base_dir, "topic_messages"), "msg_value").filter("valid")
+                .groupBy("id", *content).agg(F.count(F.lit(1)).alias("messages")))
+    written = read_table(spark, base_dir, "outbox").select(
+        "id", F.lit(True).alias("known"), F.col("sent_to_kafka").alias("marked"), F.struct(
+            "username", "event_type", F.expr("timestamp_seconds(unix_micros(event_time) div 1000000)").alias("event_time")
+        ).alias("written"))
+    events = (messages.select("id", "messages", F.struct(*content).alias("sent")).join(written, "id", "full")
+              .groupBy("id").agg(F.coalesce(F.sum("messages"), F.lit(0)).alias("messages"),
+                                 F.coalesce(F.bool_or("known"), F.lit(False)).alias("known"),
+                                 F.coalesce(F.bool_or("marked"), F.lit(False)).alias("marked"),
+                                 F.bool_or(~F.col("sent").eqNullSafe(F.col("written"))).alias("differs")))
+    known, marked, sent = F.col("known"), F.col("marked"), F.col("messages") > 0
+    issues = {"altered": known & sent & F.col("differs"), "missing": marked & ~sent, "repeated": F.col("messages") > 1,
+              "unknown": ~known, "unmarked": known & sent & ~marked}
+    found = F.array_compact(F.array(*[F.when(holds, F.lit(name)) for name, holds in issues.items()]))
+    return events.select("id", "messages", found.alias("issues")).filter(F.size("issues") > 0)
+
+
 def action_rollup_maintain(spark: SparkSession, base_dir: str) -> DataFrame:
     """Maintain per-day partial states from the action stream; return the merged rollup."""
     out = run_dir(spark, "action_rollup_maintain")

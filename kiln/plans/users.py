@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from kiln.functions.parsing import UNICODE_WHITESPACE, nullify_blank, reads_as_integer, try_cast
 from kiln.operators.events import utc_instant
-from kiln.operators.tables import apply_audited_updates, audit_changes, audit_day, snapshot_at, upsert
+from kiln.operators.tables import (apply_audited_updates, audit_changes, audit_day, current_state, snapshot_at, upsert,
+                                   version_starts)
 from kiln.plans.common import latest_date
 from kiln.session import run_dir
 from kiln.sources import read_csv, read_table, write_csv, write_snapshot
@@ -84,6 +85,25 @@ def user_audit_apply(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def user_current_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The users table after the whole change stream, written and read back."""
+    current = current_state(_changes(spark, base_dir), "user_id", "change_id", USER_FIELDS)
+    return spark.read.parquet(write_snapshot(current, f"{run_dir(spark, 'user_current_table')}/users"))
+
+
+def user_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of every user with the time it held; the latest has no end.
+
+    A version ends where the next one starts, found by its number, so a user
+    with very many versions is joined in many tasks.
+    """
+    starts = version_starts(_changes(spark, base_dir), "user_id", "change_id", USER_FIELDS)
+    stored = spark.read.parquet(write_snapshot(starts, f"{run_dir(spark, 'user_version_history')}/starts"))
+    following = stored.select("user_id", (F.col("version") - 1).alias("version"), F.col("changed_at").alias("valid_to"))
+    return stored.join(following, ["user_id", "version"], "left").select(
+        "user_id", "version", *USER_FIELDS, "changed_by", F.col("changed_at").alias("valid_from"), "valid_to")
+
+
 def default_diff_times(changes: DataFrame) -> tuple[datetime, datetime]:
     """The midpoint of the change history and its last change time."""
     row = changes.agg(F.unix_micros(F.min("changed_at")).alias("a"),
@@ -125,6 +145,20 @@ WITH c AS ({_LAGGED})
     f"changed_by, changed_at FROM c WHERE op = 'update' AND p_{f} IS DISTINCT FROM {f}"
     for f in USER_FIELDS)
 
+USER_CURRENT_TABLE_SQL = """
+SELECT user_id, name, email, role, changed_at AS updated_at FROM user_changes
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY change_id DESC) = 1
+"""
+
+USER_VERSION_HISTORY_SQL = f"""
+WITH c AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY change_id) AS n FROM ({_LAGGED})),
+s AS (SELECT * FROM c WHERE n = 1 OR name IS DISTINCT FROM p_name OR email IS DISTINCT FROM p_email
+                         OR role IS DISTINCT FROM p_role)
+SELECT user_id, row_number() OVER w AS version, name, email, role, changed_by, changed_at AS valid_from,
+       lead(changed_at) OVER w AS valid_to
+FROM s WINDOW w AS (PARTITION BY user_id ORDER BY change_id)
+"""
+
 _TIMES = """
 SELECT make_timestamp((epoch_us(MIN(changed_at)) + epoch_us(MAX(changed_at))) // 2) AS t1,
        make_timestamp(epoch_us(MAX(changed_at))) AS t2 FROM user_changes

@@ -71,12 +71,16 @@ CASES = {
     "user_audit_apply": (users.user_audit_apply, users.USER_AUDIT_APPLY_SQL),
     "user_snapshot_diff": (users.user_snapshot_diff, users.USER_SNAPSHOT_DIFF_SQL),
     "audit_day_export": (users.audit_day_export, users.AUDIT_DAY_EXPORT_SQL),
+    "user_current_table": (users.user_current_table, users.USER_CURRENT_TABLE_SQL),
+    "user_version_history": (users.user_version_history, users.USER_VERSION_HISTORY_SQL),
     "inactive_users": (activity.inactive_users, activity.INACTIVE_USERS_SQL),
     "inactive_user_archive": (activity.inactive_user_archive, activity.INACTIVE_USER_ARCHIVE_SQL),
+    "archive_live_snapshot": (activity.archive_live_snapshot, activity.ARCHIVE_LIVE_SNAPSHOT_SQL),
     "archive_report": (activity.archive_report, activity.ARCHIVE_REPORT_SQL),
     "outbox_publish": (streams.outbox_publish, streams.OUTBOX_PUBLISH_SQL),
     "event_stream_ingest": (streams.event_stream_ingest, streams.EVENT_STREAM_INGEST_SQL),
     "event_stream_quarantine": (streams.event_stream_quarantine, streams.EVENT_STREAM_QUARANTINE_SQL),
+    "event_delivery_audit": (streams.event_delivery_audit, streams.EVENT_DELIVERY_AUDIT_SQL),
     "action_rollup_maintain": (streams.action_rollup_maintain, streams.ACTION_ROLLUP_MAINTAIN_SQL),
     "dimension_match_counts": (analytics.dimension_match_counts, analytics.DIMENSION_MATCH_COUNTS_SQL),
     "extreme_rows": (analytics.extreme_rows, analytics.EXTREME_ROWS_SQL),

@@ -100,20 +100,48 @@ def test_archive_is_idempotent_and_lossless(spark, tmp_path):
     docs = spark.createDataFrame(rows, "user_id bigint, event_type string, event_time timestamp, "
                                        "user_info struct<email:string, registration_date:timestamp>")
     root = str(tmp_path / "archive")
-    archived, live, report = archive_run(docs, root, str(tmp_path / "live1"), date(2024, 2, 5))
+    archived, live, report = archive_run(docs, root, str(tmp_path / "live1"), date(2024, 2, 5), "first")
     assert archived.count() == 2 and live.count() == 1
     assert report.first().archived_user_ids == [123]
     assert sorted(map(tuple, archived.unionByName(live).collect())) == sorted(map(tuple, docs.collect()))
     # rerun on the same input (as after a failure before the live write) archives nothing twice
-    archived2, _, _ = archive_run(docs, root, str(tmp_path / "live2"), date(2024, 2, 5))
+    archived2, _, _ = archive_run(docs, root, str(tmp_path / "live2"), date(2024, 2, 5), "first")
     assert archived2.count() == 2
     assert spark.read.parquet(root).count() == 2
     # rerun on the live snapshot archives nothing
-    _, live3, report3 = archive_run(live, root + "_b", str(tmp_path / "live3"), date(2024, 2, 5))
+    _, live3, report3 = archive_run(live, root + "_b", str(tmp_path / "live3"), date(2024, 2, 5), "second")
     assert live3.count() == 1 and report3.first().archived_users_count == 0
     assert report3.first().archived_user_ids == []
 
 
+def test_second_archive_run_of_a_day_keeps_what_the_first_archived(spark, tmp_path):
+    schema = ("user_id bigint, event_type string, event_time timestamp, "
+              "user_info struct<email:string, registration_date:timestamp>")
+    # made-up documents: user 2's old event arrives after the day's first run
+    docs = spark.createDataFrame([(1, "login", datetime(2024, 1, 1), ("a@x", datetime(2023, 1, 1))),
+                                  (3, "view", datetime(2024, 2, 4), ("c@x", datetime(2023, 1, 1)))], schema)
+    late = spark.createDataFrame([(2, "login", datetime(2024, 1, 2), ("b@x", datetime(2023, 1, 1)))], schema)
+    root, day = str(tmp_path / "archive"), date(2024, 2, 5)
+    _, live, _ = archive_run(docs, root, str(tmp_path / "live1"), day, "first")
+    archived, live, _ = archive_run(live.union(late), root, str(tmp_path / "live2"), day, "second")
+    assert [r.user_id for r in archived.collect()] == [2]
+    kept = spark.read.parquet(root).select(*docs.columns).union(live)
+    assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, docs.union(late).collect()))
+
+
+def test_price_changes_follow_the_row_stored_last(spark):
+    from kiln.plans.catalog import price_changes
+    # made-up scraped rows: (sku, price, day, row)
+    rows = [("1", "100 ₽", 1, 0), ("1", "100 ₽", 2, 1), ("1", "90 ₽", 3, 2), ("1", "150 ₽", 3, 3), ("1", None, 4, 4),
+            ("2", "0", 1, 5), ("2", "5", 2, 6), ("x", "5", 1, 7), ("3", "7", 1, 8)]
+    raw = spark.createDataFrame(
+        [(s, "Часы", "", "n", p, None, None, "5", "1", "u", date(2024, 1, d), "f", r) for s, p, d, r in rows],
+        "sku string, category string, subcategory string, name string, price string, old_price string, discount string, "
+        "rating string, reviews string, product_url string, parsed_date date, _file string, _row bigint")
+    assert sorted(map(tuple, price_changes(raw).collect())) == [
+        (1, date(2024, 1, 3), 150, date(2024, 1, 2), 100, 50, 50.0), (2, date(2024, 1, 2), 5, date(2024, 1, 1), 0, 5, None)]
+
+
 def test_update_first_only(spark):
     docs = spark.createDataFrame([(3, "a"), (1, "a"), (2, "b")], "doc_id int, tag string")
     out = update_where(docs, F.col("tag") == "a", {"tag": F.lit("z")}, first_by=["doc_id"])
