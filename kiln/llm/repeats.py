@@ -49,64 +49,78 @@ def _stretches(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.nd
 
 
 def _seed_filter(seeds: DataFrame) -> np.ndarray:
-    """A bit for each repeated seed, by its hash. Its size is fixed, so every task may hold it."""
+    """Two bits for each slot of seed hashes: one if a seed is repeated, the other if its stretches differ.
+
+    Its size is fixed, so every task may hold it.
+    """
     block = FILTER_BITS // FILTER_BLOCKS
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marked: dict[int, np.ndarray] = {}
         for batch in batches:
-            bit = batch.column("seed").to_numpy() & (FILTER_BITS - 1)
+            bit = batch.column("bit").to_numpy()
             for b in np.unique(bit // block).tolist():
                 marked.setdefault(b, np.zeros(block, bool))[bit[bit // block == b] % block] = True
         yield pa.RecordBatch.from_pydict({"block": pa.array(list(marked), pa.int32()),
                                           "bits": pa.array([np.packbits(m).tobytes() for m in marked.values()], pa.binary())})
 
     bits = np.zeros(FILTER_BITS // 8, np.uint8)
-    number = F.floor(F.col("seed").bitwiseAND(FILTER_BITS - 1) / block)
-    for row in seeds.repartition(FILTER_BLOCKS, number).mapInArrow(mark, "block int, bits binary").collect():
+    marks = seeds.select((F.col("seed").bitwiseAND(FILTER_BITS // 2 - 1) * 2 + F.col("differ").cast("int")).alias("bit"))
+    for row in marks.repartition(FILTER_BLOCKS, F.floor(F.col("bit") / block)).mapInArrow(mark, "block int, bits binary").collect():
         bits[row.block * block // 8:(row.block + 1) * block // 8] |= np.frombuffer(row.bits, np.uint8)
     return bits
 
 
+def _is_set(bits: np.ndarray, at: np.ndarray) -> np.ndarray:
+    return (bits[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1
+
+
 def repeated_stretches(documents: DataFrame, length: int) -> DataFrame:
     """Where runs of ``length`` words begin that also occur elsewhere, by ``doc_id`` and ``text_hash``.
 
     ``stretches`` lists pairs of a word's place and a bit mask: bit ``i`` says
-    that the run which begins ``i`` words on is repeated.
+    that the run which begins ``i`` words on is repeated. All runs of a stretch
+    that occurs twice are repeated. Single runs are compared only where
+    different stretches have the same seed.
     """
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            words = split_words(part.column("text"), SPACE)
-            seed, first, count, code = _stretches(words, length)
-            yield pa.RecordBatch.from_pydict({"seed": seed.view(np.int64)})
+            seed, first, count, code = _stretches(split_words(part.column("text"), SPACE), length)
+            yield pa.RecordBatch.from_pydict({"seed": seed.view(np.int64),
+                                              "stretch": run_codes(code, first, first + count).view(np.int64)})
 
-    seeds = documents.select("text").mapInArrow(anchors, "seed long").groupBy("seed").count().filter("count > 1")
-    held = documents.sparkSession.sparkContext.broadcast(_seed_filter(seeds.select("seed")))
+    seeds = documents.select("text").mapInArrow(anchors, "seed long, stretch long").groupBy("seed").agg(
+        F.count("*").alias("n"), (F.min("stretch") < F.max("stretch")).alias("differ")).filter("n > 1")
+    held = documents.sparkSession.sparkContext.broadcast(_seed_filter(seeds))
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             words = split_words(part.column("text"), SPACE)
             seed, first, count, code = _stretches(words, length)
-            bit = (seed & np.uint64(FILTER_BITS - 1)).astype(np.int64)
-            kept = (held.value[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 == 1
-            first, count = first[kept], count[kept]
+            slot = (seed & np.uint64(FILTER_BITS // 2 - 1)).astype(np.int64) * 2
+            differ = _is_set(held.value, slot + 1)
+            kept = differ | _is_set(held.value, slot)
+            first, count, differ = first[kept], count[kept], differ[kept]
             begin = windows(words, length)[0][first]
             row = words.row[begin] if len(begin) else begin
+            listed = np.where(differ, count, 0)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": part.column("doc_id").take(pa.array(row)), "text_hash": part.column("text_hash").take(pa.array(row)),
-                "begin": (begin - words.first[row]).astype(np.int32),
+                "begin": (begin - words.first[row]).astype(np.int32), "n_runs": count.astype(np.int32),
                 "stretch": run_codes(code, first, first + count).view(np.int64),
-                "runs": pa.ListArray.from_arrays(np.cumsum(np.append(0, count)).astype(np.int32), spans(code, first, count).view(np.int64))})
+                "runs": pa.ListArray.from_arrays(np.cumsum(np.append(0, listed)).astype(np.int32), spans(code, first, listed).view(np.int64))})
 
     found = stored(documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
-        extend, "doc_id long, text_hash long, begin int, stretch long, runs array<long>"), "stretches")
-    # Equal stretches are extended once, however many documents hold them.
-    distinct = found.groupBy("stretch").agg(F.count("*").alias("n"), F.min_by("runs", F.struct("doc_id", "begin")).alias("runs"))
+        extend, "doc_id long, text_hash long, begin int, n_runs int, stretch long, runs array<long>"), "stretches")
+    # Equal stretches list the same runs, so any of them will do.
+    distinct = found.groupBy("stretch").agg(F.count("*").alias("n"), F.any_value("runs").alias("runs"))
     runs = distinct.select("stretch", "n", F.posexplode("runs").alias("i", "run"))
     often = runs.groupBy("run").agg(F.sum("n").alias("n")).filter("n > 1").select("run")
-    masks = runs.join(often, "run").groupBy("stretch").agg(F.bit_or(F.expr("shiftleft(1L, i)")).alias("mask"))
-    return found.select("doc_id", "text_hash", "begin", "stretch").join(masks, "stretch").groupBy("doc_id", "text_hash").agg(
-        F.collect_list(F.struct("begin", "mask")).alias("stretches"))
+    masks = (runs.filter("n = 1").join(often, "run").groupBy("stretch").agg(F.bit_or(F.expr("shiftleft(1L, i)")).alias("mask"))
+             .union(found.groupBy("stretch").count().filter("count > 1").select("stretch", F.lit(-1).cast("long"))))
+    return (found.join(masks, "stretch")
+            .select("doc_id", "text_hash", "begin", F.expr("mask & (shiftleft(1L, n_runs) - 1)").alias("mask"))
+            .groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("begin", "mask")).alias("stretches")))
 
 
 def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
