@@ -227,6 +227,29 @@ def listing_articles_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     return ex.extract_listing_articles(_responses(spark, base_dir))
 
 
+def category_product_scrape(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The product behind every listed article, from stored listing and product pages.
+
+    An article's latest fetched product page counts (then the one stored last).
+    An article listed several times gives as many rows. Writes one CSV folder
+    per run and listing category, and sets aside the articles without a page.
+    """
+    responses = _responses(spark, base_dir)
+    fields = ["category", "subcategory", "name", "price", "old_price", "discount", "rating", "reviews",
+              "parsed_date", F.col("url").alias("product_url")]
+    pages = ex.extract_products(responses).groupBy("sku").agg(
+        F.max_by(F.struct(*fields), F.struct("fetched_at", *STORED)).alias("_product"))
+    listed = ex.extract_listing_articles(responses).withColumnsRenamed({"category": "listing_category"})
+    out = run_dir(spark, "category_product_scrape")
+    matched = spark.read.parquet(write_snapshot(
+        listed.join(pages, F.col("article") == F.col("sku"), "left"), f"{out}/listed"))
+    write_snapshot(matched.filter("sku IS NULL").select("run", "listing_category", "page", "article"), f"{out}/without_page")
+    products = matched.filter("sku IS NOT NULL").select("run", "listing_category", "page", "sku", "_product.*")
+    write_csv_by(products.withColumns({"_run": F.col("run"), "_category": F.col("listing_category")}),
+                 f"{out}/products_csv", ["_run", "_category"])
+    return products
+
+
 def page_catalog_load(spark: SparkSession, base_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Stored product pages to the clean catalogue, end to end.
 

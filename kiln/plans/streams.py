@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kiln.functions.messages import decode_events
 from kiln.session import run_dir
-from kiln.sources import read_table, table_files
+from kiln.sources import read_table, table_files, write_snapshot
 from kiln.streaming import ingest, outbox, rollup
 
 OUTBOX_PUBLISH_SQL = """
@@ -31,6 +31,16 @@ SELECT id, username, event_type, to_timestamp(trunc(ts)) AS event_time FROM ok
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY msg_offset) = 1
 """
 
+OUTBOX_EVENT_RELAY_SQL = f"""
+WITH known AS ({EVENT_STREAM_INGEST_SQL})
+SELECT * FROM known
+UNION ALL
+SELECT DISTINCT id, username, event_type, to_timestamp(trunc(epoch_us(event_time) / 1000000.0))
+FROM outbox
+WHERE sent_to_kafka = FALSE AND event_type IS NOT NULL AND event_time IS NOT NULL
+  AND id NOT IN (SELECT id FROM known)
+"""
+
 EVENT_STREAM_QUARANTINE_SQL = """
 WITH ok AS (
   SELECT msg_offset FROM topic_messages
@@ -103,6 +113,30 @@ def event_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.read_events(spark, f"{out}/events")
 
 
+def relay_events(outbox_rows: DataFrame, work: str, next_snapshot: str) -> DataFrame:
+    """Ingest the topic at ``work/topic``, append the unsent outbox rows to it, and ingest these too.
+
+    Events, rejects and the stream's position stay below ``work``, so a later
+    call with the next outbox snapshot reads only what has been added since.
+    """
+    def ingest_new() -> None:
+        ingest.ingest_event_stream(ingest.topic_stream(spark, f"{work}/topic"), f"{work}/events", f"{work}/quarantine",
+                                   f"{work}/checkpoint").awaitTermination()
+
+    spark = outbox_rows.sparkSession
+    ingest_new()
+    outbox.append_to_topic(outbox_rows, f"{work}/topic", next_snapshot)
+    ingest_new()
+    return ingest.read_events(spark, f"{work}/events")
+
+
+def outbox_event_relay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Carry unsent outbox events through the topic into the events table, and return the table."""
+    out = run_dir(spark, "outbox_event_relay")
+    write_snapshot(read_table(spark, base_dir, "topic_messages"), f"{out}/topic")
+    return relay_events(read_table(spark, base_dir, "outbox"), out, f"{out}/outbox")
+
+
 def event_stream_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the topic ingestion and return the messages it set aside as invalid."""
     out = run_dir(spark, "event_stream_quarantine")

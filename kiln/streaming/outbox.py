@@ -53,6 +53,18 @@ def publish_outbox(outbox: DataFrame, sink: str, next_snapshot: str, fmt: str =
     return messages
 
 
+def append_to_topic(outbox: DataFrame, topic: str, next_snapshot: str, flag: str = "sent_to_kafka") -> None:
+    """Append unsent rows to the topic table at ``topic``, behind every message
+    that it holds, then write the flagged next snapshot."""
+    last = outbox.sparkSession.read.parquet(topic).agg(F.max("msg_offset")).first()[0]
+    first = 0 if last is None else last + 1
+    encode_events(unsent(outbox, flag)).select(
+        (F.monotonically_increasing_id() + first).alias("msg_offset"), F.lit(0).alias("msg_partition"),
+        F.current_timestamp().alias("published_at"), F.col("value").alias("msg_value"),
+    ).write.mode("append").parquet(topic)
+    write_snapshot(mark_sent(outbox, flag), next_snapshot)
+
+
 def read_messages(spark, sink: str) -> DataFrame:
     """Messages written by :func:`write_messages` to files, decoded to their fields."""
     raw = spark.read.schema("key STRING, value STRING").json(sink)

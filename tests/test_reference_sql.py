@@ -78,6 +78,7 @@ CASES = {
     "archive_live_snapshot": (activity.archive_live_snapshot, activity.ARCHIVE_LIVE_SNAPSHOT_SQL),
     "archive_report": (activity.archive_report, activity.ARCHIVE_REPORT_SQL),
     "outbox_publish": (streams.outbox_publish, streams.OUTBOX_PUBLISH_SQL),
+    "outbox_event_relay": (streams.outbox_event_relay, streams.OUTBOX_EVENT_RELAY_SQL),
     "event_stream_ingest": (streams.event_stream_ingest, streams.EVENT_STREAM_INGEST_SQL),
     "event_stream_quarantine": (streams.event_stream_quarantine, streams.EVENT_STREAM_QUARANTINE_SQL),
     "event_delivery_audit": (streams.event_delivery_audit, streams.EVENT_DELIVERY_AUDIT_SQL),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 
 from kiln.operators.events import daily_rollup
-from kiln.plans.streams import EVENT_STREAM_INGEST_SQL
+from kiln.plans.streams import EVENT_STREAM_INGEST_SQL, relay_events
 from kiln.streaming import ingest, outbox, rollup
 from oracle import assert_matches, spark_rows
 
@@ -117,3 +117,13 @@ def test_deduplicate_stream_exact_and_within_watermark(spark, tmp_path):
          .trigger(availableNow=True).start())
     q.awaitTermination()
     assert sorted(r.id for r in spark.sql("SELECT id FROM dedup_wm").collect()) == [1, 2, 3, 4]
+
+
+def test_relay_resumes_and_repeats_nothing(spark, sf001, tmp_path):
+    work = str(tmp_path)
+    spark.read.parquet(f"{sf001}/topic_messages.parquet").write.parquet(f"{work}/topic")
+    events = relay_events(spark.read.parquet(f"{sf001}/outbox.parquet"), work, f"{work}/next").collect()
+    messages = spark.read.parquet(f"{work}/topic").count()
+    again = relay_events(spark.read.parquet(f"{work}/next"), work, f"{work}/after").collect()
+    assert len(again) == len(events) and set(again) == set(events)
+    assert spark.read.parquet(f"{work}/topic").count() == messages
