@@ -20,17 +20,12 @@ def _lines(text: str = "text") -> Column:
 
 
 def boilerplate(lines: DataFrame, min_sites: int) -> DataFrame:
-    """The ``line`` codes of a table (``line``, ``page``, ``site``) found on ``min_sites`` sites or more.
-
-    A page is a text. Its copies count as one page on one site, so that a text
-    which is merely copied widely does not turn its lines into boilerplate.
-    """
-    pages = lines.groupBy("line", "page").agg(F.min("site").alias("site"))
-    spread = pages.groupBy("line").agg(F.count("*").alias("pages"), F.hll_sketch_agg("site", F.lit(SKETCH_BITS)).alias("sites"))
-    spread = spread.filter(F.col("pages") >= min_sites).withColumn("sites", F.hll_sketch_estimate("sites"))
+    """The ``line`` codes of a table (``line``, ``site``) found on ``min_sites`` different sites or more."""
+    spread = lines.groupBy("line").agg(F.hll_sketch_agg("site", F.lit(SKETCH_BITS)).alias("sites")).withColumn(
+        "sites", F.hll_sketch_estimate("sites"))
     margin = 1 + 4 * ERROR * min_sites
     near = spread.filter(F.abs(F.col("sites") - min_sites) <= margin).select("line")
-    exact = (pages.join(near, "line", "left_semi").groupBy("line", "site").count()
+    exact = (lines.join(near, "line", "left_semi").groupBy("line", "site").count()
              .groupBy("line").agg(F.count("site").alias("sites")))
     return (spread.filter(F.col("sites") > min_sites + margin).select("line")
             .union(exact.filter(F.col("sites") >= min_sites).select("line")))

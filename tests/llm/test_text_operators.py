@@ -112,8 +112,16 @@ def test_lines_of_many_sites_stay_once(documents):
     got = {r.doc_id: (r.text, r.n_removed) for r in line_spread.remove_boilerplate(documents(texts, sites), min_sites=4).collect()}
     assert got[0] == ("own 0\n shared line \nrare", 0)
     assert got[1] == ("own 1\nrare", 1) and got[5] == ("own 5", 1)
-    # Copies of one text are one page, so their lines are no boilerplate.
-    assert [got[i] for i in (6, 7, 8, 13)] == [(None, 0), ("", 0), ("copy\ncopied", 0), ("copy\ncopied", 0)]
+    # Every site of a text that is copied counts for its lines.
+    assert [got[i] for i in (6, 7, 8, 13)] == [(None, 0), ("", 0), ("copy\ncopied", 0), ("", 2)]
+
+
+def test_all_sites_of_a_line_count_whatever_texts_carry_it(documents):
+    # Four texts on two sites each, which all share the site of smallest name.
+    texts = [f"own {i // 2}\nshared" for i in range(8)]
+    sites = ["a" if i % 2 else f"s{i}" for i in range(8)]
+    got = {m: sum(r.n_removed for r in line_spread.remove_boilerplate(documents(texts, sites), min_sites=m).collect()) for m in (5, 6)}
+    assert got == {5: 7, 6: 0}
 
 
 def test_regular_personal_data_equals_plain_patterns():
