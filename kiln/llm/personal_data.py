@@ -1,14 +1,16 @@
 """Personal data in texts: addresses and numbers of exact form, and what a trained tagger adds.
 
 Patterns find mail and network addresses, card and telephone numbers of
-regular form. A character tagger, trained on these spans in a sample, reads the
-surroundings of every digit and at sign, of which all four kinds are made, and
-adds spans that the patterns miss.
+regular form. A character tagger reads the whole text and adds spans that the
+patterns miss, such as ``jane at example dot com``. It is trained on the regular
+spans of a sample, as they are and rewritten into irregular forms.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kiln.llm.tables import stored
 from kiln.llm.tagger import Tagger, classes
 from kiln.llm.words import slices
 
@@ -27,10 +30,15 @@ NETWORK = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-WINDOW, STRIDE, AROUND = 64, 32, 16
+# Characters of a window in training and in reading; windows that are read overlap.
+WINDOW, READ, OVERLAP = 64, 256, 32
 # A tagged span is added if its least sure character is at least this probable.
 SURE = 0.9
-BATCH = 1024
+BATCH = 512
+# Ways to write the at sign and the dots of an address, and what stands between the parts of numbers.
+ADDRESS = ((" at ", " dot "), (" at ", "."), ("(at)", "."), (" (at) ", " (dot) "), ("[at]", "[dot]"), (" @ ", "."))
+BETWEEN = {1: (" . ", "[.]", ",", "-", " dot "), 2: (".", "/", "_", "  ", " - "), 3: (" ", "-", ".", "/", "")}
+DIGITS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
 
 Span = tuple[int, int, int]  # start, kind, end
 
@@ -67,14 +75,34 @@ def regular_spans(text: str) -> list[Span]:
     return sorted(found)
 
 
-def window_starts(text: str) -> list[int]:
-    """Overlapping windows over the surroundings of every digit and at sign."""
-    starts: list[int] = []
-    for m in SIGN.finditer(text):
-        begin = max(0, m.start() - AROUND)
-        if not starts or m.start() + AROUND >= starts[-1] + WINDOW:
-            starts.append(begin if not starts or begin >= starts[-1] + WINDOW else starts[-1] + STRIDE)
-    return starts
+def _irregular(kind: int, span: str, draw: random.Random) -> str:
+    """A regular span written in a way that the patterns miss."""
+    if kind == 0:
+        at, dot = draw.choice(ADDRESS)
+        return span.replace(".", dot).replace("@", at)
+    parts = re.findall("[0-9]+", span)
+    if kind == 2:
+        digits = "".join(parts)
+        parts = [digits[i:i + 4] for i in range(0, len(digits), 4)]
+    elif kind == 3:
+        # Without the country's code, if that stands apart.
+        parts = parts[draw.randrange(2) if len(parts) > 2 else 0:]
+        if draw.random() < 0.25:
+            return " ".join(DIGITS[int(d)] for d in "".join(parts))
+    return draw.choice(BETWEEN[kind]).join(parts)
+
+
+def _rewritten(text: str, spans: list[Span], draw: random.Random) -> tuple[str, list[Span]]:
+    """The text with its spans in irregular forms, and where they stand then."""
+    out, new, done, length = [], [], 0, 0
+    for a, kind, b in spans:
+        if a >= done:
+            out += [text[done:a], _irregular(kind, text[a:b], draw)]
+            begin = length + a - done
+            length = begin + len(out[-1])
+            new.append((begin, kind, length))
+            done = b
+    return "".join([*out, text[done:]]), new
 
 
 def _tags(spans: list[Span], start: int) -> np.ndarray:
@@ -87,27 +115,48 @@ def _tags(spans: list[Span], start: int) -> np.ndarray:
     return tags
 
 
-def train(documents: DataFrame, max_windows: int = 1_200) -> Tagger | None:
-    """Fit a tagger to windows of ``documents``, labelled with the spans of exact form in them.
+def _examples(text: str) -> Iterator[tuple[int, str, list[int]]]:
+    """Labelled windows of a text, each with its sort.
 
-    About ``max_windows`` windows are used, chosen by their hash. Returns None
-    if no text has a digit or an at sign.
+    Sorts are 0 for regular spans, 1 for irregular ones, 2 for digits and at
+    signs outside of spans, and 3 for one window from anywhere.
+    """
+    draw = random.Random(zlib.crc32(text.encode("utf-8", "surrogatepass")))
+    spans = regular_spans(text) if SIGN.search(text) else []
+    places = [(3, text, spans, draw.randrange(len(text)))]
+    if spans:
+        other, moved = _rewritten(text, spans, draw)
+        places += [(0, text, spans, a) for a, _, _ in spans] + [(1, other, moved, a) for a, _, _ in moved]
+    end = 0
+    for m in SIGN.finditer(text):
+        if m.start() >= end and not any(a <= m.start() < b for a, _, b in spans):
+            places.append((2, text, spans, m.start()))
+            end = m.start() + WINDOW
+    for sort, source, labels, at in places:
+        start = max(0, at - draw.randrange(-WINDOW // 4, WINDOW - 8))
+        yield sort, source[start:start + WINDOW].ljust(WINDOW), _tags(labels, start).tolist()
+
+
+def train(documents: DataFrame, max_windows: int = 4_800) -> Tagger | None:
+    """Fit a tagger to windows of ``documents``, labelled with the regular spans in them.
+
+    At most ``max_windows`` windows are used, as many of each sort (see
+    ``_examples``), chosen by their hash. Returns None if no text has a regular span.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            rows = []
-            for text in part.column("text").to_pylist():
-                if text and SIGN.search(text):
-                    spans = regular_spans(text)
-                    rows += [(text[s:s + WINDOW].ljust(WINDOW), _tags(spans, s).tolist()) for s in window_starts(text)]
-            yield pa.RecordBatch.from_pydict({"window": pa.array([r[0] for r in rows], pa.string()),
-                                              "tags": pa.array([r[1] for r in rows], pa.list_(pa.int64()))})
-
-    rows = documents.select("text").mapInArrow(cut, "window string, tags array<long>").orderBy(F.xxhash64("window"), "tags").limit(max_windows).collect()
-    if not rows:
+            rows = [row for text in part.column("text").to_pylist() if text for row in _examples(text)]
+            yield pa.RecordBatch.from_pydict({"sort": pa.array([r[0] for r in rows], pa.int32()),
+                                              "window": pa.array([r[1] for r in rows], pa.string()),
+                                              "tags": pa.array([r[2] for r in rows], pa.list_(pa.int64()))})
+
+    windows = stored(documents.select("text").mapInArrow(cut, "sort int, window string, tags array<long>"), "windows")
+    rows = [row for sort in range(4) for row in windows.filter(F.col("sort") == sort).orderBy(
+        F.xxhash64("window"), "tags").limit(max_windows // 4).collect()]
+    if not any(r.sort == 0 for r in rows):
         return None
     tagger = Tagger(2 * len(KINDS) + 1)
-    tagger.fit(np.array([classes(r.window) for r in rows]), np.array([r.tags for r in rows]))
+    tagger.fit(np.array([classes(r.window) for r in rows]), np.array([r.tags for r in rows]), steps=600, batch=64, rate=0.03)
     return tagger
 
 
@@ -117,26 +166,25 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
     Windows overlap. Each character takes its tag from the window in whose
     middle it lies most, and spans are read from the text's tags as a whole.
     """
-    places = [(i, s) for i, text in enumerate(texts) for s in window_starts(text)]
     found: list[list[Span]] = [[] for _ in texts]
-    tags, sure = np.zeros((len(places), WINDOW), np.int8), np.zeros((len(places), WINDOW), np.float32)
-    for k in range(0, len(places), BATCH):
-        windows = np.array([classes(texts[i][s:s + WINDOW].ljust(WINDOW)) for i, s in places[k:k + BATCH]])
-        tags[k:k + BATCH], sure[k:k + BATCH] = tagger.decode(windows)
+    places = [(i, s) for i, text in enumerate(texts) for s in range(0, max(len(text) - OVERLAP, min(len(text), 1)), READ - OVERLAP)]
     open_span: list | None = None  # text, start, kind, end, least probability
-    for k, (i, start) in enumerate(places):
-        before = places[k - 1][1] + WINDOW if k and places[k - 1][0] == i else 0
-        after = places[k + 1][1] if k + 1 < len(places) and places[k + 1][0] == i else start + WINDOW
-        low = (start + before) // 2 if before > start else start
-        high = (after + start + WINDOW) // 2 if after < start + WINDOW else start + WINDOW
-        for at in (low - start + np.flatnonzero(tags[k, low - start:high - start])).tolist():
-            kind, first, place = (int(tags[k, at]) - 1) // 2, tags[k, at] % 2 == 1, start + at
-            if open_span and not first and open_span[0] == i and open_span[2] == kind and open_span[3] == place:
-                open_span[3], open_span[4] = place + 1, min(open_span[4], sure[k, at])
-            else:
-                # What doesn't begin with a first character is a piece of a span, not one.
-                _close(open_span, found)
-                open_span = [i, place, kind, place + 1, sure[k, at]] if first else None
+    for k in range(0, len(places), BATCH):
+        some = places[k:k + BATCH]
+        read = classes("".join([texts[i][s:s + READ].ljust(READ) for i, s in some])).reshape(-1, READ)
+        tags, sure = tagger.decode(read)
+        for row in np.flatnonzero(tags.any(1)).tolist():
+            i, start = some[row]
+            low = OVERLAP // 2 if start else 0
+            high = READ - OVERLAP // 2 if start + READ < len(texts[i]) else READ
+            for at in (low + np.flatnonzero(tags[row, low:high])).tolist():
+                kind, first, place = (int(tags[row, at]) - 1) // 2, tags[row, at] % 2 == 1, start + at
+                if open_span and not first and open_span[0] == i and open_span[2] == kind and open_span[3] == place:
+                    open_span[3], open_span[4] = place + 1, min(open_span[4], sure[row, at])
+                else:
+                    # What doesn't begin with a first character is a piece of a span, not one.
+                    _close(open_span, found)
+                    open_span = [i, place, kind, place + 1, sure[row, at]] if first else None
     _close(open_span, found)
     return [[(a, kind, min(b, len(text))) for a, kind, b in spans if a < len(text)] for text, spans in zip(texts, found)]
 
@@ -159,8 +207,8 @@ def find_personal_data(documents: DataFrame, tagger: Tagger | None) -> DataFrame
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         struct = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))
         for part in slices(batches):
-            texts = [t if t and SIGN.search(t) else "" for t in part.column("text").to_pylist()]
-            regular = [regular_spans(t) if t else [] for t in texts]
+            texts = [t or "" for t in part.column("text").to_pylist()]
+            regular = [regular_spans(t) if SIGN.search(t) else [] for t in texts]
             read = tagged_spans(texts, held.value) if held.value else [[] for _ in texts]
             added = [[s for s in new if not any(s[0] < b and a < s[2] for a, _, b in old)] for new, old in zip(read, regular)]
             yield pa.RecordBatch.from_arrays(

@@ -115,11 +115,58 @@ class Tagger:
             np.add.at(grads[f"in_{side}"], steps, inputs)
         return grads
 
+    def _read(self, windows: np.ndarray) -> np.ndarray:
+        """What ``_emit`` gives first, of shape (time, tags, batch), in half the time: nothing is kept for a gradient.
+
+        All gates take one tanh, as ``sigmoid(x) = (1 + tanh(x / 2)) / 2``, so states are held doubled.
+        """
+        w, steps = self.weights, np.ascontiguousarray(windows.T)
+        size, n = w["re_f"].shape[0], len(windows)
+        half = np.repeat(np.array([0.5, 1], np.float32), [3 * size, size])
+        emitted = np.empty((len(steps), w["out"].shape[1], n), np.float32)
+        emitted[:] = w["bias"].T
+        gates = np.empty((4 * size, n), np.float32)
+        enter, keep, leave, new = np.split(gates, 4)
+        for side, out, places in (("f", w["out"][:size], range(len(steps))), ("b", w["out"][size:], range(len(steps) - 1, -1, -1))):
+            given, recurrent, out = w[f"in_{side}"] * half, (w[f"re_{side}"] * half / 2).T.copy(), (out / 2).T.copy()
+            hidden, cell = np.zeros((size, n), np.float32), np.zeros((size, n), np.float32)
+            for t in places:
+                np.dot(recurrent, hidden, out=gates)
+                gates += given.take(steps[t], 0).T
+                np.tanh(gates, out=gates)
+                gates[:3 * size] += 1
+                cell *= keep
+                enter *= new
+                cell += enter
+                cell *= 0.5
+                np.tanh(cell, out=hidden)
+                hidden *= leave
+                emitted[t] += out @ hidden
+        return emitted
+
     def decode(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The best tag sequence of each window, and how probable each of its tags is."""
-        emitted = self._emit(windows)[0]
-        ahead, back = self._chains(emitted)
-        sure = np.exp(ahead + back - _log_sum(ahead[-1], 1)[:, None])
+        """The best tag sequence of each window, and how probable each of its tags is.
+
+        Probabilities are worked out for windows with a tag other than 0; they are 1 elsewhere.
+        """
+        emitted, move = self._read(windows), self.weights["move"]
+        tags, sure = np.zeros(windows.shape, np.int64), np.ones(windows.shape, np.float32)
+        # The best score of any sequence against that of 0 throughout. Few windows have a better one.
+        gain = (move - move[0, 0])[:, :, None]
+        best = emitted[0] - emitted[0, :1]
+        for given in emitted[1:]:
+            best = (best[:, None] + gain).max(0)
+            best += given - given[:1]
+        some = np.flatnonzero(best.max(0) > 0)
+        if len(some):
+            emitted = emitted[:, :, some].transpose(0, 2, 1).copy()
+            tags[some] = found = self._best(emitted)
+            ahead, back = self._chains(emitted)
+            shares = np.exp(ahead + back - _log_sum(ahead[-1], 1)[:, None])
+            sure[some] = np.take_along_axis(shares, found.T[:, :, None], 2)[:, :, 0].T
+        return tags, sure
+
+    def _best(self, emitted: np.ndarray) -> np.ndarray:
         best, came = emitted[0], []
         for given in emitted[1:]:
             options = best[:, :, None] + self.weights["move"]
@@ -127,6 +174,5 @@ class Tagger:
             best = options.max(1) + given
         path = [best.argmax(1)]
         for step in reversed(came):
-            path.append(step[np.arange(len(windows)), path[-1]])
-        tags = np.array(path[::-1])
-        return tags.T, np.take_along_axis(sure, tags[:, :, None], 2)[:, :, 0].T
+            path.append(step[np.arange(len(path[-1])), path[-1]])
+        return np.array(path[::-1]).T

@@ -151,6 +151,25 @@ def test_tagger_learns_regular_spans(documents):
     assert all(r.regular == [] and r.added == [] for r in found)
 
 
+def test_tagger_adds_irregular_spans(documents):
+    # Made-up addresses and numbers: regular ones to learn from, and others in forms that no pattern finds.
+    draw = random.Random(6)
+    letters = lambda n, of="abcdefghiklmnoprstu": "".join(draw.choices(of, k=n))
+    words = lambda: " ".join(letters(draw.randint(2, 8)) for _ in range(draw.randint(3, 40)))
+    digits = lambda n: letters(n, "0123456789")
+    texts = [f"{words()} {draw.choice([f'{letters(5)}@{letters(4)}.example.com', f'+1 ({digits(3)}) 555-{digits(4)}', digits(2)])} {words()}"
+             for _ in range(1500)]
+    tagger = personal_data.train(documents(texts))
+    spans = [f"{letters(5)} at {letters(4)} dot example dot com" if i % 2 else f"{digits(3)}-555-{digits(4)}" for i in range(100)]
+    held_out = [f"{words()} {s} {words()}" for s in spans]
+    got = {r.doc_id: [(held_out[r.doc_id][s.start:s.end], s.kind) for s in r.added]
+           for r in personal_data.find_personal_data(documents(held_out), tagger).collect()}
+    for odd, kind in ((1, 0), (0, 3)):
+        assert sum(got[i] == [(spans[i], kind)] for i in range(odd, 100, 2)) >= 30
+    plain = personal_data.find_personal_data(documents([words() for _ in range(100)]), tagger).collect()
+    assert sum(len(r.added) for r in plain) <= 2
+
+
 def test_empty_tables(documents, tokenizer_file):
     none = documents(["x"]).limit(0)
     with open(tokenizer_file, encoding="utf-8") as file:
