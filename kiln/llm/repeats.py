@@ -157,7 +157,8 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
             yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), "text": pa.array(texts, pa.binary()).cast(pa.string()),
                                               "n_words": n, "n_removed": removed})
 
-    found = repeated_stretches(documents, length)
+    found = repeated_stretches(documents, length).withColumnsRenamed({"doc_id": "_doc", "text_hash": "_hash"})
     chosen = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    return chosen.join(found, ["doc_id", "text_hash"], "left").select("doc_id", "text", "stretches").mapInArrow(
+    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_hash") == F.col("_hash"))
+    return chosen.join(found, same, "left").select("doc_id", "text", "stretches").mapInArrow(
         cut, "doc_id long, text string, n_words long, n_removed long")

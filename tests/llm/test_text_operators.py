@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from kiln.llm import bpe, line_spread, ngram_join, personal_data, phrase_index, repeats
@@ -69,6 +70,12 @@ def test_removed_passages_equal_a_count_of_all_runs(documents, length):
         assert (got[i].n_words, got[i].n_removed) == (len(words), len(gone))
 
 
+def test_repeats_are_removed_where_ids_are_missing(documents):
+    table = documents([" ".join(f"w{i}" for i in range(20))] * 2 + ["own words"]).withColumn("doc_id", F.lit(None).cast("long"))
+    got = sorted((r.text, r.n_removed) for r in repeats.remove_repeats(table, length=10).collect())
+    assert got == [("", 20), ("", 20), ("own words", 0)]
+
+
 def test_phrases_are_found_exactly_and_nearby(spark, documents):
     texts = ["x a b c d y", "a b z c d", "d c b a", None, "", "A! b, c; d"]
     items = spark.createDataFrame([(1, "a b c d"), (2, "y"), (3, None), (4, "--")], "item_id long, text string")
