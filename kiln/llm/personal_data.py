@@ -140,7 +140,7 @@ def _examples(text: str) -> Iterator[tuple[int, str, list[int]]]:
 def train(documents: DataFrame, max_windows: int = 4_800) -> Tagger | None:
     """Fit a tagger to windows of ``documents``, labelled with the regular spans in them.
 
-    At most ``max_windows`` windows are used, as many of each sort (see
+    At most ``max_windows`` different windows are used, as many of each sort (see
     ``_examples``), chosen by their hash. Returns None if no text has a regular span.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,7 +150,8 @@ def train(documents: DataFrame, max_windows: int = 4_800) -> Tagger | None:
                                               "window": pa.array([r[1] for r in rows], pa.string()),
                                               "tags": pa.array([r[2] for r in rows], pa.list_(pa.int64()))})
 
-    windows = stored(documents.select("text").mapInArrow(cut, "sort int, window string, tags array<long>"), "windows")
+    windows = stored(documents.select("text").mapInArrow(cut, "sort int, window string, tags array<long>")
+                     .groupBy("sort", "window").agg(F.min("tags").alias("tags")), "windows")
     rows = [row for sort in range(4) for row in windows.filter(F.col("sort") == sort).orderBy(
         F.xxhash64("window"), "tags").limit(max_windows // 4).collect()]
     if not any(r.sort == 0 for r in rows):

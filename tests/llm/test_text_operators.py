@@ -177,6 +177,15 @@ def test_tagger_adds_irregular_spans(documents):
     assert sum(len(r.added) for r in plain) <= 2
 
 
+def test_copies_do_not_fill_the_training_sample(documents, monkeypatch):
+    seen = []
+    monkeypatch.setattr(personal_data.Tagger, "fit", lambda self, windows, tags, **_: seen.extend(map(bytes, windows)))
+    # Made-up addresses: one text in many copies, and others.
+    personal_data.train(documents(["a@b.example.com"] * 300 + [f"ab{i}@b.example.com" for i in range(60)]), max_windows=280)
+    # A window may be taken once for each of the four sorts.
+    assert len(set(seen)) > 60 and max(Counter(seen).values()) <= 4
+
+
 def test_empty_tables(documents, tokenizer_file):
     none = documents(["x"]).limit(0)
     with open(tokenizer_file, encoding="utf-8") as file:
