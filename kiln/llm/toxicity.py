@@ -269,13 +269,15 @@ def _met(key: str) -> _Met:
 
 def _spelled(words: Words) -> Iterator[tuple[int, str]]:
     """Row and letters of every run of three or more words of one character, as in ``s p e l l``."""
-    single = words.end - words.start == 1
+    # Bytes that begin a character, counted up to each place.
+    begun = np.append(0, np.cumsum((words.raw & 0xC0) != 0x80))
+    single = begun[words.end] - begun[words.start] == 1
     change = np.flatnonzero(np.diff(np.concatenate([[False], single, [False]]).astype(np.int8)))
     for a, b in zip(change[::2], change[1::2]):
         cuts = [a, *(np.flatnonzero(np.diff(words.row[a:b])) + a + 1), b]
         for i, j in zip(cuts, cuts[1:]):
             if j - i >= 3:
-                yield int(words.row[i]), bytes(words.raw[words.start[i:j]]).decode()
+                yield int(words.row[i]), b"".join(words.raw[x:y].tobytes() for x, y in zip(words.start[i:j], words.end[i:j])).decode()
 
 
 def score(documents: DataFrame, model: Model | None) -> DataFrame:

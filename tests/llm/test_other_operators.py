@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from kiln.llm import chat, hnsw, metadata_shards, toxicity
+from kiln.llm.words import SPACE, split_words
 
 
 def test_toxic_words_are_learned_and_seen_through_disguise(documents, spark):
@@ -24,6 +26,12 @@ def test_toxic_words_are_learned_and_seen_through_disguise(documents, spark):
     assert min(got[:4]) >= 0.7 > 0.5 > max(got[4:])
 
 
+def test_letters_of_several_bytes_are_put_together():
+    # Made-up insults, spelled with spaces.
+    words = split_words(pa.array(["a z ö n k é r!", "д у р к а", "no run", "é"]), SPACE)
+    assert list(toxicity._spelled(words)) == [(0, "azönké"), (1, "дурка")]
+
+
 def test_table_of_sequences_equals_the_kernel():
     marks = ["zonker", "wazzock", "hello"]
     model = toxicity.Model(marks, np.array([1.0, -0.5, 0.25]), 0.1)
