@@ -31,9 +31,13 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares 80 % of its five-word runs, the one of smallest id."""
+    """One document of each group that shares 80 % of its five-word runs, the one of smallest id.
+
+    A row that is given more than once, with the same id and text, stays once.
+    """
     groups = ngram_join.similar_documents(docs, n=5, percent=80)
-    return docs.join(groups.filter("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(groups.filter("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti")
+    return kept.withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from kiln.llm import bpe, line_spread, ngram_join, personal_data, phrase_index, repeats
 
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
@@ -76,6 +77,13 @@ def test_repeats_are_removed_where_ids_are_missing(documents):
     assert got == [("", 20), ("", 20), ("own words", 0)]
 
 
+def test_a_row_given_twice_is_a_near_duplicate(spark, documents):
+    texts = ["a b c d e f g", "a b c d e f g", "h i j k l m n"]
+    table = documents(texts)
+    got = corpus_pipeline.drop_near_duplicates(spark, table.union(table), "").collect()
+    assert sorted(r.doc_id for r in got) == [0, 2]
+
+
 def test_phrases_are_found_exactly_and_nearby(spark, documents):
     texts = ["x a b c d y", "a b z c d", "d c b a", None, "", "A! b, c; d"]
     items = spark.createDataFrame([(1, "a b c d"), (2, "y"), (3, None), (4, "--")], "item_id long, text string")
