@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm import (bpe, chat, hnsw, line_spread, metadata_shards, ngram_join, personal_data, phrase_index, repeats,
-                      toxicity)
+from kiln.llm import (bpe, chat, hnsw, line_spread, metadata_shards, ngram_join, personal_data, phrase_index, phrases,
+                      repeats, token_files, toxicity)
+from kiln.session import run_dir
 from kiln.sources import read_table
 
 
@@ -93,3 +94,16 @@ def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
               for k, name in enumerate(personal_data.KINDS)]
     return found.select("doc_id", *counts, F.sha2(written("regular"), 256).alias("base_sha256"),
                         written(F.array_sort(F.concat("regular", "added"))).alias("spans"))
+
+
+def language_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose two or three words stand together most for their own frequency."""
+    return phrases.collocations(read_table(spark, base_dir, "documents"))
+
+
+def token_file_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all documents to token files, and return from these where each document lies and the checksum of its tokens."""
+    folder = run_dir(spark, "token_files")
+    definition = tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    token_files.write_tokens(read_table(spark, base_dir, "documents"), definition, folder, end_id=2)
+    return token_files.read_tokens(spark, folder, with_ids=False)

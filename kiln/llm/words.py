@@ -31,6 +31,9 @@ def _byte_set(*ranges: tuple[int, int]) -> np.ndarray:
 # Bytes that separate words: ASCII white space, or everything in ASCII but a-z and 0-9.
 SPACE = _byte_set((0x20, 0x20), (0x09, 0x0D))
 NOT_ALPHANUMERIC = _byte_set((0x00, 0x2F), (0x3A, 0x60), (0x7B, 0x7F))
+# Space and tab; punctuation and line ends that no phrase crosses.
+BLANK = _byte_set((0x20, 0x20), (0x09, 0x09))
+PHRASE_END = _byte_set((0x0A, 0x0D), *[(ord(c), ord(c)) for c in ".,;:!?"])
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
@@ -93,9 +96,13 @@ def split_words(texts: pa.Array, separators: np.ndarray = SPACE, lower: bool = F
     begins[edges] = inside[edges]
     edges = offsets[1:][filled] - 1
     closes[edges] = inside[edges]
-    start, end = np.flatnonzero(begins), np.flatnonzero(closes) + 1
+    return row_words(raw, offsets, np.flatnonzero(begins), np.flatnonzero(closes) + 1)
+
+
+def row_words(raw: np.ndarray, offsets: np.ndarray, start: np.ndarray, end: np.ndarray) -> Words:
+    """Words from ``start`` to ``end`` of texts that begin and end at ``offsets``."""
     first = np.searchsorted(start, offsets)
-    row = np.repeat(np.arange(len(texts)), np.diff(first))
+    row = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
     return Words(raw, row, start, end, run_codes(_BYTE_CODES[raw], start, end), first)
 
 
