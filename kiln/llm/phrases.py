@@ -30,7 +30,7 @@ RANK_PARTS = 64
 
 BATCH_ROWS = 100_000
 
-COUNTS = "lang string, phrase string, size int, n long"
+COUNTS = "lang string, first string, third string, n long"
 
 
 class Side:
@@ -83,8 +83,8 @@ class PhraseIndex:
         word = 1 + np.flatnonzero(count[1:])
         return Phrases([word], count[word], self.forward.first[word], self.backward.first[word])
 
-    def extend(self, phrases: Phrases, left: bool) -> Phrases:
-        """Every phrase with one more word at its left or right end."""
+    def extend(self, phrases: Phrases, left: bool) -> tuple[Phrases, Phrases]:
+        """Every phrase with one more word at its left or right end, and how often phrases stand where their piece ends."""
         side, begin, other = ((self.forward, phrases.forward, phrases.backward) if left
                               else (self.backward, phrases.backward, phrases.forward))
         size = len(phrases.words) + 1
@@ -98,28 +98,22 @@ class PhraseIndex:
         if size < self.depth:
             # In the other order the longer phrases share the old phrase's interval, in order of the added word.
             shared = (other[number] + np.cumsum(count) - count - skipped[number])[inside]
+        bare = Phrases([column[number[~inside]] for column in phrases.words], count[~inside], None, None)
         number, word, count = number[inside], word[inside], count[inside]
         if size < self.depth - 1:
             own = side.begin(word, begin[number])
         words = [column[number] for column in phrases.words]
-        return Phrases([word, *words] if left else [*words, word], count, *((own, shared) if left else (shared, own)))
+        return Phrases([word, *words] if left else [*words, word], count, *((own, shared) if left else (shared, own))), bare
 
-    def phrases(self) -> Iterator[Phrases]:
-        """All phrases of 1 to ``depth`` words, grown at the left and right end in turn."""
-        found = self.single_words()
-        yield found
-        for size in range(2, self.depth + 1):
-            found = self.extend(found, left=size % 2 == 0)
-            yield found
 
-
-def count_phrases(documents: DataFrame, depth: int = 3) -> DataFrame:
-    """How often each phrase of 1 to ``depth`` words occurs in each shard: ``lang``, ``phrase``, ``size`` and ``n``.
+def count_phrases(documents: DataFrame) -> DataFrame:
+    """Counts of each shard's words, word pairs, and words that follow a pair: ``lang``, ``first``, ``third`` and ``n``.
 
     Needs ``text`` (null: no words) and ``lang`` (null: ``und``). A-Z are
     lower-cased. Spaces and tabs separate words; ``.,;:!?`` and line ends
-    separate pieces, which no phrase crosses. A phrase has a row for each shard
-    that holds it, and a row of size 0 has the shard's number of words, so
+    separate pieces, which no phrase crosses. ``first`` is a word, or a pair with
+    the word that follows it as ``third`` (null where the piece ends). An empty
+    ``first`` has the number of all words. Every shard has rows of its own, so
     callers add them up.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,15 +123,27 @@ def count_phrases(documents: DataFrame, depth: int = 3) -> DataFrame:
                 shards[lang.as_py()].add(batch.filter(pc.equal(batch.column("lang"), lang)).column("text"))
             while sum(shard.size for shard in shards.values()) >= SHARD_WORDS:
                 largest = max(shards, key=lambda lang: shards[lang].size)
-                yield from shards.pop(largest).counts(largest, depth)
+                yield from shards.pop(largest).counts(largest)
         for lang, shard in shards.items():
-            yield from shard.counts(lang, depth)
+            yield from shard.counts(lang)
 
     return documents.select("text", F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang")).mapInArrow(run, COUNTS)
 
 
-def collocations(documents: DataFrame, depth: int = 3, least: int = 10, covered: int = 50, top: int = 2000) -> DataFrame:
-    """The ``top`` phrases of each language whose words keep company most: 2 to ``depth`` words, found ``least`` times.
+def frequent_phrases(documents: DataFrame, least: int) -> DataFrame:
+    """Phrases of one to three words that occur ``least`` times: ``lang``, ``phrase``, ``size`` and ``n``; size 0 counts all words."""
+    # Shards have added up their own counts, so the rows are dealt out as they are.
+    # A pair and all that follows it meet in one task, and the pair's count is their sum.
+    dealt = count_phrases(documents).repartition("lang", "first")
+    both = F.when(F.col("third").isNull(), F.array("third")).otherwise(F.array(F.lit(None), "third"))
+    size = F.when(F.col("third").isNotNull(), 3).when(F.col("first") == "", 0).when(F.col("first").contains(" "), 2).otherwise(1)
+    return (dealt.select("lang", "first", F.explode(both).alias("third"), "n")
+            .groupBy("lang", "first", "third").agg(F.sum("n").alias("n")).filter((F.col("n") >= least) | (F.col("first") == ""))
+            .select("lang", F.concat_ws(" ", "first", "third").alias("phrase"), size.alias("size"), "n"))
+
+
+def collocations(documents: DataFrame, least: int = 10, covered: int = 50, top: int = 2000) -> DataFrame:
+    """The ``top`` phrases of each language whose words keep company most: two or three words, found ``least`` times.
 
     A phrase that occurs ``a`` times is cut in two, and the parts occur ``l`` and
     ``r`` times. Its ``score`` is 1000000 a a / (l r), rounded down, at the cut
@@ -148,8 +154,7 @@ def collocations(documents: DataFrame, depth: int = 3, least: int = 10, covered:
     Repeated rows count each time; other columns are ignored; without words
     there are no rows.
     """
-    counts = stored(count_phrases(documents, depth).groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
-                    .filter((F.col("size") == 0) | (F.col("n") >= least)), "phrase_counts")
+    counts = stored(frequent_phrases(documents, least), "phrase_counts")
     frequent = counts.filter("size > 0").select("lang", "phrase", "size", F.col("n").alias("a"))
     cuts = frequent.filter("size > 1").select("*", F.explode(F.sequence(F.lit(1), F.col("size") - 1)).alias("k")).select(
         "lang", "phrase", "a", "k", F.expr("substring_index(phrase, ' ', k)").alias("left"),
@@ -162,9 +167,8 @@ def collocations(documents: DataFrame, depth: int = 3, least: int = 10, covered:
     lowest = (cuts.join(left, ["lang", "left"]).join(right, ["lang", "right"])
               .groupBy("lang", "phrase", "a").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
               .select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score"))
-    inner = F.expr("flatten(transform(sequence(2, size - 1), m -> transform(sequence(1, size - m + 1), "
-                   "i -> array_join(slice(split(phrase, ' '), i, m), ' '))))")
-    around = (frequent.filter("size > 2").select("lang", F.explode(inner).alias("phrase"), "a")
+    pairs = F.expr("array(substring_index(phrase, ' ', 2), substring_index(phrase, ' ', -2))")
+    around = (frequent.filter("size = 3").select("lang", F.explode(pairs).alias("phrase"), "a")
               .groupBy("lang", "phrase").agg(F.max("a").alias("longer")))
     kept = lowest.join(around, ["lang", "phrase"], "left").filter(F.coalesce(100 * F.col("longer") < covered * F.col("a"), F.lit(True)))
     best_first = [F.desc("score"), F.desc("a"), "phrase"]
@@ -230,19 +234,25 @@ class Shard:
         self.parts += [np.insert(number, cut, 0).astype(np.int32), np.zeros(1, np.int32)]
         self.size += len(number)
 
-    def counts(self, lang: str, depth: int) -> Iterator[pa.RecordBatch]:
-        """The number of words, then every phrase with its count."""
+    def counts(self, lang: str) -> Iterator[pa.RecordBatch]:
+        """The rows of :func:`count_phrases`."""
         if not self.size:
             return
-        yield _rows(lang, pa.array([""]), 0, np.array([self.size]))
-        names = pa.array(self.texts)
-        for phrases in PhraseIndex(np.concatenate(self.parts), depth).phrases():
-            for begin in range(0, len(phrases.count), BATCH_ROWS):
-                columns = [names.take(pa.array(c[begin:begin + BATCH_ROWS])) for c in phrases.words]
-                joined = pc.binary_join_element_wise(*columns, " ") if len(columns) > 1 else columns[0]
-                yield _rows(lang, joined, len(columns), phrases.count[begin:begin + BATCH_ROWS])
-
-
-def _rows(lang: str, phrases: pa.Array, size: int, count: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([lang] * len(phrases)), phrases, pa.array(np.full(len(phrases), size, np.int32)),
-                                       pa.array(count.astype(np.int64))], ["lang", "phrase", "size", "n"])
+        index = PhraseIndex(np.concatenate(self.parts), 3)
+        names, words = pa.array(self.texts), index.single_words()
+        self.parts.clear()
+        yield from _rows(lang, names, Phrases([np.zeros(1, np.int64)], np.array([self.size]), None, None))
+        yield from _rows(lang, names, words)
+        pairs = index.extend(words, left=True)[0]
+        for found in index.extend(pairs, left=False):
+            yield from _rows(lang, names, found)
+
+
+def _rows(lang: str, names: pa.Array, phrases: Phrases) -> Iterator[pa.RecordBatch]:
+    for begin in range(0, len(phrases.count), BATCH_ROWS):
+        first, *others = (names.take(pa.array(column[begin:begin + BATCH_ROWS])) for column in phrases.words)
+        if others:
+            first = pc.binary_join_element_wise(first, others[0], " ")
+        third = others[1] if len(others) > 1 else pa.nulls(len(first), pa.string())
+        count = pa.array(phrases.count[begin:begin + BATCH_ROWS].astype(np.int64))
+        yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(first)), first, third, count], ["lang", "first", "third", "n"])

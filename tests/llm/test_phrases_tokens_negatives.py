@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import zlib
+from collections import Counter
 
 import duckdb
 import numpy as np
@@ -27,15 +28,21 @@ def test_phrase_index_finds_all_phrases():
     rng = np.random.default_rng(1)
     words = np.append(0, rng.integers(0, 4, 400)).astype(np.int32)
     words = np.append(words, 0).astype(np.int32)
-    for depth in (1, 2, 3, 5):
-        found = {tuple(w): n for p in phrases.PhraseIndex(words, depth).phrases() for *w, n in zip(*p.words, p.count)}
-        plain = {}
+    for depth in (2, 3, 5):
+        index = phrases.PhraseIndex(words, depth)
+        found, ended = index.single_words(), []
         for size in range(1, depth + 1):
+            plain, last = Counter(), Counter()
             for i in range(len(words) - size + 1):
                 run = tuple(words[i:i + size].tolist())
                 if 0 not in run:
-                    plain[run] = plain.get(run, 0) + 1
-        assert found == plain
+                    plain[run] += 1
+                    last[run] += words[i + size] == 0
+            assert {tuple(w): n for *w, n in zip(*found.words, found.count)} == plain
+            if size < depth:
+                left = size % 2 == 1
+                found, ended = index.extend(found, left)
+                assert left or {tuple(w): n for *w, n in zip(*ended.words, ended.count)} == +last
 
 
 def test_collocations_equal_reference_sql(spark, documents, monkeypatch):
@@ -57,8 +64,8 @@ def test_collocations_equal_reference_sql(spark, documents, monkeypatch):
 
 
 def test_scores_past_64_bits(spark, monkeypatch):
-    counts = [("x", "", 0, 10**13), ("x", "a", 1, 4 * 10**12), ("x", "b", 1, 3 * 10**12), ("x", "a b", 2, 2 * 10**12 + 1)]
-    monkeypatch.setattr(phrases, "count_phrases", lambda documents, depth: spark.createDataFrame(counts, phrases.COUNTS))
+    counts = [("x", "", None, 10**13), ("x", "a", None, 4 * 10**12), ("x", "b", None, 3 * 10**12), ("x", "a b", None, 2 * 10**12 + 1)]
+    monkeypatch.setattr(phrases, "count_phrases", lambda documents: spark.createDataFrame(counts, phrases.COUNTS))
     a = 2 * 10**12 + 1
     assert phrases.collocations(None).first().score == 10**6 * a * a // (12 * 10**24)
 
@@ -67,7 +74,7 @@ def test_pieces_encode_like_whole_texts(definition):
     library, encoder = Tokenizer.from_str(definition), token_files.PieceEncoder(definition)
     rng = random.Random(5)
     parts = ["a", "B", "é", " ", "  ", "\n", "\t", " ", " ", "　", "。", "д", "'s", "1", "!", "<|endoftext|>",
-             "\x00", "\x85", "\x1f", "😀", "—", " t"]
+             "\x00", "\x85", "\x1f", "'", "<|end", ".", "\r\n", "÷", "😀", "—", " t"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 14))) for _ in range(5000)]
     ids, ends = encoder.encode(pa.array(texts))
     assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == [
@@ -76,17 +83,16 @@ def test_pieces_encode_like_whole_texts(definition):
 
 def test_numbers_survive_packing():
     numbers = np.array([0, 255, 256, 65535, 65536, 2**24 - 1, 2**24, 2**32 - 1, 7], np.uint32)
-    for some in (numbers, numbers[:4], numbers[:1], numbers[:0]):
-        control, data = (np.frombuffer(part, np.uint8) for part in token_files.pack(some))
-        found, taken = token_files.unpack(control, data)
-        assert len(control) == -(-len(some) // 4)
-        assert found[:len(some)].tolist() == some.tolist() and taken >= len(data)
+    at = np.array([0, 1, 2, 4, 5, 6, 7, 8, 13])
+    control, data, length = token_files.pack(numbers, at, 16)
+    assert len(control) == 4 and length.tolist() == [1, 1, 2, 2, 3, 3, 4, 4, 1] and len(data) == 21
+    assert token_files.unpack(control, data, at).tolist() == numbers.tolist()
 
 
 @pytest.mark.parametrize("file_tokens", [10, 8_000_000])
 def test_token_files_hold_every_document(spark, documents, definition, monkeypatch, file_tokens):
     monkeypatch.setattr(token_files, "FILE_TOKENS", file_tokens)
-    monkeypatch.setattr(token_files, "DECODED_AT_ONCE", 8)
+    monkeypatch.setattr(token_files, "AT_ONCE", 8)
     texts = ["one two three", None, "", "x" * 3000, "one two three", "<|endoftext|> a\n\nb", "é" * 40]
     rows = documents(texts).withColumn("doc_id", F.when(F.col("doc_id") != 2, 10 - F.col("doc_id")))
     rows = rows.union(rows.filter("doc_id = 10"))
