@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from kiln.llm.bpe import spans
+from kiln.operators.ordering import range_bucket
 from kiln.session import run_dir
 from kiln.llm.words import Known, Words, row_words, slices, utf8_bytes
 
@@ -229,8 +230,10 @@ def write_tokens(documents: DataFrame, definition: str, folder: str, end_id: int
             yield _file(parts, held.value, partition, number)
 
     place = ["doc_id", "file", "row"]
+    # Bounds from the ids alone, so that nothing is packed just to find them.
+    part = F.when(F.col("doc_id").isNull(), 0).otherwise(range_bucket(encoded, "doc_id", files))
     (encoded.select("doc_id", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"), "ids")
-     .mapInArrow(packed, ", ".join(f"{name} {kind}" for name, kind in PACKED.items())).repartitionByRange(files, *place).sortWithinPartitions(*place)
+     .mapInArrow(packed, ", ".join(f"{name} {kind}" for name, kind in PACKED.items())).repartitionById(files + 1, part).sortWithinPartitions(*place)
      .mapInArrow(joined, "content binary").select(F.col("content").cast("string"))
      .write.option("maxRecordsPerFile", 1).option("compression", "none").text(folder))
 
