@@ -13,6 +13,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kiln.session import run_dir
+
 
 def clustered(df: DataFrame, by: Sequence[str]) -> DataFrame:
     """Rows clustered by the values of ``by`` for a partitioned write.
@@ -86,6 +88,13 @@ def report_name(prefix: str, as_of: datetime) -> str:
     return f"{prefix}_{as_of.strftime('%Y%m%d_%H%M%S')}"
 
 
+def _write_line(spark, path: str, text: str) -> None:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    stream = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(target)
+    stream.write(f"{text}\n".encode())
+    stream.close()
+
+
 def write_report(df: DataFrame, line: Column, path: str, title: str, as_of: datetime,
                  order_by: Sequence[str | Column] = (), empty_message: str = "No rows.",
                  footer: Sequence[Column] = ()) -> str:
@@ -93,29 +102,20 @@ def write_report(df: DataFrame, line: Column, path: str, title: str, as_of: date
 
     ``line`` formats one row (for example with ``format_string``). When
     ``df`` has no rows the body is ``empty_message``. ``footer`` holds
-    aggregate columns (one row, for example totals) printed after the body.
-    Lines are globally ordered; the parts of the written folder read in order.
+    aggregate columns (for example totals), each a line after the body. The rows are
+    first written to the work folder, so they are computed once. Lines are
+    globally ordered; the files of the written folder read in order of their
+    names.
     """
-    stamp = as_of.strftime("%Y-%m-%d %H:%M:%S")
     spark = df.sparkSession
-    header = spark.range(1).select(
-        F.lit(0).alias("_part"), F.lit(0).cast("long").alias("_seq"),
-        F.lit(f"{title} ({stamp})").alias("value"))
-    ordered = df if not order_by else df.orderBy(*order_by)
-    body = ordered.select(line.alias("value")).withColumn(
-        "_seq", F.monotonically_increasing_id()).select(
-        F.lit(1).alias("_part"), "_seq", "value")
-    empty = (df.agg(F.count(F.lit(1)).alias("n")).filter("n = 0")
-             .select(F.lit(1).alias("_part"), F.lit(0).cast("long").alias("_seq"),
-                     F.lit(empty_message).alias("value")))
-    parts = [header, body, empty]
-    if footer:
-        tail = df.agg(*[c.alias(f"_f{i}") for i, c in enumerate(footer)])
-        parts.append(tail.select(F.lit(2).alias("_part"), F.lit(0).cast("long").alias("_seq"),
-                                 F.concat_ws("\n", *[F.col(f"_f{i}") for i in range(len(footer))])
-                                 .alias("value")))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    out.orderBy("_part", "_seq").select("value").write.mode("errorifexists").text(path)
+    rows = spark.read.schema(df.schema).parquet(write_snapshot(df, run_dir(spark, "report_rows")))
+    found = rows.agg(F.count(F.lit(1)), *footer).first()
+    ordered = rows.orderBy(*order_by) if order_by else rows
+    ordered.select(line.cast("string").alias("value")).write.mode("errorifexists").text(path)
+    ending = [text for text in found[1:] if text is not None]
+    _write_line(spark, f"{path}/head.txt", f"{title} ({as_of.strftime('%Y-%m-%d %H:%M:%S')})")
+    if not found[0]:
+        ending.insert(0, empty_message)
+    if ending:
+        _write_line(spark, f"{path}/tail.txt", "\n".join(ending))
     return path
