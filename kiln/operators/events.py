@@ -250,6 +250,39 @@ def inactive_users(events: DataFrame, as_of: date, user: str = "user_id", ts: st
     ).select(user, "registration_date", "last_activity")
 
 
+def archive_moves(events: DataFrame, until: date, after: date | None = None, user: str = "user_id", ts: str = "event_time",
+                  registration: str = "user_info.registration_date", age_days: int = 30, idle_days: int = 14) -> DataFrame:
+    """When daily runs would archive each user, from the day after ``after`` to ``until``.
+
+    A run archives a user as :func:`inactive_users` finds them, among events before
+    its midnight that no earlier run has archived; a user who comes back is
+    judged by the new events alone. Returns ``run_date`` and the dates ``since``
+    to ``upto`` of the events moved, with their number ``docs``. Events are first
+    reduced to one row per user and day, so a user's history is folded in one
+    pass however busy the user is.
+    """
+    reg = F.col(registration)
+    days = events.groupBy(user, utc_date(ts).alias("day")).agg(
+        F.count(F.lit(1)).alias("docs"), utc_date(F.min_by(reg, F.when(reg.isNotNull(), F.struct(F.col(ts), reg)))).alias("reg"))
+    days = days.filter(F.col("day") < F.lit(until)).groupBy(user).agg(F.array_sort(F.collect_list(F.struct("day", "docs", "reg"))).alias("days"))
+
+    def due(day: str) -> str:
+        return f"date_add(s.upto, {idle_days + 1}) <= {day} and date_add(s.reg, {age_days + 1}) <= {day}"
+
+    first = f"date '{after + timedelta(days=1)}'" if after else "cast(null as date)"
+    moved = (f"concat(s.moves, array(named_struct('run_date', greatest(date_add(s.upto, {idle_days + 1}), "
+             f"date_add(s.reg, {age_days + 1}), {first}), 'since', s.since, 'upto', s.upto, 'docs', s.docs)))")
+    moves = F.expr(f"""aggregate(days,
+        named_struct('since', cast(null as date), 'upto', cast(null as date), 'reg', cast(null as date), 'docs', 0L,
+                     'moves', cast(array() as array<struct<run_date: date, since: date, upto: date, docs: bigint>>)),
+        (s, e) -> if({due('e.day')},
+            named_struct('since', e.day, 'upto', e.day, 'reg', e.reg, 'docs', e.docs, 'moves', {moved}),
+            named_struct('since', coalesce(s.since, e.day), 'upto', e.day, 'reg', coalesce(s.reg, e.reg),
+                         'docs', s.docs + e.docs, 'moves', s.moves)),
+        s -> if({due(f"date '{until}'")}, {moved}, s.moves))""")
+    return days.select(user, F.explode(moves).alias("m")).select(user, "m.*")
+
+
 def expire_rows(table: DataFrame, ts: Column, days: int, as_of: datetime) -> DataFrame:
     """Keep rows with ``ts + days > as_of``; the rest have expired."""
     age = F.unix_micros(utc_instant(as_of)) - F.unix_micros(ts)

@@ -49,6 +49,15 @@ def range_bucket(df: DataFrame, key: str, ranges: int | None = None,
     return F.when(F.col(key).isNull(), F.lit(len(bounds) + 1)).otherwise(bucket)
 
 
+def _null_safe_join(df: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on equal keys, where NULL equals NULL."""
+    renamed = other.withColumnsRenamed({k: f"_other_{k}" for k in keys})
+    same = F.lit(True)
+    for k in keys:
+        same &= F.col(k).eqNullSafe(F.col(f"_other_{k}"))
+    return df.join(renamed, same, how).drop(*[f"_other_{k}" for k in keys])
+
+
 def ordered_lag(df: DataFrame, order: str, value: str | Sequence[str], alias: str | None = None,
                 partition: Sequence[str] = (), ranges: int | None = None) -> DataFrame:
     """Add the previous row's values in ``order`` order within ``partition``.
@@ -74,7 +83,7 @@ def ordered_lag(df: DataFrame, order: str, value: str | Sequence[str], alias: st
     ).select(*part, "_b", "_carry")
     if not part:
         carry = F.broadcast(carry)
-    out = local.join(carry, [*part, "_b"], "left")
+    out = _null_safe_join(local, carry, [*part, "_b"], "left")
     prev = F.when(F.col("_rn") == 1, F.col("_carry")).otherwise(F.col("_pv"))
     out = out.withColumn("_prev", prev)
     out = out.withColumns({n: F.col("_prev")[v] for n, v in zip(names, values)})
@@ -87,7 +96,7 @@ def ordered_number(df: DataFrame, order: str, alias: str = "number", partition:
 
     Like :func:`ordered_lag` it splits a hot partition key into ranges of
     ``order``; a range's numbers follow the row counts of the ranges before it.
-    ``order`` must not repeat within a partition, and partition keys not be NULL.
+    ``order`` must not repeat within a partition. NULL is a partition key like others.
     """
     part = list(partition)
     bucketed = df.withColumn("_b", range_bucket(df, order, ranges))
@@ -95,10 +104,27 @@ def ordered_number(df: DataFrame, order: str, alias: str = "number", partition:
     earlier = Window.partitionBy(*part).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (bucketed.groupBy(*part, "_b").agg(F.count(F.lit(1)).alias("_n"))
                .select(*part, "_b", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off")))
-    return (local.join(offsets, [*part, "_b"])
+    return (_null_safe_join(local, offsets, [*part, "_b"], "inner")
             .withColumn(alias, (F.col("_r") + F.col("_off")).cast("bigint")).drop("_b", "_r", "_off"))
 
 
+def ordered_total(df: DataFrame, order: str, value: str, alias: str, partition: Sequence[str] = (),
+                  ranges: int | None = None) -> DataFrame:
+    """Add the running sum of ``value`` up to each row, in ``order`` order within ``partition``.
+
+    Ranges of ``order`` are summed apart, and each adds the total of those before
+    it, so a hot partition key is spread over many tasks.
+    """
+    part = list(partition)
+    bucketed = df.withColumn("_b", range_bucket(df, order, ranges))
+    local = bucketed.withColumn("_s", F.sum(value).over(Window.partitionBy(*part, "_b").orderBy(order)))
+    earlier = Window.partitionBy(*part).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (bucketed.groupBy(*part, "_b").agg(F.sum(value).alias("_n"))
+               .select(*part, "_b", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off")))
+    return (_null_safe_join(local, offsets, [*part, "_b"], "inner")
+            .withColumn(alias, F.col("_s") + F.col("_off")).drop("_b", "_s", "_off"))
+
+
 def ordered_rank(df: DataFrame, key: str, alias: str = "rank", descending: bool = True,
                  ranges: int | None = None) -> DataFrame:
     """SQL ``rank()`` over the whole table by ``key`` (NULLs last, sharing a rank).

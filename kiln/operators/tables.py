@@ -20,17 +20,28 @@ from kiln.operators.relational import pick_per_key, split_by_keys
 from kiln.sources.writers import write_csv
 
 
-def append_rows(table: DataFrame, rows: DataFrame,
-                defaults: Mapping[str, Column] | None = None) -> DataFrame:
-    """Append rows; columns they lack take ``defaults`` (else NULL)."""
-    filled = rows
-    for name, value in (defaults or {}).items():
-        if name not in filled.columns:
-            filled = filled.withColumn(name, value)
-        else:
-            filled = filled.withColumn(name, F.coalesce(F.col(name), value))
-    return table.unionByName(filled.select(*[c for c in table.columns if c in filled.columns]),
-                             allowMissingColumns=True)
+def number_rows(rows: DataFrame, order: str, last_id: int = 0, alias: str = "id") -> DataFrame:
+    """Rows to append to a table with serial ids: numbered on from ``last_id`` without gaps, in order of a unique column."""
+    return ordered_number(rows, order, alias).withColumn(alias, F.col(alias) + last_id)
+
+
+def audit_since(states: DataFrame | None, changes: DataFrame, key: str, seq: str, fields: Sequence[str],
+                update_op: str = "update") -> tuple[DataFrame, DataFrame]:
+    """Audit rows of new changes against stored last states, and the states after them.
+
+    ``states`` has the key, ``seq`` and the fields. An update of a known key
+    gives a row for each field that differs from the state before it, with its
+    ``place`` in order of ``seq`` and field. Only the new changes and the states are read.
+    """
+    columns = [key, seq, *fields]
+    rows = changes if states is None else changes.unionByName(states.select(*columns), allowMissingColumns=True)
+    known = ordered_lag(rows, seq, [seq, *fields], partition=[key]).filter(
+        (F.col("op") == update_op) & F.col(f"prev_{seq}").isNotNull())
+    diffs = _field_changes([F.col(f"prev_{f}") for f in fields], [F.col(f) for f in fields], fields)
+    found = known.select(*changes.columns, F.explode(diffs).alias("_d")).select(*changes.columns, "_d.*")
+    number = F.array_position(F.array(*map(F.lit, fields)), F.col("field_changed"))
+    return (found.withColumn("place", F.col(seq) * len(fields) + number),
+            pick_per_key(rows.select(*columns), [key], [seq], last=True))
 
 
 def upsert(table: DataFrame | None, rows: DataFrame, key: Sequence[str],

@@ -9,13 +9,15 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kiln.functions.dates import utc_date
 from kiln.operators import events as ev
 from kiln.plans.common import latest_instant
 from kiln.session import run_dir
-from kiln.sources import read_table, write_snapshot
+from kiln.sources import read_table, table_files, write_snapshot
+from kiln.streaming import action_store, rollup
 
 RETENTION_COLUMNS = ["cohort_date", "cohort_size", "returned_users", "retention_pct"]
 ROLLUP_COLUMNS = ["event_date", "event_type", "unique_users", "points_total", "actions"]
@@ -56,6 +58,24 @@ WHERE event_time + INTERVAL 30 DAY > (SELECT MAX(event_time) FROM user_actions)
 """
 
 
+ACTION_STORE_LIFECYCLE_SQL = f"""
+WITH raw AS (SELECT CAST(timezone('UTC', event_time) AS DATE) AS event_date, event_type, COUNT(*)::BIGINT AS raw_rows
+             FROM ({ACTION_EXPIRY_SQL}) GROUP BY 1, 2)
+SELECT d.*, COALESCE(raw_rows, 0) AS raw_rows FROM ({DAILY_ACTION_ROLLUP_SQL}) d LEFT JOIN raw USING (event_date, event_type)
+WHERE CAST(event_date AS TIMESTAMP) + INTERVAL 180 DAY > (SELECT timezone('UTC', MAX(event_time)) FROM user_actions)
+"""
+
+PURCHASE_FUNNEL_SQL = """
+WITH a AS (SELECT user_id, event_type, event_time AS t, CAST(timezone('UTC', event_time) AS DATE) AS event_date FROM user_actions),
+v AS (SELECT event_date, user_id, MIN(t) AS t FROM a WHERE event_type = 'view_item' GROUP BY ALL),
+c AS (SELECT event_date, user_id, MIN(a.t) AS t FROM a JOIN v USING (event_date, user_id)
+      WHERE event_type = 'add_to_cart' AND a.t >= v.t GROUP BY ALL),
+p AS (SELECT DISTINCT event_date, user_id FROM a JOIN c USING (event_date, user_id) WHERE event_type = 'purchase' AND a.t >= c.t)
+SELECT event_date, COUNT(*)::BIGINT AS viewers, COUNT(c.user_id)::BIGINT AS cart_users, COUNT(p.user_id)::BIGINT AS buyers
+FROM v LEFT JOIN c USING (event_date, user_id) LEFT JOIN p USING (event_date, user_id) GROUP BY event_date
+"""
+
+
 def _actions(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "user_actions")
 
@@ -112,3 +132,34 @@ def action_expiry(spark: SparkSession, base_dir: str, as_of: datetime | None = N
     write_snapshot(kept, f"{out}/action_states", partition_by=["event_date"])
     return spark.read.parquet(f"{out}/user_actions").select(
         "user_id", "event_type", "points_spent", "event_time")
+
+
+def purchase_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC day, the users who viewed an item, then put one in the cart, then purchased.
+
+    A user's day is one row with its first view, its last purchase and its
+    distinct cart times (whole seconds, so at most 86,400), however many actions it has.
+    """
+    def at(kind: str) -> Column:
+        return F.when(F.col("event_type") == kind, F.col("event_time"))
+
+    days = _actions(spark, base_dir).groupBy("user_id", utc_date("event_time").alias("event_date")).agg(
+        F.min(at("view_item")).alias("viewed"), F.max(at("purchase")).alias("bought"), F.collect_set(at("add_to_cart")).alias("carts"))
+    first_cart = F.array_min(F.filter("carts", lambda t: t >= F.col("viewed")))
+    return (days.filter("viewed is not null").select("event_date", "bought", first_cart.alias("cart")).groupBy("event_date").agg(
+        F.count(F.lit(1)).alias("viewers"), F.count("cart").alias("cart_users"), F.count_if(F.col("bought") >= F.col("cart")).alias("buyers")))
+
+
+def action_store_lifecycle(spark: SparkSession, base_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Stream all actions into stored tables by date, expire them at ``as_of`` (default: the latest event), and
+    return the daily figures from the stored states."""
+    out = run_dir(spark, "action_store_lifecycle")
+    stream = rollup.action_stream(spark, *table_files(spark, base_dir, "user_actions"))
+    (stream.writeStream.option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True)
+     .foreachBatch(lambda batch, number: action_store.add_actions(batch, number, f"{out}/tables")).start().awaitTermination())
+    action_store.expire(spark, f"{out}/tables", as_of or latest_instant(_actions(spark, base_dir), "event_time"))
+    figures = action_store.daily_figures(spark, f"{out}/tables")
+    columns = [*ROLLUP_COLUMNS, "raw_rows"]
+    if figures is None:
+        return spark.createDataFrame([], "event_date date, event_type string, unique_users bigint, points_total bigint, actions bigint, raw_rows bigint")
+    return figures.select(*columns)

@@ -11,16 +11,18 @@ date over a later snapshot adds to what the first one archived.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kiln.functions.dates import utc_date
 from kiln.operators import events as ev
 from kiln.operators.tables import archive_inactive, archive_report as report_of
 from kiln.plans.common import day_after_latest
 from kiln.session import run_dir
 from kiln.sources import read_table, write_json, write_snapshot
+from kiln.sources.store import LastingTables
 
 DOC_COLUMNS = ["user_id", "event_type", "event_time", "user_info"]
 
@@ -87,6 +89,66 @@ def archive_report(spark: SparkSession, base_dir: str, as_of: date | None = None
     return report
 
 
+RUN_LOG = "report_date date, archived_users bigint, archived_docs bigint, archive_total bigint, live_total bigint"
+
+
+def run_archives(store: LastingTables, arrived: DataFrame, until: date | None = None) -> None:
+    """Run the daily archiving for every date after the last run up to ``until`` (default: the day after the latest event).
+
+    ``store`` has the ``live`` collection, which ``arrived`` documents join, the
+    ``archive`` with each document's run date, and ``run_log``. The archive is
+    written before the documents leave the live collection. Each run has a JSON
+    report by date with the ids of its users, also when it moves none. Any split
+    of the dates into calls gives the same tables; repeating the latest run
+    changes nothing.
+    """
+    live = store.read("live")
+    docs = arrived if live is None else live.unionByName(arrived)
+    last = date.fromisoformat(store.facts["last_run"]) if "last_run" in store.facts else None
+    earliest = docs.agg(utc_date(F.min("event_time"))).first()[0]
+    if earliest is None:
+        return
+    until = until or day_after_latest(docs, "event_time")
+    first = (last or earliest) + timedelta(days=1)
+    if first > until:
+        return
+    moves = ev.archive_moves(docs, until, last)
+    moves = store.spark.read.schema(moves.schema).parquet(write_snapshot(moves, store.new_files("moves")))
+    day = utc_date("event_time")
+    marked = docs.withColumn("day", day).join(moves.drop("docs").withColumnRenamed("user_id", "mover"), (F.col("user_id") == F.col("mover"))
+                                              & F.col("day").between(F.col("since"), F.col("upto")), "left")
+    archive = write_snapshot(marked.filter("run_date is not null").select(*DOC_COLUMNS, "run_date"), store.new_files("archive"))
+    left = write_snapshot(marked.filter("run_date is null").select(*DOC_COLUMNS), store.new_files("live"))
+
+    # One row for each date from here on.
+    dates = store.spark.sql(f"select explode(sequence(date '{first}', date '{until}')) as report_date")
+    runs = moves.groupBy(F.col("run_date").alias("report_date")).agg(
+        F.count(F.lit(1)).alias("archived_users"), F.sum("docs").alias("archived_docs"),
+        F.array_sort(F.collect_list("user_id")).alias("archived_user_ids"))
+    # Documents join the day after their own date; earlier ones are there from the first run on.
+    joined = docs.groupBy(F.greatest(F.date_add(day, 1), F.lit(first)).alias("report_date")).agg(F.count(F.lit(1)).alias("joined"))
+    zero, before = F.lit(0).cast("bigint"), store.facts.get("archived", 0)
+    upto = Window.orderBy("report_date")
+    daily = (dates.join(runs, "report_date", "left").join(joined, "report_date", "left")
+             .withColumns({c: F.coalesce(c, zero) for c in ("archived_users", "archived_docs", "joined")})
+             .withColumn("archive_total", F.sum("archived_docs").over(upto) + before)
+             .withColumn("live_total", F.sum("joined").over(upto) + before - F.col("archive_total")))
+    daily = store.spark.read.schema(daily.schema).parquet(write_snapshot(daily, store.new_files("runs")))
+    (daily.select("report_date", "archived_users", F.coalesce("archived_user_ids", F.array().cast("array<bigint>")).alias("archived_user_ids"))
+     .write.partitionBy("report_date").json(store.new_files("reports")))
+    log = write_snapshot(daily.select("report_date", "archived_users", "archived_docs", "archive_total", "live_total"), store.new_files("run_log"))
+    archived = daily.agg(F.max("archive_total")).first()[0]
+    store.commit(until.isoformat(), {"live": left}, {"archive": archive, "run_log": log}, {"last_run": until.isoformat(), "archived": archived})
+
+
+def archive_daily_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archive inactive users day by day over one lasting live collection; returns the log of the runs."""
+    store = LastingTables(spark, run_dir(spark, "archive_daily_runs"))
+    run_archives(store, _docs(spark, base_dir))
+    log = store.read("run_log")
+    return spark.createDataFrame([], RUN_LOG) if log is None else log
+
+
 _AS_OF = "SELECT CAST(timezone('UTC', MAX(event_time)) AS DATE) + 1 AS as_of FROM activity_docs"
 
 INACTIVE_USERS_SQL = f"""

@@ -105,6 +105,23 @@ SELECT * FROM ({SENSOR_LOG_PARSE_SQL}) WHERE temperature > 26 AND pressure > 10
 """
 
 
+SENSOR_INCIDENTS_SQL = f"""
+WITH m AS (
+  SELECT sensor_id, ts, COUNT(*) FILTER (status = 'ERROR') AS errors,
+         list(error_code) FILTER (status = 'ERROR' AND error_code IS NOT NULL) AS codes
+  FROM ({SENSOR_LOG_PARSE_SQL}) GROUP BY ALL
+), s AS (
+  SELECT *, errors > 0 AND COALESCE(lag(errors) OVER (PARTITION BY sensor_id ORDER BY ts), 0) = 0 AS start FROM m
+), n AS (
+  SELECT *, SUM(start::INT) OVER (PARTITION BY sensor_id ORDER BY ts) AS incident FROM s
+)
+SELECT sensor_id, timezone('UTC', MIN(ts) FILTER (errors > 0)) AS started_at, timezone('UTC', MAX(ts) FILTER (errors > 0)) AS ended_at,
+       timezone('UTC', MIN(ts) FILTER (errors = 0)) AS recovered_at, SUM(errors)::BIGINT AS error_readings,
+       COALESCE(list_sort(list_distinct(flatten(list(codes) FILTER (codes IS NOT NULL)))), []) AS error_codes
+FROM n WHERE incident > 0 GROUP BY sensor_id, incident
+"""
+
+
 def _lines(spark: SparkSession, base_dir: str, kind: str) -> DataFrame:
     lines = read_table(spark, base_dir, "log_lines").filter(F.col("log_name") == kind)
     return lines.select("ingested_at", "line")
@@ -182,3 +199,8 @@ def sensor_hot_readings(spark: SparkSession, base_dir: str, temperature: float =
     """Readings strictly above both thresholds."""
     readings = sensor_readings(spark, base_dir)[0]
     return filter_above(readings, {"temperature": temperature, "pressure": pressure})
+
+
+def sensor_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unbroken stretches of ERROR readings per sensor, with their codes and the time of recovery."""
+    return lg.sensor_incidents(sensor_readings(spark, base_dir)[0])

@@ -7,13 +7,15 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kiln.functions.dates import utc_date
 from kiln.functions.parsing import UNICODE_WHITESPACE, nullify_blank, reads_as_integer, try_cast
 from kiln.operators.events import utc_instant
-from kiln.operators.tables import (apply_audited_updates, audit_changes, audit_day, current_state, snapshot_at, upsert,
-                                   version_starts)
+from kiln.operators.tables import (apply_audited_updates, audit_changes, audit_day, audit_since, current_state,
+                                   number_rows, snapshot_at, upsert, version_starts)
 from kiln.plans.common import latest_date
 from kiln.session import run_dir
-from kiln.sources import read_csv, read_table, write_csv, write_snapshot
+from kiln.sources import read_csv, read_table, write_csv, write_csv_by, write_snapshot
+from kiln.sources.store import LastingTables
 
 USER_FIELDS = ["name", "email", "role"]
 AUDIT_COLUMNS = ["change_id", "user_id", "field_changed", "old_value", "new_value",
@@ -133,6 +135,41 @@ def audit_day_export(spark: SparkSession, base_dir: str, day: date | None = None
     return read_csv(spark, path, EXPORT_SCHEMA)
 
 
+DAILY_AUDIT = ["id", "user_id", "changed_at", "changed_by", "field_changed", "old_value", "new_value"]
+
+
+def run_audits(store: LastingTables, changes: DataFrame) -> None:
+    """Audit every day of changes after the last one audited, and append to the lasting audit table.
+
+    ``store`` has ``users_audit``, whose serial ids go on where the last run
+    ended, and ``user_states``, each user's last state, so earlier changes are
+    not read again. Each day's audit rows are also a headed CSV file by date.
+    Several waiting days give what one run after the other gives; repeating the
+    latest run adds nothing.
+    """
+    last = store.facts.get("last_day")
+    day = utc_date("changed_at")
+    pending = changes.filter(day > F.lit(last).cast("date")) if last else changes
+    until = pending.agg(F.max(day)).first()[0]
+    if until is None:
+        return
+    found, states = audit_since(store.read("user_states"), pending, "user_id", "change_id", USER_FIELDS)
+    last_id = store.facts.get("last_id", 0)
+    found = store.spark.read.schema(found.schema).parquet(write_snapshot(found, store.new_files("found")))
+    files = {"users_audit": write_snapshot(number_rows(found, "place", last_id).select(*DAILY_AUDIT), store.new_files("users_audit"))}
+    write_csv_by(store.spark.read.parquet(files["users_audit"]).withColumn("day", day), store.new_files("exports"), ["day"])
+    store.commit(until.isoformat(), {"user_states": write_snapshot(states, store.new_files("user_states"))}, files,
+                 {"last_day": until.isoformat(), "last_id": last_id + found.count()})
+
+
+def audit_daily_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Audit the change stream day by day into one lasting table with serial ids; returns that table."""
+    store = LastingTables(spark, run_dir(spark, "audit_daily_runs"))
+    run_audits(store, _changes(spark, base_dir))
+    audit = store.read("users_audit")
+    return spark.createDataFrame([], f"id BIGINT, {EXPORT_SCHEMA}") if audit is None else audit
+
+
 _LAGGED = """
 SELECT *, lag(name) OVER w AS p_name, lag(email) OVER w AS p_email, lag(role) OVER w AS p_role
 FROM user_changes WINDOW w AS (PARTITION BY user_id ORDER BY change_id)
@@ -145,6 +182,18 @@ WITH c AS ({_LAGGED})
     f"changed_by, changed_at FROM c WHERE op = 'update' AND p_{f} IS DISTINCT FROM {f}"
     for f in USER_FIELDS)
 
+AUDIT_DAILY_RUNS_SQL = f"""
+WITH c AS (SELECT *, lag(change_id) OVER (PARTITION BY user_id ORDER BY change_id) AS p_id FROM ({_LAGGED})),
+a AS (
+""" + "\nUNION ALL\n".join(
+    f"SELECT change_id, {i} AS place, user_id, changed_at, changed_by, '{f}' AS field_changed, p_{f} AS old_value, {f} AS new_value "
+    f"FROM c WHERE op = 'update' AND p_id IS NOT NULL AND p_{f} IS DISTINCT FROM {f}"
+    for i, f in enumerate(USER_FIELDS)) + """
+)
+SELECT row_number() OVER (ORDER BY change_id, place) AS id, user_id, changed_at, changed_by, field_changed, old_value, new_value
+FROM a
+"""
+
 USER_CURRENT_TABLE_SQL = """
 SELECT user_id, name, email, role, changed_at AS updated_at FROM user_changes
 QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY change_id DESC) = 1

@@ -49,16 +49,19 @@ class LastingTables:
     def read(self, table: str) -> DataFrame | None:
         """The table's rows, or None if no run has written it."""
         paths = self.tables.get(table)
-        return self.spark.read.schema(paths["schema"]).parquet(*paths["files"]) if paths else None
+        return self.spark.read.schema(paths["schema"]).parquet(*paths["files"]) if paths and paths["files"] else None
 
-    def commit(self, run: str, replaced: Mapping[str, str] | None = None, appended: Mapping[str, str] | None = None,
-               facts: Mapping[str, object] | None = None) -> None:
-        """Make written files current: ``replaced`` and ``appended`` map a table to its new Parquet files."""
+    def commit(self, run: str, replaced: Mapping[str, str | list[str]] | None = None,
+               appended: Mapping[str, str | list[str]] | None = None, facts: Mapping[str, object] | None = None) -> None:
+        """Make written files current: ``replaced`` and ``appended`` map a table to its new Parquet files or folders."""
         tables = dict(self.tables)
-        for table, files in {**(replaced or {}), **(appended or {})}.items():
-            old = tables[table]["files"] if table in (appended or {}) and table in tables else []
-            schema = tables[table]["schema"] if old else _ddl(self.spark.read.parquet(files))
-            tables[table] = {"files": [*old, files], "schema": schema}
+        for changed, kept in ((replaced or {}, False), (appended or {}, True)):
+            for table, files in changed.items():
+                files = [files] if isinstance(files, str) else list(files)
+                known = tables.get(table)
+                schema = known["schema"] if known and known["files"] and (kept or not files) else (
+                    _ddl(self.spark.read.parquet(files[0])) if files else None)
+                tables[table] = {"files": [*(known["files"] if known and kept else []), *files], "schema": schema}
         state = {"run": run, "tables": tables, "facts": dict(self.facts if facts is None else facts)}
         target = self._path(self.folder, VERSIONS, f"{self.version + 1:012d}.json")
         draft = self._path(self.folder, VERSIONS, f"{uuid.uuid4().hex}.draft")

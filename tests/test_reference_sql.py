@@ -11,6 +11,9 @@ from oracle import assert_matches
 CASES = {
     "cohort_retention": (actions.cohort_retention, actions.COHORT_RETENTION_SQL),
     "retention_from_states": (actions.retention_from_states, actions.RETENTION_FROM_STATES_SQL),
+    "action_store_lifecycle": (actions.action_store_lifecycle, actions.ACTION_STORE_LIFECYCLE_SQL),
+    "purchase_funnel": (actions.purchase_funnel, actions.PURCHASE_FUNNEL_SQL),
+    "sensor_incidents": (logs.sensor_incidents, logs.SENSOR_INCIDENTS_SQL),
     "daily_action_rollup": (actions.daily_action_rollup, actions.DAILY_ACTION_ROLLUP_SQL),
     "action_rollup_merge": (actions.action_rollup_merge, actions.ACTION_ROLLUP_MERGE_SQL),
     "action_expiry": (actions.action_expiry, actions.ACTION_EXPIRY_SQL),
