@@ -33,6 +33,8 @@ GROUP_ROWS = 50_000
 # Groups of up to SMALL sets are so compared completely.
 STEPS = (1, 2, 3, 4, 8, 16, 32, 64)
 SMALL = 5
+# Text hashes that are sent to all tasks (16 MB); more are joined by a shuffle.
+SENT_HASHES = 1_000_000
 # Ranges of n-gram codes whose counts bound the overlap of two sets.
 RANGES = 64
 # Columns of a set's parity bits, 64 in each.
@@ -113,13 +115,13 @@ def signatures(documents: DataFrame, n: int, percent: int, sketch: np.ndarray) -
             spread = np.maximum(often[inside] - usual, 0) // GROUP_ROWS + 1
             yield pa.RecordBatch.from_pydict({
                 "doc_id": part.column("doc_id"), "n_shingles": size.astype(np.int64),
-                "set_id": identity.view(np.int64),
+                "set_id": identity.view(np.int64), "text_hash": part.column("text_hash"),
                 "prefix": pa.ListArray.from_arrays(ends, code[inside].view(np.int64)),
                 "spread": pa.ListArray.from_arrays(ends, spread.astype(np.int32))}
                 | {name: np.ascontiguousarray(parity[:, k]) for k, name in enumerate(PARITY)})
 
-    return documents.select("doc_id", "text").mapInArrow(
-        sign, "doc_id long, n_shingles long, set_id long, prefix array<long>, spread array<int>, "
+    return documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
+        sign, "doc_id long, n_shingles long, set_id long, text_hash long, prefix array<long>, spread array<int>, "
         + ", ".join(f"{name} long" for name in PARITY))
 
 
@@ -221,8 +223,17 @@ def _overlap_bound(x: np.ndarray, y: np.ndarray) -> int:
     return int(np.minimum(in_x, in_y).sum())
 
 
-def _whole_sets(documents: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
-    """``set_id`` and the sorted codes of its n-grams, read from one document of each set."""
+def _likely(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` whose parity bits leave room for the threshold."""
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("set_id").alias(side), F.col("size").alias(f"size_{side}"), *[
+            F.col(name).alias(f"{name}_{side}") for name in PARITY]), side)
+    differing = sum((F.bit_count(F.col(f"{name}_a").bitwiseXOR(F.col(f"{name}_b"))) for name in PARITY), F.lit(0))
+    return pairs.filter((100 + percent) * differing <= (100 - percent) * (F.col("size_a") + F.col("size_b"))).select("a", "b")
+
+
+def _whole_sets(documents: DataFrame, pairs: DataFrame, sets: DataFrame, n: int) -> DataFrame:
+    """``set_id`` and the sorted codes of its n-grams for every set in ``pairs``, each read from one text."""
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             row, code = shingles(split_words(part.column("text"), SPACE, lower=True), n)
@@ -233,8 +244,13 @@ def _whole_sets(documents: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
                 "set_id": part.column("set_id"),
                 "codes": pa.array([np.unique(code[a:b]).tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())})
 
-    return documents.select("doc_id", "text").join(wanted, "doc_id").select("set_id", "text").mapInArrow(
-        build, "set_id long, codes binary")
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(
+        sets.select("set_id", "text_hash"), "set_id"), "wanted")
+    # Few texts are wanted as a rule. Sent to all tasks, their hashes spare the others a shuffle.
+    if wanted.count() <= SENT_HASHES:
+        wanted = F.broadcast(wanted)
+    return (documents.select("text", F.xxhash64("text").alias("text_hash")).join(wanted, "text_hash")
+            .select("set_id", "text").dropDuplicates(["set_id"]).mapInArrow(build, "set_id long, codes binary"))
 
 
 def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -243,7 +259,7 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> Da
     Two documents are linked when ``100 * |intersection| >= percent * |union|``
     for their sets of runs of ``n`` words (A-Z lower-cased, split at ASCII
     white space). A text of fewer words is one run. A null or empty text has
-    no set and no links. Returns per document ``doc_id``, ``n_shingles`` (the
+    no set and no links. A null ``doc_id`` links like others. Returns per document ``doc_id``, ``n_shingles`` (the
     set's size) and ``component_id``, the smallest ``doc_id`` it can reach by
     links, itself included. Repeated rows are returned as often as given; an
     empty table gives no rows; other columns are ignored.
@@ -252,7 +268,7 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> Da
     signed = stored(signatures(documents, n, percent, sketch), "signatures")
     # Equal sets have equal parity bits.
     sets = signed.filter("n_shingles > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), *[F.min(name).alias(name) for name in PARITY])
+        F.min("doc_id").alias("doc_id"), F.min("text_hash").alias("text_hash"), F.min("n_shingles").alias("size"), *[F.min(name).alias(name) for name in PARITY])
     rows = (signed.select("set_id", F.col("n_shingles").alias("size"),
                           F.posexplode(F.arrays_zip("prefix", "spread")).alias("place", "gram"))
             .select(F.col("gram.prefix").alias("gram"), F.pmod("set_id", "gram.spread").cast("int").alias("part"),
@@ -262,13 +278,14 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> Da
     firsts = members.filter("spread > 1 and first").withColumn("part", F.lit(0)).drop("first", "near")
     pairs = members.union(_stars(firsts, percent)).select("set_id", F.explode("near").alias("other")).select(
         F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")).distinct()
-    whole = stored(_whole_sets(documents, members.select("set_id").distinct().join(sets.select("set_id", "doc_id"), "set_id"), n), "sets")
     compared = stored(pairs, "pairs")
-    links = stored(_verified(compared, whole, percent), "alike")
-    joined = stored(components(links), "components")
 
-    open_pairs = stored(_open_pairs(members, joined, compared, sets, percent), "pairs")
-    more = stored(_verified(open_pairs, whole, percent), "alike")
+    def alike(pairs: DataFrame) -> DataFrame:
+        return stored(_verified(pairs, stored(_whole_sets(documents, pairs, sets, n), "sets"), percent), "alike")
+
+    links = alike(stored(_likely(compared, sets, percent), "likely"))
+    joined = stored(components(links), "components")
+    more = alike(stored(_open_pairs(members, joined, compared, sets, percent), "pairs"))
     named = _smallest_documents(sets, stored(components(links.union(more)), "components"))
     return (signed.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_id")).alias("set_id"))
             .join(named, "set_id", "left")

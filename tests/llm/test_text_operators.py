@@ -203,3 +203,19 @@ def test_empty_tables(documents, tokenizer_file):
     assert line_spread.remove_boilerplate(none).count() == 0
     assert phrase_index.find_phrases(phrase_index.build_index(none), none.withColumnRenamed("doc_id", "item_id")).count() == 0
     assert personal_data.train(none) is None
+
+
+def test_repeated_rows_and_missing_ids_are_linked_once(documents, monkeypatch):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = documents([text, text + " end", "other words that stand alone here"])
+    rows = rows.withColumn("doc_id", F.when(F.col("doc_id") != 1, F.col("doc_id"))).withColumn("again", F.explode(F.sequence(F.lit(1), F.lit(50))))
+    verified, seen = ngram_join._verified, []
+
+    def counting(pairs, sets, percent):
+        seen.append((pairs.count(), sets.count()))
+        return verified(pairs, sets, percent)
+
+    monkeypatch.setattr(ngram_join, "_verified", counting)
+    found = ngram_join.similar_documents(rows).groupBy("doc_id", "component_id").count().collect()
+    assert sorted(map(tuple, found), key=str) == [(0, 0, 50), (2, 2, 50), (None, 0, 50)]
+    assert seen == [(1, 2), (0, 0)]
