@@ -9,6 +9,7 @@ words confirm. Benchmark phrases found in training texts mark contamination.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +23,7 @@ from kiln.llm.words import NOT_ALPHANUMERIC, run_codes, slices, split_words
 # Phrases sent to the tasks at once; more are searched in further passes.
 BLOCK_PHRASES = 200_000
 
-INDEX = "doc_ids array<long>, first array<int>, terms array<long>, begins array<int>, places array<int>"
+INDEX = "doc_ids array<long>, first array<int>, terms array<long>, begins array<int>, places array<int>, shard string"
 
 
 def build_index(documents: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def build_index(documents: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [pa.ListArray.from_arrays([0, len(v)], pa.array(v, kind)) for v, kind in
                  zip(lists, [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int32()])],
-                ["doc_ids", "first", "terms", "begins", "places"])
+                ["doc_ids", "first", "terms", "begins", "places"]).append_column("shard", pa.array([uuid.uuid4().hex]))
 
     return stored(documents.select("doc_id", "text").mapInArrow(index, INDEX), "phrase_index")
 
@@ -95,7 +96,7 @@ def find_phrases(index: DataFrame, items: DataFrame, length: int = 10, slop: int
     to ``slop`` places from where the phrase has it, beside the rarest word.
     Returns one row per indexed document: ``doc_id``, ``n_words``, ``hits``
     (sorted places of its words that lie in a match, from 0) and ``item_ids``
-    (sorted texts). Documents without words, or without matches, have empty
+    (sorted texts). Repeated rows and rows without an id have rows of their own. Documents without words, or without matches, have empty
     lists. An item without words matches nothing.
     """
     runs = stored(phrases(items, length), "phrases")
@@ -106,10 +107,10 @@ def find_phrases(index: DataFrame, items: DataFrame, length: int = 10, slop: int
         part = _search(index, [np.array(r.words) for r in some], [r.item_ids for r in some], slop)
         found = part if found is None else found.union(part)
     if blocks > 1:
-        found = found.groupBy("shard_row", "doc_id", "n_words").agg(
+        found = found.groupBy("shard", "shard_row", "doc_id", "n_words").agg(
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("hits")))).alias("hits"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"))
-    return found.drop("shard_row")
+    return found.drop("shard", "shard_row")
 
 
 def _search(index: DataFrame, runs: list[np.ndarray], item_ids: list[list[str]], slop: int) -> DataFrame:
@@ -130,13 +131,13 @@ def _search(index: DataFrame, runs: list[np.ndarray], item_ids: list[list[str]],
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                shard = [batch.column(c)[row].values.to_numpy() for c in ("doc_ids", "first", "terms", "begins", "places")]
-                yield _search_shard(*shard, *held.value, slop).append_column(
-                    "shard_row", pa.array(np.arange(len(shard[0])) + (batch.column("shard")[row].as_py() << 20)))
+                doc_ids = batch.column("doc_ids")[row].values
+                shard = [batch.column(c)[row].values.to_numpy() for c in ("first", "terms", "begins", "places")]
+                yield _search_shard(doc_ids, *shard, *held.value, slop).append_column(
+                    "shard", pa.repeat(batch.column("shard")[row], len(doc_ids))).append_column("shard_row", pa.array(np.arange(len(doc_ids))))
 
-    numbered = index.withColumn("shard", F.xxhash64("doc_ids") % (1 << 42))
-    return numbered.mapInArrow(
-        search, "doc_id long, n_words long, hits array<int>, item_ids array<string>, shard_row long")
+    return index.mapInArrow(
+        search, "doc_id long, n_words long, hits array<int>, item_ids array<string>, shard string, shard_row long")
 
 
 def _search_shard(doc_ids, first, terms, begins, places, grid, size, order, item_ids, slop) -> pa.RecordBatch:

@@ -120,7 +120,9 @@ class Model:
         own = np.where(letters[at] == rows, at + 1, 0)
         places, decay = _sequences(length)
         total = table[tuple(own[:, places[:, k]] for k in range(ORDER))] @ decay
-        return total / np.sqrt(_diagonal(rows)) + self.bias
+        # A word of NUL characters alone is like no other.
+        norm = np.sqrt(_diagonal(rows))
+        return np.divide(total, norm, out=np.zeros(len(words)), where=norm > 0) + self.bias
 
 
 @lru_cache(maxsize=None)

@@ -37,6 +37,7 @@ def test_table_of_sequences_equals_the_kernel():
     model = toxicity.Model(marks, np.array([1.0, -0.5, 0.25]), 0.1)
     words = ["zonker", "zxonker", "help", "ok", "unrelated"]
     assert np.allclose(toxicity.similarities(words, marks) @ model.weights + model.bias, model.margins(words), atol=1e-4)
+    assert model.margins(["\x00" * 5]).tolist() == [model.bias]
 
 
 def test_labels_without_toxic_words_score_zero(documents, spark):

@@ -219,3 +219,12 @@ def test_repeated_rows_and_missing_ids_are_linked_once(documents, monkeypatch):
     found = ngram_join.similar_documents(rows).groupBy("doc_id", "component_id").count().collect()
     assert sorted(map(tuple, found), key=str) == [(0, 0, 50), (2, 2, 50), (None, 0, 50)]
     assert seen == [(1, 2), (0, 0)]
+
+
+def test_phrases_in_blocks_keep_repeated_rows_and_missing_ids(documents, monkeypatch):
+    rows = documents(["a b c", "x y", "q"]).withColumn("doc_id", F.when(F.col("doc_id") > 0, 1))
+    rows = rows.union(rows).coalesce(1)
+    items = documents(["b c", "x", "y"]).select(F.col("doc_id").cast("string").alias("item_id"), "text")
+    monkeypatch.setattr(phrase_index, "BLOCK_PHRASES", 1)
+    found = phrase_index.find_phrases(phrase_index.build_index(rows), items, length=2).select("doc_id", "hits", "item_ids").collect()
+    assert sorted(map(tuple, found), key=str) == sorted([(None, [1, 2], ["0"]), (1, [0, 1], ["1", "2"]), (1, [], [])] * 2, key=str)
