@@ -45,7 +45,11 @@ def cohort_retention(events: DataFrame, user: str = "user_id", ts: str = "event_
     The raw rows are first reduced to distinct user-days; the cohort date
     comes from a window per user over those, so there is no join.
     """
-    days = user_days(events, user, ts)
+    return retention_of_days(user_days(events, user, ts), lo, hi)
+
+
+def retention_of_days(days: DataFrame, lo: int = 1, hi: int = 7) -> DataFrame:
+    """:func:`cohort_retention` from distinct pairs of user ``_u`` and UTC date ``_d``."""
     w = Window.partitionBy("_u")
     flagged = days.withColumn("_c", F.min("_d").over(w)).withColumn(
         "_gap", F.datediff("_d", "_c"))

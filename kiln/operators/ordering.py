@@ -129,16 +129,25 @@ def ordered_rank(df: DataFrame, key: str, alias: str = "rank", descending: bool
                  ranges: int | None = None) -> DataFrame:
     """SQL ``rank()`` over the whole table by ``key`` (NULLs last, sharing a rank).
 
-    Ties share a rank and leave gaps. Each range ranks its rows locally; the
-    rank offset of a range is the number of rows in the ranges before it.
+    Ties share a rank and leave gaps. Ranks are running counts over the distinct
+    values, joined back to the rows. Values that hold more than one ``ranges``-th
+    of the rows (fewer than ``ranges`` of them) are broadcast, and their rows are
+    dealt over all tasks of the join, so no task gets all rows of a common value.
     """
-    bucketed = df.withColumn("_b", range_bucket(df, key, ranges, descending=descending))
-    order = F.col(key).desc_nulls_last() if descending else F.col(key).asc_nulls_last()
-    local = bucketed.withColumn("_r", F.rank().over(Window.partitionBy("_b").orderBy(order)))
-    sizes = bucketed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_off", F.coalesce(F.sum("_n").over(
-            Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ).select("_b", "_off")
-    out = local.join(F.broadcast(offsets), "_b", "left")
-    return out.withColumn(alias, (F.col("_r") + F.col("_off")).cast("int")).drop("_b", "_r", "_off")
+    n = _range_count(df, ranges)
+    total, known = df.agg(F.count(F.lit(1)), F.count(key)).first()
+    counts = df.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
+    upto = ordered_total(counts, "_key", "_n", "_upto", ranges=ranges)
+    before = F.lit(known) - F.col("_upto") if descending else F.col("_upto") - F.col("_n")
+    ranks = upto.select("_key", "_n", (F.when(F.col("_key").isNull(), F.lit(known)).otherwise(before) + 1).alias("_rank"))
+    common = F.col("_n") > F.lit(total / n)
+    hot = ranks.filter(common).select(F.col("_key").alias("_hot_key"), F.col("_rank").alias("_hot_rank"))
+    rows = df.withColumn("_deal", F.monotonically_increasing_id()).join(
+        F.broadcast(hot), F.col(key).eqNullSafe(F.col("_hot_key")), "left")
+    is_hot = F.col("_hot_rank").isNotNull()
+    rows = rows.withColumns({"_at": F.when(~is_hot, F.col(key)),
+                             "_deal": F.when(is_hot, F.col("_deal")).otherwise(F.lit(-1))})
+    rest = ranks.filter(~common).select("_key", F.lit(-1).cast("bigint").alias("_none"), "_rank")
+    out = rows.join(rest, F.col("_at").eqNullSafe(F.col("_key")) & (F.col("_deal") == F.col("_none")), "left")
+    return out.withColumn(alias, F.coalesce("_hot_rank", "_rank").cast("int")).drop(
+        "_hot_key", "_hot_rank", "_at", "_deal", "_key", "_none", "_rank")

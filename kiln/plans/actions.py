@@ -17,7 +17,7 @@ from kiln.operators import events as ev
 from kiln.plans.common import latest_instant
 from kiln.session import run_dir
 from kiln.sources import read_table, table_files, write_snapshot
-from kiln.streaming import action_store, rollup
+from kiln.streaming import action_store, cohort_store, rollup
 
 RETENTION_COLUMNS = ["cohort_date", "cohort_size", "returned_users", "retention_pct"]
 ROLLUP_COLUMNS = ["event_date", "event_type", "unique_users", "points_total", "actions"]
@@ -65,6 +65,14 @@ SELECT d.*, COALESCE(raw_rows, 0) AS raw_rows FROM ({DAILY_ACTION_ROLLUP_SQL}) d
 WHERE CAST(event_date AS TIMESTAMP) + INTERVAL 180 DAY > (SELECT timezone('UTC', MAX(event_time)) FROM user_actions)
 """
 
+COHORT_ACTIVITY_STORE_SQL = """
+WITH a AS (SELECT *, CAST(timezone('UTC', event_time) AS DATE) AS event_date FROM user_actions),
+c AS (SELECT user_id, MIN(event_date) AS cohort_date FROM a GROUP BY user_id)
+SELECT cohort_date, event_date, event_type, COUNT(DISTINCT user_id)::BIGINT AS unique_users,
+       SUM(points_spent)::BIGINT AS points_total, COUNT(*)::BIGINT AS actions
+FROM a JOIN c USING (user_id) GROUP BY 1, 2, 3
+"""
+
 PURCHASE_FUNNEL_SQL = """
 WITH a AS (SELECT user_id, event_type, event_time AS t, CAST(timezone('UTC', event_time) AS DATE) AS event_date FROM user_actions),
 v AS (SELECT event_date, user_id, MIN(t) AS t FROM a WHERE event_type = 'view_item' GROUP BY ALL),
@@ -163,3 +171,19 @@ def action_store_lifecycle(spark: SparkSession, base_dir: str, as_of: datetime |
     if figures is None:
         return spark.createDataFrame([], "event_date date, event_type string, unique_users bigint, points_total bigint, actions bigint, raw_rows bigint")
     return figures.select(*columns)
+
+
+def cohort_activity_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream all actions into stored cohort tables, and return the figures per cohort, date and type.
+
+    Also writes the retention of every cohort, served from the same tables.
+    """
+    out = run_dir(spark, "cohort_activity_store")
+    stream = rollup.action_stream(spark, *table_files(spark, base_dir, "user_actions"))
+    (stream.writeStream.option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True)
+     .foreachBatch(lambda batch, number: cohort_store.add_activity(batch, number, f"{out}/tables")).start().awaitTermination())
+    figures = cohort_store.cohort_figures(spark, f"{out}/tables")
+    if figures is None:
+        return spark.createDataFrame([], "cohort_date date, event_date date, event_type string, unique_users bigint, points_total bigint, actions bigint")
+    write_snapshot(cohort_store.stored_retention(spark, f"{out}/tables"), f"{out}/retention")
+    return figures

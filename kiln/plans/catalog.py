@@ -227,6 +227,11 @@ def listing_articles_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     return ex.extract_listing_articles(_responses(spark, base_dir))
 
 
+def crawl_retry_list(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The products that the crawl knows of but has no usable page for: what to fetch next."""
+    return ex.crawl_retries(_responses(spark, base_dir))
+
+
 def category_product_scrape(spark: SparkSession, base_dir: str) -> DataFrame:
     """The product behind every listed article, from stored listing and product pages.
 

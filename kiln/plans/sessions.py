@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from kiln.functions.parsing import parse_timestamp
 from kiln.operators import events as ev
-from kiln.sources import read_table
+from kiln.session import run_dir
+from kiln.sources import read_table, table_files
+from kiln.streaming import session_store as store
 
 # Time format of the session log.
 SESSION_TIME_FORMAT = "dd-MMM-yyyy HH:mm"
@@ -49,6 +51,19 @@ SELECT COUNT(amount)::BIGINT AS purchases, SUM(amount) AS total_amount, AVG(amou
 FROM session_log WHERE event_type = 'purchase'
 """
 
+SESSION_STORE_SQL = f"""
+SELECT user_id, session_id, MIN({_TS}) AS session_start, MAX({_TS}) AS session_end,
+       (epoch(MAX({_TS})) - epoch(MIN({_TS})))::BIGINT AS duration_seconds, COUNT(*)::BIGINT AS events,
+       COUNT(amount) FILTER (WHERE event_type = 'purchase')::BIGINT AS purchases,
+       SUM(amount) FILTER (WHERE event_type = 'purchase') AS purchase_total
+FROM (SELECT DISTINCT ON (event_id) * FROM session_log) GROUP BY 1, 2
+"""
+
+# Columns of the session log.
+SESSION_LOG_SCHEMA = "event_id STRING, user_id STRING, session_id STRING, event_type STRING, timestamp STRING, amount DOUBLE"
+SESSION_STORE_COLUMNS = ["user_id", "session_id", "session_start", "session_end", "duration_seconds", "events", "purchases",
+                         "purchase_total"]
+
 
 def event_time() -> Column:
     """The parsed event time of a session-log row."""
@@ -94,3 +109,22 @@ def session_purchase_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return ev.purchase_summary(_log(spark, base_dir)).select(
         "purchases", "total_amount", "avg_amount").withColumn(
         "purchases", F.col("purchases").cast("bigint"))
+
+
+def store_session_log(spark: SparkSession, path: str, work: str, file_glob: str | None = None,
+                      files_per_batch: int | None = None) -> DataFrame | None:
+    """Take the log files in ``path`` that are new since the last call into the session table below ``work``.
+
+    Returns the table, one row per session; None if no file has been read yet.
+    """
+    options = {"pathGlobFilter": file_glob, "maxFilesPerTrigger": files_per_batch}
+    stream = spark.readStream.schema(SESSION_LOG_SCHEMA).options(**{k: v for k, v in options.items() if v}).parquet(path)
+    store.maintain_sessions(stream, event_time(), f"{work}/tables", f"{work}/checkpoint").awaitTermination()
+    store.compact_sessions(spark, f"{work}/tables")
+    return store.read_sessions(spark, f"{work}/tables")
+
+
+def session_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One stored row per session, with resent events counted once."""
+    path, file_glob = table_files(spark, base_dir, "session_log")
+    return store_session_log(spark, path, run_dir(spark, "session_store"), file_glob).select(*SESSION_STORE_COLUMNS)

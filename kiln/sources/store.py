@@ -11,9 +11,12 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kiln.sources.writers import write_snapshot
+
 VERSIONS = "_versions"
 
 
@@ -80,3 +83,14 @@ def _ddl(df: DataFrame) -> str:
 def run_days(df: DataFrame, day: str) -> Sequence:
     """The distinct dates of a column, in order: one for each run."""
     return sorted(r[0] for r in df.select(day).filter(f"{day} is not null").distinct().collect())
+
+
+def write_by_date(store: LastingTables, table: str, rows: DataFrame) -> list[str]:
+    """Write rows with a ``day`` column; one folder for each date."""
+    path = write_snapshot(rows, store.new_files(table), ["day"])
+    return [f"{path}/day={day}" for day in run_days(rows.sparkSession.read.parquet(path), "day")]
+
+
+def folder_day(folder: str) -> date:
+    """The date whose rows :func:`write_by_date` put into ``folder``."""
+    return date.fromisoformat(folder.rsplit("=", 1)[1])

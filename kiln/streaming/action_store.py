@@ -8,25 +8,14 @@ tables without being read; only the date in which the limit falls is rewritten.
 
 from __future__ import annotations
 
-from datetime import date, datetime, time, timedelta
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.functions.dates import utc_date
 from kiln.operators.events import expire_rows, merge_rollup, rollup_states
-from kiln.sources.store import LastingTables, run_days
-from kiln.sources.writers import write_snapshot
-
-
-def _write_by_date(store: LastingTables, table: str, rows: DataFrame) -> list[str]:
-    """Write rows with a ``day`` column; one folder for each date."""
-    path = write_snapshot(rows, store.new_files(table), ["day"])
-    return [f"{path}/day={day}" for day in run_days(rows.sparkSession.read.parquet(path), "day")]
-
-
-def _day(folder: str) -> date:
-    return date.fromisoformat(folder.rsplit("=", 1)[1])
+from kiln.sources.store import LastingTables, folder_day, write_by_date
 
 
 def add_actions(batch: DataFrame, batch_id: int, folder: str) -> None:
@@ -35,8 +24,8 @@ def add_actions(batch: DataFrame, batch_id: int, folder: str) -> None:
     if batch_id <= store.facts.get("batch", -1) or batch.isEmpty():
         return
     store.commit(f"batch {batch_id}", appended={
-        "raw": _write_by_date(store, "raw", batch.withColumn("day", utc_date("event_time"))),
-        "states": _write_by_date(store, "states", rollup_states(batch).withColumn("day", F.col("event_date"))),
+        "raw": write_by_date(store, "raw", batch.withColumn("day", utc_date("event_time"))),
+        "states": write_by_date(store, "states", rollup_states(batch).withColumn("day", F.col("event_date"))),
     }, facts={**store.facts, "batch": batch_id})
 
 
@@ -45,12 +34,12 @@ def expire(spark: SparkSession, folder: str, as_of: datetime, raw_days: int = 30
     store = LastingTables(spark, folder)
     raw, states = (store.tables.get(table, {"files": []}) for table in ("raw", "states"))
     limit = as_of - timedelta(days=raw_days)
-    kept = [f for f in raw["files"] if datetime.combine(_day(f), time.min) > limit]
-    split = [f for f in raw["files"] if _day(f) == limit.date() and f not in kept]
+    kept = [f for f in raw["files"] if datetime.combine(folder_day(f), time.min) > limit]
+    split = [f for f in raw["files"] if folder_day(f) == limit.date() and f not in kept]
     if split:
         rows = store.spark.read.schema(raw["schema"]).parquet(*split)
-        kept += _write_by_date(store, "raw", expire_rows(rows, F.col("event_time"), raw_days, as_of).withColumn("day", utc_date("event_time")))
-    current = [f for f in states["files"] if datetime.combine(_day(f), time.min) + timedelta(days=state_days) > as_of]
+        kept += write_by_date(store, "raw", expire_rows(rows, F.col("event_time"), raw_days, as_of).withColumn("day", utc_date("event_time")))
+    current = [f for f in states["files"] if datetime.combine(folder_day(f), time.min) + timedelta(days=state_days) > as_of]
     if kept != raw["files"] or current != states["files"]:
         store.commit(f"expiry {as_of.isoformat()}", {"raw": kept, "states": current})
 

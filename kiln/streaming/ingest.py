@@ -3,10 +3,13 @@
 The stream is read from the earliest offset; each micro-batch is decoded,
 invalid messages go to a quarantine table with their offset and raw value,
 and valid ones are de-duplicated by id, keeping the message with the
-smallest offset. Each batch writes its own ``batch_id=<n>`` partition with
+smallest offset. Each batch writes its own ``batch_id=<n>`` partitions with
 dynamic overwrite, so a batch replayed after a failure replaces its partial
 output instead of adding to it; replays of an id seen by an earlier batch
 are dropped against the partitions of earlier batches only.
+
+Event ids are serial, so events are stored by ranges of ids and a batch looks
+its ids up in their own ranges only: new events never open the old ones.
 """
 
 from __future__ import annotations
@@ -16,12 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kiln.functions.messages import decode_events
+from kiln.sources.writers import clustered
 
 TOPIC_SCHEMA = "msg_offset BIGINT, msg_partition INT, published_at TIMESTAMP, msg_value STRING"
 EVENT_COLUMNS = ["id", "username", "event_type", "event_time"]
 # Stored events: the message fields, the offset they came from and the batch.
 STORED_SCHEMA = ("id BIGINT, username STRING, event_type STRING, event_time TIMESTAMP, "
-                 "msg_offset BIGINT, batch_id INT")
+                 "msg_offset BIGINT, id_range INT, batch_id INT")
+# Ranges of ids share this many folders at most, also when ids are not serial.
+ID_FOLDERS = 1024
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -39,25 +45,35 @@ def first_per_id(valid: DataFrame) -> DataFrame:
             .select("id", "_m.*"))
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, table: str, quarantine: str) -> None:
-    """Decode one micro-batch and write its events and quarantined messages."""
+def _stored_events(spark: SparkSession, table: str, ranges: list[int]) -> DataFrame | None:
+    """Stored events of some id ranges; None if there are none."""
+    folders = [f for f in (f"{table}/id_range={r}" for r in ranges) if path_exists(spark, f)]
+    return spark.read.schema(STORED_SCHEMA).option("basePath", table).parquet(*folders) if folders else None
+
+
+def ingest_batch(batch: DataFrame, batch_id: int, table: str, quarantine: str, ids_per_range: int = 1_000_000) -> None:
+    """Decode one micro-batch and write its events and quarantined messages.
+
+    ``ids_per_range`` must stay the same for all batches of a table.
+    """
     spark = batch.sparkSession
     # decoded once and written to two tables: kept for the length of the batch
     decoded = decode_events(batch, "msg_value").persist()
     bad = decoded.filter(~F.col("valid")).select("msg_offset", "msg_partition", "msg_value")
-    fresh = first_per_id(decoded.filter("valid"))
-    if path_exists(spark, table):
+    id_range = F.expr(f"cast(pmod(id div {ids_per_range}, {ID_FOLDERS}) as int)")
+    fresh = first_per_id(decoded.filter("valid")).withColumn("id_range", id_range)
+    stored = _stored_events(spark, table, [r[0] for r in decoded.filter("valid").select(id_range).distinct().collect()])
+    if stored is not None:
         # Probe the stored ids with this batch's ids (the small side, broadcast
         # when its measured size allows), then drop the ones stored with a smaller offset.
-        stored = (spark.read.schema(STORED_SCHEMA).parquet(table)
-                  .filter(F.col("batch_id") < batch_id).select("id", "msg_offset"))
         new = fresh.select("id", F.col("msg_offset").alias("_offset"))
-        seen = stored.join(new, "id").filter("msg_offset <= _offset").select("id").distinct()
+        seen = (stored.filter(F.col("batch_id") < batch_id).select("id", "msg_offset").join(new, "id")
+                .filter("msg_offset <= _offset").select("id").distinct())
         fresh = fresh.join(seen, "id", "left_anti")
     try:
-        for rows, path in ((fresh, table), (bad, quarantine)):
+        for rows, path, by in ((clustered(fresh, ["id_range"]), table, ["id_range", "batch_id"]), (bad, quarantine, ["batch_id"])):
             (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+             .option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path))
     finally:
         decoded.unpersist()
 
