@@ -86,9 +86,9 @@ def run_days(df: DataFrame, day: str) -> Sequence:
 
 
 def write_by_date(store: LastingTables, table: str, rows: DataFrame) -> list[str]:
-    """Write rows with a ``day`` column; one folder for each date."""
+    """Write rows with a ``day`` column; one folder for each date, and none without rows."""
     path = write_snapshot(rows, store.new_files(table), ["day"])
-    return [f"{path}/day={day}" for day in run_days(rows.sparkSession.read.parquet(path), "day")]
+    return [f"{path}/day={day}" for day in run_days(rows.sparkSession.read.schema(rows.schema).parquet(path), "day")]
 
 
 def folder_day(folder: str) -> date:

@@ -142,3 +142,13 @@ def test_action_store_keeps_states_when_actions_expire(spark):
     assert figures() == [(*new, 0)]
     action_store.expire(spark, folder, datetime(2025, 6, 29))
     assert action_store.daily_figures(spark, folder) is None
+
+
+def test_expiry_of_all_actions_of_the_limits_date(spark):
+    folder = run_dir(spark, "actions")
+    rows = [(1, "login", 2, datetime(2024, 1, 1, 6)), (2, "login", 3, datetime(2024, 1, 31, 12))]
+    action_store.add_actions(spark.createDataFrame(rows, rollup.ACTION_SCHEMA), 0, folder)
+    for as_of, raw_rows in ((datetime(2024, 1, 31, 12), [0, 1]), (datetime(2024, 3, 1, 18), [0, 0])):
+        action_store.expire(spark, folder, as_of)
+        got = action_store.daily_figures(spark, folder).orderBy("event_date").collect()
+        assert [r.raw_rows for r in got] == raw_rows and [r.points_total for r in got] == [2, 3]
