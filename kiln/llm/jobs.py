@@ -90,8 +90,10 @@ def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     def written(spans: str | Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s.kind), s.start, s.end)), ",")
 
-    counts = [F.size(F.filter("regular", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{name}")
-              for k, name in enumerate(personal_data.KINDS)]
+    def number(kind: int) -> Column:
+        return F.size(F.filter("regular", lambda s: s.kind == kind)).cast("long")
+
+    counts = [number(kind).alias(f"n_{name}") for kind, name in enumerate(personal_data.KINDS)]
     return found.select("doc_id", *counts, F.sha2(written("regular"), 256).alias("base_sha256"),
                         written(F.array_sort(F.concat("regular", "added"))).alias("spans"))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 from collections import Counter
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from kiln.llm import bpe, line_spread, ngram_join, personal_data, phrase_index, repeats
+from kiln.llm import bpe, jobs, line_spread, ngram_join, personal_data, phrase_index, repeats
 
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 
@@ -153,6 +154,21 @@ def test_regular_personal_data_equals_plain_patterns():
     assert personal_data.regular_spans("4111 1111 1111 1111, 4111 1111 1111 1112, +1 (204) 555-0100") == [(0, 2, 19), (42, 3, 59)]
 
 
+def test_personal_data_is_counted_by_kind(spark, documents, tmp_path):
+    # Made-up addresses and numbers.
+    parts = ["ann@mail.example.com", "10.0.0.1", "4111 1111 1111 1111", "+1 (204) 555-0100", "é", "and", "12"]
+    draw = random.Random(8)
+    texts = [None, "", parts[0], ", ".join(parts[3::-1])] + [", ".join(draw.choices(parts, k=9)) for _ in range(60)]
+    documents(texts).write.parquet(f"{tmp_path}/documents.parquet")
+    kinds = dict(zip(("email", "ip", "card", "phone"), parts))
+    for row in jobs.personal_data_spans(spark, str(tmp_path)).collect():
+        text = texts[row.doc_id] or ""
+        found = sorted((m.start(), k, m.end()) for k, part in enumerate(kinds.values()) for m in re.finditer(re.escape(part), text))
+        assert [row[f"n_{kind}"] for kind in kinds] == [sum(k == f[1] for f in found) for k in range(4)]
+        written = ",".join(f"{list(kinds)[k]}:{a}:{b}" for a, k, b in found)
+        assert row.base_sha256 == hashlib.sha256(written.encode()).hexdigest()
+
+
 def test_tagger_learns_regular_spans(documents):
     draw = random.Random(4)
     digits = lambda n: "".join(draw.choices("0123456789", k=n))
