@@ -22,6 +22,8 @@ from kiln.llm.words import NOT_ALPHANUMERIC, run_codes, slices, split_words
 
 # Phrases sent to the tasks at once; more are searched in further passes.
 BLOCK_PHRASES = 200_000
+# Text bytes of a shard, and shards of a file. A file's shards are in memory together when it is read.
+SHARD_BYTES, FILE_SHARDS = 1 << 20, 16
 
 INDEX = "doc_ids array<long>, first array<int>, terms array<long>, begins array<int>, places array<int>, shard string"
 
@@ -33,7 +35,7 @@ def build_index(documents: DataFrame) -> DataFrame:
     ``terms[k]`` occurs at ``places[begins[k]:begins[k+1]]``, in order.
     """
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, size=SHARD_BYTES):
             words = split_words(part.column("text"), NOT_ALPHANUMERIC, lower=True)
             code = words.code.view(np.int64)
             places = np.argsort(code, kind="stable")
@@ -44,7 +46,7 @@ def build_index(documents: DataFrame) -> DataFrame:
                  zip(lists, [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int32()])],
                 ["doc_ids", "first", "terms", "begins", "places"]).append_column("shard", pa.array([uuid.uuid4().hex]))
 
-    return stored(documents.select("doc_id", "text").mapInArrow(index, INDEX), "phrase_index")
+    return stored(documents.select("doc_id", "text").mapInArrow(index, INDEX), "phrase_index", FILE_SHARDS)
 
 
 def phrases(items: DataFrame, length: int) -> DataFrame:

@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from kiln.session import run_dir
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, file_rows: int = 0) -> DataFrame:
     """Write ``df`` to the cluster's shared folder and read it back.
 
     Later steps then depend on the files alone, so a lost executor costs no
-    earlier step, and a table that is used twice is computed once.
+    earlier step, and a table that is used twice is computed once. Files hold at
+    most ``file_rows`` rows, if given: a reader takes thousands of rows of a file
+    at once, which is too much where each has megabytes.
     """
     path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("maxRecordsPerFile", file_rows).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -125,13 +125,13 @@ def windows(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     return begin, run_codes(words.code, begin, begin + length)
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``SLICE_BYTES`` of text each."""
+def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of text each."""
     for batch in batches:
         _, offsets = utf8_bytes(batch.column(column))
         begin = 0
         while begin < len(batch):
-            end = int(np.searchsorted(offsets, offsets[begin] + SLICE_BYTES, "right")) - 1
+            end = int(np.searchsorted(offsets, offsets[begin] + size, "right")) - 1
             end = min(max(end, begin + 1), len(batch))
             yield batch.slice(begin, end - begin)
             begin = end

@@ -140,6 +140,14 @@ def test_all_sites_of_a_line_count_whatever_texts_carry_it(documents):
     assert got == {5: 7, 6: 0}
 
 
+def test_index_files_hold_few_shards(documents, monkeypatch):
+    monkeypatch.setattr(phrase_index, "SHARD_BYTES", 50)
+    monkeypatch.setattr(phrase_index, "FILE_SHARDS", 3)
+    index = phrase_index.build_index(documents([f"text number {i} of those that make a shard each" for i in range(40)]))
+    files = Counter(r[0] for r in index.select(F.input_file_name()).collect())
+    assert sum(files.values()) == 40 and max(files.values()) == 3
+
+
 def test_regular_personal_data_equals_plain_patterns():
     draw = random.Random(2)
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
