@@ -38,6 +38,8 @@ MAGIC = b"KILNTOK1"
 FILE_TOKENS = 8_000_000
 AT_ONCE = 1_000_000
 PACKED = {"doc_id": "long", "file": "string", "row": "long", "n_tokens": "long", "control": "binary", "data": "binary"}
+# Text bytes encoded at once.
+ENCODED_BYTES = 1 << 19
 # Pieces of text that a worker keeps encoded; beyond them it starts afresh, with the same results.
 KEPT_PIECES = 1_000_000
 
@@ -98,14 +100,16 @@ class PieceEncoder:
         if len(self.ends) > KEPT_PIECES:
             self.forget()
         pieces = split_pieces(texts, self.whole)
-        fresh = self.known.add(pieces)
-        found = [e.ids for begin in range(0, len(fresh), 1000)
-                 for e in self.library.encode_batch(fresh[begin:begin + 1000], add_special_tokens=False)]
+        # Only distinct pieces are looked up among the many known ones.
+        code, sample, place = np.unique(pieces.code, return_index=True, return_inverse=True)
+        fresh = self.known.add(pieces._replace(code=code, start=pieces.start[sample], end=pieces.end[sample]))
+        # One by one: for batches the library starts threads of its own, which only compete with other tasks.
+        found = [self.library.encode(piece, add_special_tokens=False).ids for piece in fresh]
         self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.int32))
         self.ends = np.append(self.ends, self.ends[-1] + np.cumsum([len(ids) for ids in found], dtype=np.int64))
-        number = self.known.find(pieces.code)
-        length = self.ends[number + 1] - self.ends[number]
-        return spans(self.ids, self.ends[number], length), np.cumsum(np.append(0, length))[pieces.first]
+        number = self.known.find(code)
+        length = (self.ends[number + 1] - self.ends[number])[place]
+        return spans(self.ids, self.ends[number][place], length), np.cumsum(np.append(0, length))[pieces.first]
 
 
 @lru_cache(maxsize=1)
@@ -131,17 +135,23 @@ def _strings(values: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
 
 
+def encode_batches(batches: Iterator[pa.RecordBatch], encoder: PieceEncoder, kind: str, end_id: int) -> Iterator[pa.RecordBatch]:
+    """``doc_id`` and ``ids`` of each document, encoded in small slices, so that a task needs little memory."""
+    for batch in slices(batches, size=ENCODED_BYTES):
+        ids, ends = encoder.encode(batch.column("text"))
+        ids = np.insert(ids, ends[1:], end_id).astype(kind)
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _strings(ids, ends + np.arange(len(ends)))], ["doc_id", "ids"])
+    # The worker lives on for later steps, which need the room.
+    pa.default_memory_pool().release_unused()
+
+
 def encode_documents(documents: DataFrame, definition: str, end_id: int) -> DataFrame:
     """``doc_id`` and ``ids``, the bytes of the text's token ids and ``end_id``. A null text has the end id alone."""
     held = documents.sparkSession.sparkContext.broadcast(definition)
     kind = _width(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(held.value)
-        for batch in slices(batches):
-            ids, ends = encoder.encode(batch.column("text"))
-            ids = np.insert(ids, ends[1:], end_id).astype(kind)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _strings(ids, ends + np.arange(len(ends)))], ["doc_id", "ids"])
+        return encode_batches(batches, _encoder(held.value), kind, end_id)
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, ids binary")
 

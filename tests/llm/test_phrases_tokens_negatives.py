@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -81,6 +82,23 @@ def test_pieces_encode_like_whole_texts(definition):
         e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_encoding_takes_little_memory(definition):
+    rng = random.Random(6)
+    # Made-up texts of 4 MB in all.
+    words = ["".join(rng.choices("abcdefgh", k=rng.randint(1, 9))) for _ in range(3000)]
+    texts = [" ".join(rng.choices(words, k=700)) for _ in range(1000)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(1000), "text": texts})
+    encoder = token_files.PieceEncoder(definition)
+    list(token_files.encode_batches(iter([batch]), encoder, "<u2", 2))
+    tracemalloc.start()
+    try:
+        sizes = [len(part) for part in token_files.encode_batches(iter([batch]), encoder, "<u2", 2)]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sum(sizes) == 1000 and peak < 35e6
+
+
 def test_numbers_survive_packing():
     numbers = np.array([0, 255, 256, 65535, 65536, 2**24 - 1, 2**24, 2**32 - 1, 7], np.uint32)
     at = np.array([0, 1, 2, 4, 5, 6, 7, 8, 13])
