@@ -31,8 +31,9 @@ PIECE = 24
 PUNCTUATION = dict.fromkeys(map(ord, string.punctuation))
 # Margins beyond this are equally sure.
 CLIP = 10.0
-# Sequences looked up at once.
-BATCH = 1 << 19
+# Sequences looked up at once, and text bytes scored at once.
+BATCH = 1 << 17
+SCORED_BYTES = 1 << 19
 
 
 def encode(words: list[str], width: int) -> np.ndarray:
@@ -258,9 +259,11 @@ class _Met:
     def rate(self, words: Words, model: Model) -> np.ndarray:
         if len(self.margins) > self.LIMIT:
             self.__init__()
-        if fresh := self.known.add(words):
+        # Only distinct words are looked up among the many known ones.
+        code, sample, place = np.unique(words.code, return_index=True, return_inverse=True)
+        if fresh := self.known.add(words._replace(code=code, start=words.start[sample], end=words.end[sample])):
             self.margins = np.append(self.margins, model.margins(fresh))
-        return self.margins[self.known.find(words.code)]
+        return self.margins[self.known.find(code)][place]
 
 
 @lru_cache(maxsize=1)
@@ -282,6 +285,22 @@ def _spelled(words: Words) -> Iterator[tuple[int, str]]:
                 yield int(words.row[i]), b"".join(words.raw[x:y].tobytes() for x, y in zip(words.start[i:j], words.end[i:j])).decode()
 
 
+def score_batches(batches: Iterator[pa.RecordBatch], model: Model, met: _Met) -> Iterator[pa.RecordBatch]:
+    """The batches with the last columns ``margin`` and ``score``, in small slices, so that a task needs little memory."""
+    for part in slices(batches, size=SCORED_BYTES):
+        words = split_words(part.column("text"), SPACE)
+        margin = np.full(len(part), -np.inf)
+        if len(words.code):
+            filled = np.flatnonzero(np.diff(words.first))
+            margin[filled] = np.maximum.reduceat(met.rate(words, model), words.first[filled])
+            if spelled := list(_spelled(words)):
+                np.maximum.at(margin, [r for r, _ in spelled], model.margins([w for _, w in spelled]))
+        rated = 1 / (1 + np.exp(-np.clip(model.slope * np.clip(margin, -CLIP, CLIP) + model.offset, -30, 30)))
+        yield pa.RecordBatch.from_arrays([*part.columns, pa.array(margin), pa.array(rated)], [*part.schema.names, "margin", "score"])
+    # The worker lives on for later steps, which need the room.
+    pa.default_memory_pool().release_unused()
+
+
 def score(documents: DataFrame, model: Model | None) -> DataFrame:
     """Add ``margin`` (of the most toxic word) and ``score`` (0 to 1) to rows with ``text``.
 
@@ -289,22 +308,10 @@ def score(documents: DataFrame, model: Model | None) -> DataFrame:
     text, or one without words, has margin minus infinity and the lowest score.
     So have all texts where training found nothing toxic (``model`` is None).
     """
-    columns = [c for c in documents.columns if c not in ("margin", "score")]
-
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        met = _met(model.key)
-        for part in slices(batches):
-            words = split_words(part.column("text"), SPACE)
-            margin = np.full(len(part), -np.inf)
-            if len(words.code):
-                filled = np.flatnonzero(np.diff(words.first))
-                margin[filled] = np.maximum.reduceat(met.rate(words, model), words.first[filled])
-                if spelled := list(_spelled(words)):
-                    np.maximum.at(margin, [r for r, _ in spelled], model.margins([w for _, w in spelled]))
-            rated = 1 / (1 + np.exp(-np.clip(model.slope * np.clip(margin, -CLIP, CLIP) + model.offset, -30, 30)))
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(margin), pa.array(rated)], [*columns, "margin", "score"])
-
-    chosen = documents.select(*columns)
+        return score_batches(batches, model, _met(model.key))
+
+    chosen = documents.select(*[c for c in documents.columns if c not in ("margin", "score")])
     if model is None:
         return chosen.withColumns({"margin": F.lit(float("-inf")), "score": F.lit(0.0)})
     schema = chosen.withColumns({"margin": F.lit(0.0), "score": F.lit(0.0)}).schema
