@@ -25,6 +25,9 @@ from kiln.llm.words import SPACE, Known, slices, split_words
 
 # Words that a worker keeps encoded; beyond them it starts afresh, with the same results.
 KEPT_WORDS = 1_000_000
+# Text bytes handled at once, and new words encoded together: more take more memory, fewer take more time.
+ENCODED_BYTES = 1 << 19
+LEARNED_WORDS = 100_000
 
 
 class Encoder:
@@ -36,7 +39,6 @@ class Encoder:
         vocab = spec["model"]["vocab"]
         self.end = spec["model"]["end_of_word_suffix"] or ""
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.tokens = {i: t.encode() for t, i in [*vocab.items(), *self.special.items()]}
         # The library writes each byte of a word as one letter; ids of a byte within a word, and at its end.
         self.bytes = {ord(c): b for b, c in _byte_letters().items()}
         self.inner = np.array([vocab[_byte_letters()[b]] for b in range(256)], np.int32)
@@ -159,14 +161,18 @@ class Encoder:
         if len(self.ends) > KEPT_WORDS:
             self.forget()
         parts, fresh = [], []
-        for part in slices([batch]):
+        for part in slices([batch], size=ENCODED_BYTES):
             words = split_words(part.column("text"), SPACE)
-            fresh += self.known.add(words)
-            parts.append((part, words.code, words.first))
+            # Only distinct words are looked up among the many known ones.
+            code, sample, place = np.unique(words.code, return_index=True, return_inverse=True)
+            fresh += self.known.add(words._replace(code=code, start=words.start[sample], end=words.end[sample]))
+            parts.append((part, self.known.find(code).astype(np.int32)[place], words.first))
+            if len(fresh) >= LEARNED_WORDS:
+                self.learn(fresh)
+                fresh = []
         if fresh:
             self.learn(fresh)
-        for part, code, first in parts:
-            number = self.known.find(code)
+        for part, number, first in parts:
             length = self.ends[number + 1] - self.ends[number]
             ids = spans(self.ids, self.ends[number], length)
             ends = np.cumsum(np.append(0, length))[first].astype(np.int32)
@@ -195,6 +201,13 @@ def _encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
+@lru_cache(maxsize=1)
+def _tokens(definition: str) -> dict[int, bytes]:
+    """The text of each token id, which is all that decoding needs."""
+    spec = json.loads(definition)
+    return {i: t.encode() for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+
+
 def encode(documents: DataFrame, definition: str) -> DataFrame:
     """Add ``ids``, the token ids of ``text``, without special tokens around them.
 
@@ -210,6 +223,8 @@ def encode(documents: DataFrame, definition: str) -> DataFrame:
         encoder = _encoder(held.value)
         for batch in batches:
             yield from encoder.encode(batch)
+        # The worker lives on for later steps, which need the room.
+        pa.default_memory_pool().release_unused()
 
     return chosen.mapInArrow(run, T.StructType([
         *chosen.schema, T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("ids_sha256", T.StringType())]))
@@ -225,7 +240,7 @@ def decode(encoded: DataFrame, definition: str) -> DataFrame:
     held = encoded.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = _encoder(held.value).tokens.__getitem__
+        token = _tokens(held.value).__getitem__
         for batch in batches:
             for begin in range(0, len(batch), 500):
                 part = batch.slice(begin, 500)

@@ -1,4 +1,4 @@
-"""What a worker holds at once while it scores large batches."""
+"""What a worker holds at once while it encodes or scores large batches."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from kiln.llm import toxicity
+from kiln.llm import bpe, toxicity
 
 
 @pytest.fixture(scope="module")
@@ -33,6 +33,12 @@ def peak(work: Callable[[], Iterator[pa.RecordBatch]]) -> float:
         tracemalloc.stop()
 
 
+def test_byte_pair_encoding_takes_little_memory(batch, tokenizer_file):
+    with open(tokenizer_file, encoding="utf-8") as file:
+        encoder = bpe.Encoder(file.read())
+    assert peak(lambda: encoder.encode(batch)) < 140
+
+
 def test_scoring_takes_little_memory(batch):
     model = toxicity.Model(["badword", "worse", "clean"], np.array([1.0, 1.0, -1.0]), 0.0)
     assert peak(lambda: toxicity.score_batches(iter([batch]), model, toxicity._Met())) < 60
