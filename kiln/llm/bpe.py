@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from kiln.llm.words import SPACE, Known, slices, split_words
+from kiln.llm.words import SPACE, Known, give_back, slices, split_words
 
 # Words that a worker keeps encoded; beyond them it starts afresh, with the same results.
 KEPT_WORDS = 1_000_000
@@ -223,8 +223,7 @@ def encode(documents: DataFrame, definition: str) -> DataFrame:
         encoder = _encoder(held.value)
         for batch in batches:
             yield from encoder.encode(batch)
-        # The worker lives on for later steps, which need the room.
-        pa.default_memory_pool().release_unused()
+            give_back()
 
     return chosen.mapInArrow(run, T.StructType([
         *chosen.schema, T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("ids_sha256", T.StringType())]))

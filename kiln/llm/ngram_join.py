@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from kiln.llm.tables import components, stored
 from kiln.llm.words import SPACE, Words, mix, run_codes, slices, split_words, windows
 
+# Text bytes handled at once: more take more memory.
+TEXT_BYTES = 1 << 19
 # Counters of the frequency sketch. More of them order rare n-grams better; any order is correct.
 SKETCH = 1 << 20
 SKETCH_BLOCK = 1 << 16
@@ -49,20 +51,22 @@ def shingles(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
             np.concatenate([code, run_codes(words.code, words.first[short], words.first[short + 1])]))
 
 
+def count_shingles(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
+    """How often the n-grams of ``text`` occur in these batches, as blocks of the sketch."""
+    counts = np.zeros(SKETCH, np.uint32)
+    for part in slices(batches, size=TEXT_BYTES):
+        _, code = shingles(split_words(part.column("text"), SPACE, lower=True), n)
+        np.add.at(counts, (code % SKETCH).astype(np.int64), np.uint32(1))
+    blocks = counts.reshape(-1, SKETCH_BLOCK)
+    yield pa.RecordBatch.from_pydict({"block": pa.array(range(len(blocks)), pa.int32()),
+                                      "counts": [b.tobytes() for b in blocks]})
+
+
 def frequency_sketch(documents: DataFrame, n: int) -> np.ndarray:
     """How often n-grams occur, counted in ``SKETCH`` buckets of their codes.
 
     Its size is fixed, whatever the corpus, so the driver may hold it.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(SKETCH, np.int64)
-        for part in slices(batches):
-            _, code = shingles(split_words(part.column("text"), SPACE, lower=True), n)
-            counts += np.bincount((code % SKETCH).astype(np.int64), minlength=SKETCH)
-        blocks = counts.astype(np.uint32).reshape(-1, SKETCH_BLOCK)
-        yield pa.RecordBatch.from_pydict({"block": pa.array(range(len(blocks)), pa.int32()),
-                                          "counts": [b.tobytes() for b in blocks]})
-
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
@@ -71,6 +75,9 @@ def frequency_sketch(documents: DataFrame, n: int) -> np.ndarray:
         yield pa.RecordBatch.from_pydict({"block": pa.array(list(sums), pa.int32()),
                                           "counts": pa.array([s.tobytes() for s in sums.values()], pa.binary())})
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return count_shingles(batches, n)
+
     schema = "block int, counts binary"
     rows = (documents.select("text").mapInArrow(count, schema)
             .repartition(SKETCH // SKETCH_BLOCK, "block").mapInArrow(total, schema).collect())
@@ -80,6 +87,37 @@ def frequency_sketch(documents: DataFrame, n: int) -> np.ndarray:
     return sketch
 
 
+def sign_sets(batches: Iterator[pa.RecordBatch], n: int, percent: int, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The rows of ``signatures`` for these batches; ``counts`` is the frequency sketch."""
+    bits = 64 * len(PARITY)
+    usual = 2 * int(counts.mean()) + 1
+    for part in slices(batches, size=TEXT_BYTES):
+        row, code = shingles(split_words(part.column("text"), SPACE, lower=True), n)
+        often = counts[(code % SKETCH).astype(np.int64)]
+        order = np.lexsort((code, often, row))
+        row, code, often = row[order], code[order], often[order]
+        fresh = np.ones(len(row), bool)
+        fresh[1:] = (row[1:] != row[:-1]) | (code[1:] != code[:-1])
+        row, code, often = row[fresh], code[fresh], often[fresh]
+        size = np.bincount(row, minlength=len(part))
+        first = np.concatenate([[0], np.cumsum(size)])
+        mixed = mix(code)
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed)])
+        flips = np.bincount(row * bits + (mixed % bits).astype(np.int64), minlength=len(part) * bits)
+        parity = np.packbits((flips & 1).astype(np.uint8)).view(np.int64).reshape(len(part), -1)
+        identity = mix(sums[first[1:]] - sums[first[:-1]] + size.astype(np.uint64))
+        kept = size - (percent * size + 99) // 100 + (size > 0)
+        inside = np.arange(len(row)) - first[row] < kept[row]
+        ends = np.concatenate([[0], np.cumsum(kept)]).astype(np.int32)
+        spread = np.maximum(often[inside] - usual, 0) // GROUP_ROWS + 1
+        yield pa.RecordBatch.from_pydict({
+            "doc_id": part.column("doc_id"), "n_shingles": size.astype(np.int64),
+            "set_id": identity.view(np.int64), "text_hash": part.column("text_hash"),
+            "prefix": pa.ListArray.from_arrays(ends, code[inside].view(np.int64)),
+            "spread": pa.ListArray.from_arrays(ends, spread.astype(np.int32))}
+            | {name: np.ascontiguousarray(parity[:, k]) for k, name in enumerate(PARITY)})
+
+
 def signatures(documents: DataFrame, n: int, percent: int, sketch: np.ndarray) -> DataFrame:
     """Per document: set size, an identity of the set, and its prefix in rare-first order.
 
@@ -87,38 +125,10 @@ def signatures(documents: DataFrame, n: int, percent: int, sketch: np.ndarray) -
     Each n-gram of the set flips one of the parity bits, so two sets differ in at least
     as many n-grams as bits.
     """
-    bits = 64 * len(PARITY)
-
     held = documents.sparkSession.sparkContext.broadcast(sketch)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = held.value
-        usual = 2 * int(counts.mean()) + 1
-        for part in slices(batches):
-            row, code = shingles(split_words(part.column("text"), SPACE, lower=True), n)
-            often = counts[(code % SKETCH).astype(np.int64)]
-            order = np.lexsort((code, often, row))
-            row, code, often = row[order], code[order], often[order]
-            fresh = np.ones(len(row), bool)
-            fresh[1:] = (row[1:] != row[:-1]) | (code[1:] != code[:-1])
-            row, code, often = row[fresh], code[fresh], often[fresh]
-            size = np.bincount(row, minlength=len(part))
-            first = np.concatenate([[0], np.cumsum(size)])
-            mixed = mix(code)
-            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed)])
-            flips = np.bincount(row * bits + (mixed % bits).astype(np.int64), minlength=len(part) * bits)
-            parity = np.packbits((flips & 1).astype(np.uint8)).view(np.int64).reshape(len(part), -1)
-            identity = mix(sums[first[1:]] - sums[first[:-1]] + size.astype(np.uint64))
-            kept = size - (percent * size + 99) // 100 + (size > 0)
-            inside = np.arange(len(row)) - first[row] < kept[row]
-            ends = np.concatenate([[0], np.cumsum(kept)]).astype(np.int32)
-            spread = np.maximum(often[inside] - usual, 0) // GROUP_ROWS + 1
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": part.column("doc_id"), "n_shingles": size.astype(np.int64),
-                "set_id": identity.view(np.int64), "text_hash": part.column("text_hash"),
-                "prefix": pa.ListArray.from_arrays(ends, code[inside].view(np.int64)),
-                "spread": pa.ListArray.from_arrays(ends, spread.astype(np.int32))}
-                | {name: np.ascontiguousarray(parity[:, k]) for k, name in enumerate(PARITY)})
+        return sign_sets(batches, n, percent, held.value)
 
     return documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
         sign, "doc_id long, n_shingles long, set_id long, text_hash long, prefix array<long>, spread array<int>, "
@@ -235,7 +245,7 @@ def _likely(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _whole_sets(documents: DataFrame, pairs: DataFrame, sets: DataFrame, n: int) -> DataFrame:
     """``set_id`` and the sorted codes of its n-grams for every set in ``pairs``, each read from one text."""
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, size=TEXT_BYTES):
             row, code = shingles(split_words(part.column("text"), SPACE, lower=True), n)
             order = np.argsort(row, kind="stable")
             bounds = np.searchsorted(row[order], np.arange(len(part) + 1))

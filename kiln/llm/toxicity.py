@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kiln.llm.tables import stored
-from kiln.llm.words import SPACE, Known, Words, slices, split_words
+from kiln.llm.words import SPACE, Known, Words, give_back, slices, split_words
 
 # Shared sequences of ORDER letters count; each letter they span multiplies by DECAY.
 ORDER, DECAY = 3, 0.7
@@ -297,8 +297,9 @@ def score_batches(batches: Iterator[pa.RecordBatch], model: Model, met: _Met) ->
                 np.maximum.at(margin, [r for r, _ in spelled], model.margins([w for _, w in spelled]))
         rated = 1 / (1 + np.exp(-np.clip(model.slope * np.clip(margin, -CLIP, CLIP) + model.offset, -30, 30)))
         yield pa.RecordBatch.from_arrays([*part.columns, pa.array(margin), pa.array(rated)], [*part.schema.names, "margin", "score"])
-    # The worker lives on for later steps, which need the room.
-    pa.default_memory_pool().release_unused()
+    # The last texts are dropped first.
+    part = words = None
+    give_back()
 
 
 def score(documents: DataFrame, model: Model | None) -> DataFrame:

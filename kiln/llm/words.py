@@ -7,6 +7,7 @@ code is a 64-bit hash of its bytes; a row of words is hashed from its codes.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
@@ -126,7 +127,7 @@ def windows(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``size`` bytes of text each."""
+    """The same rows in batches of about ``size`` bytes of text each. Memory is given back after each given batch."""
     for batch in batches:
         _, offsets = utf8_bytes(batch.column(column))
         begin = 0
@@ -135,6 +136,19 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int =
             end = min(max(end, begin + 1), len(batch))
             yield batch.slice(begin, end - begin)
             begin = end
+        give_back()
+
+
+def give_back() -> None:
+    """Return freed memory to the system.
+
+    Arrow and the C library keep it for themselves otherwise. A worker lives on
+    for later steps, and those of other workers and of the JVM need the room.
+    """
+    pa.default_memory_pool().release_unused()
+    # Only glibc has this function, and only it needs it.
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
 
 
 class Known:

@@ -1,8 +1,9 @@
-"""What a worker holds at once while it encodes or scores large batches."""
+"""What a worker holds at once while it encodes, scores or compares large batches, and what it keeps."""
 
 from __future__ import annotations
 
 import random
+import resource
 import tracemalloc
 from collections.abc import Callable, Iterator
 
@@ -10,7 +11,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from kiln.llm import bpe, toxicity
+from kiln.llm import bpe, ngram_join, toxicity
+from kiln.llm.words import slices
 
 
 @pytest.fixture(scope="module")
@@ -42,3 +44,24 @@ def test_byte_pair_encoding_takes_little_memory(batch, tokenizer_file):
 def test_scoring_takes_little_memory(batch):
     model = toxicity.Model(["badword", "worse", "clean"], np.array([1.0, 1.0, -1.0]), 0.0)
     assert peak(lambda: toxicity.score_batches(iter([batch]), model, toxicity._Met())) < 60
+
+
+def test_signing_ngram_sets_takes_little_memory(batch):
+    hashed = batch.append_column("text_hash", batch.column("doc_id"))
+    often = np.ones(ngram_join.SKETCH, np.int64)
+    assert peak(lambda: ngram_join.sign_sets(iter([hashed]), 5, 80, often)) < 45
+
+
+def test_freed_memory_goes_back_to_the_system(batch):
+    def resident() -> float:
+        with open("/proc/self/statm") as file:
+            return int(file.read().split()[1]) * resource.getpagesize() / 1e6
+
+    # The last of many small arrays stays, so the C library cannot simply cut off the end of its heap.
+    arrays = [np.ones(8000) for _ in range(1500)]
+    last = arrays.pop()
+    arrays.clear()
+    before = resident()
+    assert sum(len(part) for part in slices(iter([batch]))) == len(batch)
+    assert before - resident() > 60
+    assert last.all()
